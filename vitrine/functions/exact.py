@@ -11,7 +11,7 @@ which rounds halves away from zero, like rounding in SQL numerics.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,3 +61,21 @@ def to_micros_days(micros: Column) -> Column:
 def micros_between(start: Column, end: Column) -> Column:
     """Microseconds from `start` to `end`, two wall-clock timestamps; no time zone is involved."""
     return F.timestamp_diff("MICROSECOND", start, end)
+
+
+def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add the columns of `totals`, a global aggregate of exactly one row, to every row of `df`.
+
+    A one-row side is the smallest possible broadcast, so this costs one pass over `df` and no shuffle.
+    """
+    return df.crossJoin(F.broadcast(totals))
+
+
+def mean_of(total: Column, count: Column) -> Column:
+    """total / count as an unrounded double; NULL when count is 0 or either side is NULL."""
+    return F.when(count != 0, total.cast("double") / count.cast("double"))
+
+
+def mean_days(micros_total: Column, count: Column) -> Column:
+    """Mean duration in days from a sum of integer microseconds and a count; NULL when count is 0."""
+    return F.when(count != 0, micros_total.cast("double") / (count.cast("double") * float(MICROS_PER_DAY)))

@@ -10,7 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine import marts
+from vitrine.operators import dedupe, geo, integrity
+from vitrine.plans import raw_layer as raw_layer_module
 from vitrine.plans.raw_layer import RawLayer, raw_layer
+from vitrine.reports import customers, delivery, sales, segments
+from vitrine.schemas import FEED_BY_NAME
 from vitrine.sources.feeds import LazyFeeds
 
 _LAYERS: dict[tuple[int, str], tuple[SparkSession, RawLayer]] = {}
@@ -100,3 +104,195 @@ def unit_economics(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def satisfaction_metrics(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return marts.satisfaction_metrics(_enriched(load(spark, feeds_dir)))
+
+
+# Feed checks and single-feed deduplication (these read the feeds as delivered, before any load step)
+
+
+def _feeds(spark: SparkSession, feeds_dir: str):
+    return load(spark, feeds_dir).feeds
+
+
+def constraint_violation_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return integrity.constraint_violation_counts(_feeds(spark, feeds_dir))
+
+
+def orphan_references(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return integrity.orphan_references(_feeds(spark, feeds_dir))
+
+
+def type_violations(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return integrity.type_violations(_feeds(spark, feeds_dir))
+
+
+def feed_column_profile(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return integrity.feed_column_profile(_feeds(spark, feeds_dir))
+
+
+def geolocation_distinct(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return geo.geolocation_distinct(_feeds(spark, feeds_dir)["geolocation"])
+
+
+def zip_centroids(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return geo.zip_centroids(geo.geolocation_distinct(_feeds(spark, feeds_dir)["geolocation"]))
+
+
+def _dedupe_feed(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
+    return dedupe.dedupe_by_key(_feeds(spark, feeds_dir)[name], FEED_BY_NAME[name])
+
+
+def dedupe_order_headers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _dedupe_feed(spark, feeds_dir, "order_headers")
+
+
+def dedupe_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _dedupe_feed(spark, feeds_dir, "customers")
+
+
+def dedupe_order_items(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _dedupe_feed(spark, feeds_dir, "order_items")
+
+
+def dedupe_order_reviews(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _dedupe_feed(spark, feeds_dir, "order_reviews")
+
+
+def backfill_categories(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    feeds = _feeds(spark, feeds_dir)
+    lookup = dedupe.dedupe_by_key(feeds["product_categories"], FEED_BY_NAME["product_categories"])
+    return raw_layer_module.backfill_categories(lookup, feeds["products"])
+
+
+# Reports
+
+
+def _cohorts(raw: RawLayer) -> DataFrame:
+    return marts.customer_cohorts(_enriched(raw))
+
+
+def repeat_rate(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return customers.repeat_rate(_cohorts(load(spark, feeds_dir)))
+
+
+def order_count_distribution(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return customers.order_count_distribution(_cohorts(load(spark, feeds_dir)))
+
+
+def retention_curve(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    enriched = _enriched(load(spark, feeds_dir))
+    cohorts = marts.customer_cohorts(enriched)
+    return customers.retention_curve(cohorts, marts.cohort_activity(enriched, cohorts))
+
+
+def first_category_repeat(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    raw = load(spark, feeds_dir)
+    enriched = _enriched(raw)
+    return customers.first_category_repeat(
+        raw["order_items"], enriched, _products(raw), marts.customer_cohorts(enriched)
+    )
+
+
+def time_to_second_order(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return customers.time_to_second_order(_enriched(load(spark, feeds_dir)))
+
+
+def cohort_ltv_curve(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    enriched = _enriched(load(spark, feeds_dir))
+    return customers.cohort_ltv_curve(enriched, marts.customer_cohorts(enriched))
+
+
+def customer_identity_map(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    raw = load(spark, feeds_dir)
+    return customers.customer_identity_map(raw["customers"], raw["order_headers"])
+
+
+def rfm_summary(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return segments.rfm_summary(rfm_segments(spark, feeds_dir))
+
+
+def winback_audience(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    raw = load(spark, feeds_dir)
+    enriched = _enriched(raw)
+    return segments.winback_audience(marts.rfm_segments(enriched), raw["order_items"], enriched, _products(raw))
+
+
+def reactivation_uplift(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    enriched = _enriched(load(spark, feeds_dir))
+    return segments.reactivation_uplift(marts.rfm_segments(enriched), sales.executive_kpis(enriched))
+
+
+def executive_kpis(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return sales.executive_kpis(_enriched(load(spark, feeds_dir)))
+
+
+def overall_funnel(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return sales.overall_funnel(marts.order_funnel(load(spark, feeds_dir)["order_headers"]))
+
+
+def top_categories(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return sales.top_categories(category_performance(spark, feeds_dir))
+
+
+def category_sales_trend(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    raw = load(spark, feeds_dir)
+    return sales.category_sales_trend(raw["order_items"], _enriched(raw), _products(raw))
+
+
+def cross_sell_pairs(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    raw = load(spark, feeds_dir)
+    return sales.cross_sell_pairs(raw["order_items"], _enriched(raw), _products(raw))
+
+
+def top_states(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return sales.top_states(unit_economics(spark, feeds_dir))
+
+
+def weekly_gmv_moving_average(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return sales.weekly_gmv_moving_average(weekly_metrics(spark, feeds_dir))
+
+
+def monthly_gmv_growth(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return sales.monthly_gmv_growth(monthly_metrics(spark, feeds_dir))
+
+
+def payment_mix_monthly(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    raw = load(spark, feeds_dir)
+    return sales.payment_mix_monthly(raw["order_payments"], raw["order_headers"])
+
+
+def installment_distribution(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return sales.installment_distribution(load(spark, feeds_dir)["order_payments"])
+
+
+def seller_scorecard(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    raw = load(spark, feeds_dir)
+    return sales.seller_scorecard(raw["order_items"], _enriched(raw), raw["sellers"])
+
+
+def delivery_kpis(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return delivery.delivery_kpis(_enriched(load(spark, feeds_dir)))
+
+
+def rating_by_delivery_bucket(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return delivery.rating_by_delivery_bucket(_enriched(load(spark, feeds_dir)))
+
+
+def rating_delivery_slope(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return delivery.rating_delivery_slope(_enriched(load(spark, feeds_dir)))
+
+
+def delivery_performance_by_state(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return delivery.delivery_performance_by_state(_enriched(load(spark, feeds_dir)))
+
+
+def shipping_lanes(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    raw = load(spark, feeds_dir)
+    return delivery.shipping_lanes(raw["order_items"], _enriched(raw), raw["sellers"])
+
+
+def review_response_times(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return delivery.review_response_times(load(spark, feeds_dir)["order_reviews"])
+
+
+def order_timestamp_anomalies(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return delivery.order_timestamp_anomalies(load(spark, feeds_dir)["order_headers"])

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitrine.functions.exact import mean_of
 from vitrine.functions.periods import day_of, month_start, week_start
 from vitrine.marts.enriched import delivered
 
@@ -23,7 +24,7 @@ def _sum(col: str) -> Column:
 def _mean_total() -> Column:
     """Unrounded mean of the non-NULL order totals."""
     total = F.col("order_total_value")
-    return (F.sum(total).cast("double") / F.count(total)).alias("avg_order_value")
+    return mean_of(F.sum(total), F.count(total)).alias("avg_order_value")
 
 
 def daily_metrics(enriched: DataFrame) -> DataFrame:
