@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from vitrine import marts
 from vitrine.operators import dedupe, geo, integrity
 from vitrine.plans import raw_layer as raw_layer_module
+from vitrine.plans import refresh
 from vitrine.plans.raw_layer import RawLayer, raw_layer
-from vitrine.reports import customers, delivery, sales, segments
+from vitrine.reports import approximate, customers, delivery, sales, segments
 from vitrine.schemas import FEED_BY_NAME
+from vitrine.session import fresh_folder
 from vitrine.sources.feeds import LazyFeeds
 
 _LAYERS: dict[tuple[int, str], tuple[SparkSession, RawLayer]] = {}
@@ -296,3 +298,44 @@ def review_response_times(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def order_timestamp_anomalies(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return delivery.order_timestamp_anomalies(load(spark, feeds_dir)["order_headers"])
+
+
+# Writing jobs. Each run writes into a fresh folder under the session's shared work folder.
+
+
+def load_raw_layer(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return refresh.load_raw_layer(spark, feeds_dir, fresh_folder(spark, "raw-layer"))
+
+
+def build_marts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    dest = fresh_folder(spark, "marts")
+    refresh.load_raw_layer(spark, feeds_dir, dest)
+    return refresh.build_marts(spark, dest)
+
+
+def full_refresh(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return refresh.full_refresh(spark, feeds_dir, fresh_folder(spark, "refresh"))
+
+
+# Approximate monitoring
+
+
+def approx_monthly_people(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return approximate.approx_monthly_people(_enriched(load(spark, feeds_dir)))
+
+
+def approx_category_buyers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    raw = load(spark, feeds_dir)
+    return approximate.approx_category_buyers(raw["order_items"], _enriched(raw), _products(raw))
+
+
+def approx_delivery_percentiles(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return approximate.approx_delivery_percentiles(_enriched(load(spark, feeds_dir)))
+
+
+def approx_top_products(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return approximate.approx_top_products(load(spark, feeds_dir)["order_items"])
+
+
+def approx_rfm_segments(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return approximate.approx_rfm_segments(_enriched(load(spark, feeds_dir)))
