@@ -17,6 +17,7 @@ from vitrine.plans.raw_layer import RawLayer, raw_layer
 from vitrine.reports import approximate, customers, delivery, sales, segments
 from vitrine.schemas import FEED_BY_NAME
 from vitrine.session import fresh_folder
+from vitrine.streaming import feeds as streams
 from vitrine.sources.feeds import LazyFeeds
 
 _LAYERS: dict[tuple[int, str], tuple[SparkSession, RawLayer]] = {}
@@ -339,3 +340,38 @@ def approx_top_products(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def approx_rfm_segments(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return approximate.approx_rfm_segments(_enriched(load(spark, feeds_dir)))
+
+
+# Streams. Each processes the feed files present in `feeds_dir` as a stream and returns the current result; its
+# logs and checkpoints go to a fresh folder under the shared work folder.
+
+
+def stream_order_dedupe(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return streams.stream_order_dedupe(spark, feeds_dir, fresh_folder(spark, "stream-orders"))
+
+
+def stream_order_funnel(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return streams.stream_order_funnel(spark, feeds_dir, fresh_folder(spark, "stream-funnel"))
+
+
+def stream_late_delivery_alerts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return streams.stream_late_delivery_alerts(spark, feeds_dir, fresh_folder(spark, "stream-late"))
+
+
+def stream_daily_item_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    orders = load(spark, feeds_dir)["order_headers"]
+    return streams.stream_daily_item_sales(spark, feeds_dir, fresh_folder(spark, "stream-daily-items"), orders)
+
+
+def stream_seller_hourly_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    orders = load(spark, feeds_dir)["order_headers"]
+    return streams.stream_seller_hourly_sales(spark, feeds_dir, fresh_folder(spark, "stream-seller-hours"), orders)
+
+
+def stream_review_scores_daily(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return streams.stream_review_scores_daily(spark, feeds_dir, fresh_folder(spark, "stream-reviews"))
+
+
+def stream_raw_ingest(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    tables = streams.stream_raw_ingest(spark, feeds_dir, fresh_folder(spark, "stream-ingest"))
+    return streams.ingest_counts(spark, tables)

@@ -17,6 +17,7 @@ SQL_FILES = (
     "operators/integrity.sql",
     "marts/marts.sql",
     "reports/reports.sql",
+    "streaming/streams.sql",
 )
 _SECTION = re.compile(r"^-- name: (\w+)\s*$", re.MULTILINE)
 
