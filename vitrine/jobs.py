@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine import marts
+from vitrine.models import predict
 from vitrine.operators import dedupe, geo, integrity
 from vitrine.plans import raw_layer as raw_layer_module
 from vitrine.plans import refresh
@@ -375,3 +376,23 @@ def stream_review_scores_daily(spark: SparkSession, feeds_dir: str) -> DataFrame
 def stream_raw_ingest(spark: SparkSession, feeds_dir: str) -> DataFrame:
     tables = streams.stream_raw_ingest(spark, feeds_dir, fresh_folder(spark, "stream-ingest"))
     return streams.ingest_counts(spark, tables)
+
+
+# Models
+
+
+def review_score_model(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return predict.review_score_model(_enriched(load(spark, feeds_dir)))
+
+
+def late_delivery_risk(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return predict.late_delivery_risk(_enriched(load(spark, feeds_dir)))
+
+
+def repeat_purchase_propensity(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    raw = load(spark, feeds_dir)
+    return predict.repeat_purchase_propensity(_enriched(raw), raw["order_items"], _products(raw))
+
+
+def rfm_kmeans_clusters(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return predict.rfm_kmeans_clusters(rfm_segments(spark, feeds_dir))
