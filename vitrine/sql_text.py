@@ -18,6 +18,7 @@ SQL_FILES = (
     "marts/marts.sql",
     "reports/reports.sql",
     "streaming/streams.sql",
+    "plans/refresh.sql",
 )
 _SECTION = re.compile(r"^-- name: (\w+)\s*$", re.MULTILINE)
 
@@ -56,5 +57,18 @@ def statement(name: str) -> str:
     return "WITH " + ",\n".join(ctes) + f"\nSELECT * FROM {name}"
 
 
+def statement_over(body: str) -> str:
+    """A runnable statement for `body`, a SELECT that may use any section by name."""
+    known = sections()
+    order = list(known)
+    needed = {name for name in order if _uses(body, name)}
+    for rel in reversed(order):
+        if rel in needed:
+            needed.update(other for other in order if other != rel and _uses(known[rel], other))
+    ctes = [f"{rel} AS (\n{known[rel]}\n)" for rel in order if rel in needed]
+    prefix = "WITH " + ",\n".join(ctes) + "\n" if ctes else ""
+    return prefix + f"SELECT * FROM (\n{body}\n) result"
+
+
 def names() -> list[str]:
     return list(sections())
