@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.functions.exact import MICROS_PER_DAY, mean_of, micros_between
-from vitrine.functions.periods import day_of, hour_start, month_start
+from vitrine.functions.periods import day_of, hour_start
 from vitrine.marts.funnel import funnel_counts
 from vitrine.operators.validation import split_valid
 from vitrine.plans.raw_layer import REFERENCES_BY_CHILD, backfill_categories, check_references
