@@ -39,16 +39,23 @@ def load(spark: SparkSession, feeds_dir: str) -> RawLayer:
 
 
 def _enriched(raw: RawLayer, count_items_once: bool = False) -> DataFrame:
+    # Items, payments and reviews are left-joined to the loaded orders here, so their check against the orders
+    # table is implied by the join and skipped.
     return marts.orders_enriched(
         raw["order_headers"],
         raw["customers"],
-        raw["order_items"],
-        raw["order_payments"],
-        raw["order_reviews"],
+        _items(raw),
+        raw.joined_child("order_payments", "order_headers"),
+        raw.joined_child("order_reviews", "order_headers"),
         count_items_once=count_items_once,
     )
 
 
+def _items(raw: RawLayer) -> DataFrame:
+    """Loaded items for plans that join them to loaded orders (the join implies their order check)."""
+    return raw.joined_child("order_items", "order_headers")
+
+
 def _products(raw: RawLayer) -> DataFrame:
     return marts.products_enriched(raw["products"], raw["product_categories"])
 
@@ -99,7 +106,7 @@ def rfm_segments(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def category_performance(spark: SparkSession, feeds_dir: str) -> DataFrame:
     raw = load(spark, feeds_dir)
-    return marts.category_performance(raw["order_items"], _enriched(raw), _products(raw))
+    return marts.category_performance(_items(raw), _enriched(raw), _products(raw))
 
 
 def unit_economics(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -192,7 +199,7 @@ def first_category_repeat(spark: SparkSession, feeds_dir: str) -> DataFrame:
     raw = load(spark, feeds_dir)
     enriched = _enriched(raw)
     return customers.first_category_repeat(
-        raw["order_items"], enriched, _products(raw), marts.customer_cohorts(enriched)
+        _items(raw), enriched, _products(raw), marts.customer_cohorts(enriched)
     )
 
 
@@ -217,7 +224,7 @@ def rfm_summary(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def winback_audience(spark: SparkSession, feeds_dir: str) -> DataFrame:
     raw = load(spark, feeds_dir)
     enriched = _enriched(raw)
-    return segments.winback_audience(marts.rfm_segments(enriched), raw["order_items"], enriched, _products(raw))
+    return segments.winback_audience(marts.rfm_segments(enriched), _items(raw), enriched, _products(raw))
 
 
 def reactivation_uplift(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -239,12 +246,12 @@ def top_categories(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def category_sales_trend(spark: SparkSession, feeds_dir: str) -> DataFrame:
     raw = load(spark, feeds_dir)
-    return sales.category_sales_trend(raw["order_items"], _enriched(raw), _products(raw))
+    return sales.category_sales_trend(_items(raw), _enriched(raw), _products(raw))
 
 
 def cross_sell_pairs(spark: SparkSession, feeds_dir: str) -> DataFrame:
     raw = load(spark, feeds_dir)
-    return sales.cross_sell_pairs(raw["order_items"], _enriched(raw), _products(raw))
+    return sales.cross_sell_pairs(_items(raw), _enriched(raw), _products(raw))
 
 
 def top_states(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -261,7 +268,7 @@ def monthly_gmv_growth(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def payment_mix_monthly(spark: SparkSession, feeds_dir: str) -> DataFrame:
     raw = load(spark, feeds_dir)
-    return sales.payment_mix_monthly(raw["order_payments"], raw["order_headers"])
+    return sales.payment_mix_monthly(raw.joined_child("order_payments", "order_headers"), raw["order_headers"])
 
 
 def installment_distribution(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -270,7 +277,7 @@ def installment_distribution(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def seller_scorecard(spark: SparkSession, feeds_dir: str) -> DataFrame:
     raw = load(spark, feeds_dir)
-    return sales.seller_scorecard(raw["order_items"], _enriched(raw), raw["sellers"])
+    return sales.seller_scorecard(_items(raw), _enriched(raw), raw["sellers"])
 
 
 def delivery_kpis(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -291,7 +298,7 @@ def delivery_performance_by_state(spark: SparkSession, feeds_dir: str) -> DataFr
 
 def shipping_lanes(spark: SparkSession, feeds_dir: str) -> DataFrame:
     raw = load(spark, feeds_dir)
-    return delivery.shipping_lanes(raw["order_items"], _enriched(raw), raw["sellers"])
+    return delivery.shipping_lanes(_items(raw), _enriched(raw), raw["sellers"])
 
 
 def review_response_times(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -328,7 +335,7 @@ def approx_monthly_people(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def approx_category_buyers(spark: SparkSession, feeds_dir: str) -> DataFrame:
     raw = load(spark, feeds_dir)
-    return approximate.approx_category_buyers(raw["order_items"], _enriched(raw), _products(raw))
+    return approximate.approx_category_buyers(_items(raw), _enriched(raw), _products(raw))
 
 
 def approx_delivery_percentiles(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -391,7 +398,7 @@ def late_delivery_risk(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def repeat_purchase_propensity(spark: SparkSession, feeds_dir: str) -> DataFrame:
     raw = load(spark, feeds_dir)
-    return predict.repeat_purchase_propensity(_enriched(raw), raw["order_items"], _products(raw))
+    return predict.repeat_purchase_propensity(_enriched(raw), _items(raw), _products(raw))
 
 
 def rfm_kmeans_clusters(spark: SparkSession, feeds_dir: str) -> DataFrame:

@@ -59,6 +59,23 @@ class RawLayer:
             self._deduped[name] = dedupe_by_key(self._validated(name), FEED_BY_NAME[name])
         return self._deduped[name]
 
+    def joined_child(self, name: str, parent: str) -> DataFrame:
+        """Child table `name` checked against every parent except `parent`.
+
+        Only for plans that inner- or left-join the child to the loaded `parent` table: such a join drops the rows
+        the skipped check would reject, so the result is the same while the parent is not rebuilt for the check.
+        """
+        memo = f"{name}|without|{parent}"
+        if memo not in self._tables:
+            refs = [
+                (column, self.table(p).select(pcol))
+                for column, p, pcol in REFERENCES_BY_CHILD.get(name, [])
+                if p != parent
+            ]
+            unique = self._unique(name)
+            self._tables[memo] = check_references(unique, refs)[0] if refs else unique
+        return self._tables[memo]
+
     def table(self, name: str) -> DataFrame:
         """The loaded raw table `name`."""
         if name not in self._tables:
