@@ -403,3 +403,13 @@ def repeat_purchase_propensity(spark: SparkSession, feeds_dir: str) -> DataFrame
 
 def rfm_kmeans_clusters(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return predict.rfm_kmeans_clusters(rfm_segments(spark, feeds_dir))
+
+
+def payment_reconciliation(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    raw = load(spark, feeds_dir)
+    payments = raw.joined_child("order_payments", "order_headers")
+    return sales.payment_reconciliation(payments, _items(raw), raw["order_headers"])
+
+
+def delivery_estimate_error(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return delivery.delivery_estimate_error(_enriched(load(spark, feeds_dir)))

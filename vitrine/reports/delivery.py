@@ -221,3 +221,31 @@ def order_timestamp_anomalies(orders: DataFrame) -> DataFrame:
         .where(F.size("_broken") > 0)
         .select("order_id", "order_status", F.concat_ws(",", "_broken").alias("anomalies"))
     )
+
+
+def delivery_estimate_error(enriched: DataFrame) -> DataFrame:
+    """Per (purchase month, customer state): how far deliveries landed from their estimate.
+
+    Over delivered orders with a delivery time: orders, mean error in days (delivery minus estimate, negative when
+    early), the latest arrival after the estimate in days, and the share delivered after the estimate.
+    """
+    error = micros_between(F.col("order_estimated_delivery_date"), F.col("order_delivered_customer_date"))
+    sums = (
+        delivered(enriched)
+        .where(F.col("order_delivered_customer_date").isNotNull())
+        .groupBy(month_start(F.col("order_purchase_timestamp")).alias("month"), "customer_state")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.sum(error.cast("decimal(20,0)")).alias("_error"),
+            F.max(error).alias("_latest"),
+            F.count_if(error > 0).alias("_late"),
+        )
+    )
+    return sums.select(
+        "month",
+        "customer_state",
+        "orders",
+        mean_days(F.col("_error"), F.col("orders")).alias("mean_error_days"),
+        (F.col("_latest").cast("double") / float(MICROS_PER_DAY)).alias("max_error_days"),
+        ratio_pct(F.col("_late"), F.col("orders")).alias("late_pct"),
+    )

@@ -318,3 +318,27 @@ LEFT JOIN (
     FROM delivered_orders d JOIN customer_cohorts c ON c.customer_unique_id = d.customer_unique_id
 ) o ON o.cohort_month = g.cohort_month AND o.m <= g.k
 GROUP BY g.cohort_month, g.k, g.cohort_size
+
+-- name: payment_reconciliation
+SELECT o.order_id, o.order_status, p.payments_total, i.items_total,
+       CAST(p.payments_total - i.items_total AS DECIMAL(30, 2)) AS difference
+FROM raw_order_headers o
+LEFT JOIN (SELECT order_id, CAST(sum(payment_value) AS DECIMAL(30, 2)) AS payments_total
+           FROM raw_order_payments GROUP BY order_id) p ON p.order_id = o.order_id
+LEFT JOIN (SELECT order_id, CAST(sum(price + freight_value) AS DECIMAL(30, 2)) AS items_total
+           FROM raw_order_items GROUP BY order_id) i ON i.order_id = o.order_id
+WHERE (p.order_id IS NOT NULL OR i.order_id IS NOT NULL)
+  AND p.payments_total IS DISTINCT FROM i.items_total
+
+-- name: delivery_estimate_error
+SELECT CAST(date_trunc('month', order_purchase_timestamp) AS TIMESTAMP) AS month, customer_state,
+       count(*) AS orders,
+       CAST(sum(date_diff('microsecond', order_estimated_delivery_date, order_delivered_customer_date)) AS DOUBLE)
+           / (CAST(count(*) AS DOUBLE) * 86400000000.0) AS mean_error_days,
+       CAST(max(date_diff('microsecond', order_estimated_delivery_date, order_delivered_customer_date)) AS DOUBLE)
+           / 86400000000.0 AS max_error_days,
+       100.0 * CAST(count(*) FILTER (WHERE order_delivered_customer_date > order_estimated_delivery_date) AS DOUBLE)
+           / CAST(count(*) AS DOUBLE) AS late_pct
+FROM delivered_orders
+WHERE order_delivered_customer_date IS NOT NULL
+GROUP BY 1, 2

@@ -253,3 +253,24 @@ def seller_scorecard(items: DataFrame, enriched: DataFrame, sellers: DataFrame)
         ratio_pct(F.col("_on_time"), F.col("orders")).alias("on_time_pct"),
         mean_of(F.col("_score"), F.col("_scored")).alias("avg_review_score"),
     )
+
+
+def payment_reconciliation(payments: DataFrame, items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Orders whose paid total differs from their item plus freight total, with both totals and the difference.
+
+    Payments and items are each summed per order first (map-side combined), then matched with a full outer join on
+    the order, so an order paid but without items, or with items but unpaid, is listed too (difference NULL).
+    `orders` must be the loaded orders the children belong to.
+    """
+    paid = payments.groupBy("order_id").agg(F.sum("payment_value").cast(TOTAL_TYPE).alias("payments_total"))
+    billed = items.groupBy("order_id").agg(
+        F.sum(F.col("price") + F.col("freight_value")).cast(TOTAL_TYPE).alias("items_total")
+    )
+    both = paid.join(billed, "order_id", "full_outer").join(orders.select("order_id", "order_status"), "order_id")
+    return both.where(~F.col("payments_total").eqNullSafe(F.col("items_total"))).select(
+        "order_id",
+        "order_status",
+        "payments_total",
+        "items_total",
+        (F.col("payments_total") - F.col("items_total")).cast(TOTAL_TYPE).alias("difference"),
+    )
