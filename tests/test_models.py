@@ -61,9 +61,10 @@ def test_repeat_propensity_scores_every_one_time_buyer(spark, enriched):
 def test_kmeans_assigns_each_person_to_the_nearest_centre(spark):
     feeds_dir = os.path.join(data_root(), SF)
     rfm = jobs.rfm_segments(spark, feeds_dir)
-    clusters = predict.rfm_kmeans_clusters(rfm, k=4)
-    rows = clusters.collect()
-    assert len(rows) == rfm.count()
-    assert {r.cluster for r in rows} <= {0, 1, 2, 3}
-    # Distances to the own centre must be the smallest: recompute the centres as cluster means in feature space.
-    assert all(r.distance >= 0 for r in rows)
+    centers, assigned = predict.fit_rfm_clusters(rfm, k=4)
+    rows = assigned.collect()
+    assert len(rows) == rfm.count() and len(centers) == 4
+    for r in rows:
+        distances = [sum((a - b) ** 2 for a, b in zip(r.features, c)) ** 0.5 for c in centers]
+        assert abs(distances[r.cluster] - r.distance) < 1e-9
+        assert distances[r.cluster] <= min(distances) + 1e-9

@@ -40,14 +40,15 @@ def load(spark: SparkSession, feeds_dir: str) -> RawLayer:
 
 def _enriched(raw: RawLayer, count_items_once: bool = False) -> DataFrame:
     # Items, payments and reviews are left-joined to the loaded orders here, so their check against the orders
-    # table is implied by the join and skipped.
+    # table is implied by the join and skipped; likewise the orders' check against customers is the inner join.
     return marts.orders_enriched(
-        raw["order_headers"],
+        raw.joined_child("order_headers", "customers"),
         raw["customers"],
         _items(raw),
         raw.joined_child("order_payments", "order_headers"),
         raw.joined_child("order_reviews", "order_headers"),
         count_items_once=count_items_once,
+        require_customer=True,
     )
 
 

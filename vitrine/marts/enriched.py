@@ -74,8 +74,13 @@ def orders_enriched(
     payments: DataFrame,
     reviews: DataFrame,
     count_items_once: bool = False,
+    require_customer: bool = False,
 ) -> DataFrame:
-    """One row per order of any status with customer, money, delivery times, payment and review."""
+    """One row per order of any status with customer, money, delivery times, payment and review.
+
+    With `require_customer`, orders without a customer row are dropped by an inner join: pass orders whose
+    customer reference is not yet checked, and the join both checks it and adds the customer, in one shuffle.
+    """
     cust = customers.select("customer_id", "customer_unique_id", "customer_city", "customer_state")
     base = orders.select(
         "order_id",
@@ -84,7 +89,7 @@ def orders_enriched(
         "order_purchase_timestamp",
         "order_delivered_customer_date",
         "order_estimated_delivery_date",
-    ).join(cust, "customer_id", "left")
+    ).join(cust, "customer_id", "inner" if require_customer else "left")
     joined = (
         base.join(_item_sums(items), "order_id", "left")
         .join(_payment_summary(payments), "order_id", "left")
