@@ -55,7 +55,22 @@ def rejection_reason(spec: FeedSpec) -> Column:
     )
 
 
+def passes(spec: FeedSpec) -> Column:
+    """The row breaks no rule, as a conjunction of simple predicates that Catalyst can push into the scan."""
+    conditions = [F.col(c).isNotNull() for c in spec.required]
+    if "review_score" in spec.columns:
+        conditions.append(F.col("review_score").isNull() | F.col("review_score").between(SCORE_MIN, SCORE_MAX))
+    conditions += [F.col(c).isNull() | (F.length(c) <= n) for c, n in spec.max_length.items()]
+    if not conditions:
+        return F.lit(True)
+    condition = conditions[0]
+    for c in conditions[1:]:
+        condition = condition & c
+    return condition
+
+
 def split_valid(df: DataFrame, spec: FeedSpec) -> tuple[DataFrame, DataFrame]:
     """(rows that pass every rule, rejected rows with a `reason` column)."""
-    tagged = df.withColumn("reason", rejection_reason(spec))
-    return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
+    passed = df.where(passes(spec))
+    rejected = df.where(~passes(spec)).withColumn("reason", rejection_reason(spec))
+    return passed, rejected
