@@ -414,3 +414,7 @@ def payment_reconciliation(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def delivery_estimate_error(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return delivery.delivery_estimate_error(_enriched(load(spark, feeds_dir)))
+
+
+def geolocation_outliers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return geo.geolocation_outliers(geo.geolocation_distinct(_feeds(spark, feeds_dir)["geolocation"]))

@@ -37,3 +37,17 @@ def zip_centroids(points: DataFrame) -> DataFrame:
         mean_of(F.col("_lat"), F.col("_located")).alias("lat"),
         mean_of(F.col("_lng"), F.col("_located")).alias("lng"),
     )
+
+
+# Bounding box of Brazil in degrees: southernmost and northernmost latitude, westernmost and easternmost longitude.
+COUNTRY_LAT = (-33.75, 5.27)
+COUNTRY_LNG = (-73.99, -34.79)
+
+
+def geolocation_outliers(points: DataFrame) -> DataFrame:
+    """Distinct points whose coordinates fall outside the country's bounding box, for cleaning zip centroids."""
+    lat, lng = F.col("geolocation_lat"), F.col("geolocation_lng")
+    inside = lat.between(F.lit(COUNTRY_LAT[0]), F.lit(COUNTRY_LAT[1])) & lng.between(
+        F.lit(COUNTRY_LNG[0]), F.lit(COUNTRY_LNG[1])
+    )
+    return points.where(lat.isNotNull() & lng.isNotNull() & ~inside)

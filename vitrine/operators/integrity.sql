@@ -401,3 +401,8 @@ UNION ALL
 SELECT 'order_reviews' AS table_name, 'review_answer_timestamp' AS column_name, count(*) AS rows, count(*) - count(review_answer_timestamp) AS nulls,
        count(DISTINCT review_answer_timestamp) AS distinct_values, CAST(NULL AS BIGINT) AS blanks
 FROM order_reviews
+
+-- name: geolocation_outliers
+SELECT * FROM geolocation_distinct
+WHERE geolocation_lat IS NOT NULL AND geolocation_lng IS NOT NULL
+  AND NOT (geolocation_lat BETWEEN -33.75 AND 5.27 AND geolocation_lng BETWEEN -73.99 AND -34.79)

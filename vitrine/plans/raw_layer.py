@@ -148,3 +148,12 @@ def check_references(child: DataFrame, refs: list[tuple[str, DataFrame]]) -> tup
 def raw_layer(feeds: dict[str, DataFrame]) -> RawLayer:
     """The raw layer of the nine feeds; tables are built on first use (lazy)."""
     return RawLayer(feeds)
+
+
+def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, row_count) for every given table, empty tables included, in one union of global counts."""
+    frames = [df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for name, df in tables.items()]
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out

@@ -12,7 +12,6 @@ continues from the streaming checkpoint.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from vitrine.functions.exact import MICROS_PER_DAY, mean_of, micros_between
 from vitrine.functions.periods import day_of, hour_start
 from vitrine.marts.funnel import funnel_counts
 from vitrine.operators.validation import split_valid
-from vitrine.plans.raw_layer import REFERENCES_BY_CHILD, backfill_categories, check_references
+from vitrine.plans.raw_layer import REFERENCES_BY_CHILD, backfill_categories, check_references, row_counts
 from vitrine.schemas import DELIVERED, FEED_BY_NAME, FEED_NAMES, ORDER_ITEMS, ORDER_REVIEWS, ORDERS, FeedSpec
 from vitrine.session import cut_lineage
 from vitrine.streaming.keyed_log import AppendLog, KeyedLog, run_until_caught_up, watch_feed
@@ -308,5 +307,4 @@ def ingested_tables(logs: dict[str, KeyedLog], named: AppendLog) -> dict[str, Da
 
 def ingest_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     """(table_name, rows_loaded) per raw table."""
-    frames = [t.agg(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("rows_loaded")) for n, t in tables.items()]
-    return reduce(DataFrame.unionByName, frames)
+    return row_counts(tables).withColumnRenamed("row_count", "rows_loaded")
