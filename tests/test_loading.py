@@ -154,3 +154,28 @@ def test_quarantine_holds_rejected_rows_with_reasons(spark):
     assert summary["customers"].rows_rejected == 1 and summary["order_items"].rows_rejected == 1
     reasons = sorted((r.table_name, r.reason) for r in TableStore(spark, dest).read(QUARANTINE).collect())
     assert reasons == [("customers", "null_key"), ("order_items", "missing_seller_id")]
+
+
+def test_resumed_load_keeps_finished_tables_and_rewrites_the_partial_one(spark):
+    from vitrine.plans.raw_layer import raw_layer as build
+    from vitrine.sources.feeds import LazyFeeds
+
+    feeds_dir = _write_feeds(spark, ROWS)
+    dest = tempfile.mkdtemp(prefix="store-")
+    run = TableStore(spark, dest).begin()
+    layer = build(LazyFeeds(spark, feeds_dir))
+    first = run.write("customers", layer["customers"])
+    # A half-written table: files without the job-commit marker, as a stopped write leaves them.
+    layer["products"].limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{dest}/data/{run.run_id}/products-partial"
+    )
+    load_raw_layer(spark, feeds_dir, dest, resume=True)
+    current = TableStore(spark, dest).current()
+    assert current["customers"].path.removeprefix("file:") == first.path.removeprefix("file:")
+    assert not current["products"].path.endswith("products-partial")
+    fresh = tempfile.mkdtemp(prefix="store-")
+    load_raw_layer(spark, feeds_dir, fresh)
+    for name in ("customers", "products", "order_items", "product_categories"):
+        assert sorted(map(tuple, TableStore(spark, dest).read(name).collect())) == sorted(
+            map(tuple, TableStore(spark, fresh).read(name).collect())
+        )

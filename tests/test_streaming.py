@@ -72,3 +72,17 @@ def test_item_streams_in_arrivals(spark, folders):
     assert not diff(daily, con, sql_text.statement("stream_daily_item_sales"))
     hourly = streams.stream_seller_hourly_sales(spark, source, tempfile.mkdtemp(prefix="hours-"), orders, files_per_batch=1)
     assert not diff(hourly, con, sql_text.statement("stream_seller_hourly_sales"))
+
+
+def test_streams_read_through_snapshots(spark, folders, monkeypatch):
+    from vitrine.streaming import keyed_log
+
+    monkeypatch.setattr(keyed_log, "SNAPSHOT_EVERY", 2)
+    feeds_dir = os.path.join(data_root(), "odd")
+    source, work, staged_dir = folders
+    staged = split_feed(spark, feeds_dir, "order_headers", staged_dir, parts=5)
+    for i in range(5):
+        arrive(spark, staged, source, i, "order_headers")
+    dedupe = streams.stream_order_dedupe(spark, source, work, files_per_batch=1)
+    assert os.path.isdir(os.path.join(work, "tables", "order_headers", "snapshots"))
+    assert not diff(dedupe, duck_connection(feeds_dir), sql_text.statement("stream_order_dedupe"))

@@ -12,8 +12,9 @@ Layout under `root`::
     data/<run>/<table>-<attempt>/   Parquet files of one table, written by one attempt of one run
     commits/<seq>-<run>/            JSON rows naming every current table, with path and row count
 
-Everything is written and read with Spark, so the folder can live on any file system the cluster shares. Nothing is
-ever deleted: superseded runs stay in place until an operator removes them.
+Tables and commit records are written and read with Spark, and finished tables are found with a Hadoop file system
+glob, so the folder can live on any file system the cluster shares. Nothing is ever deleted: superseded runs stay
+in place until an operator removes them.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from vitrine.session import glob_paths
+
 _ENTRY = T.StructType(
     [
         T.StructField("run", T.StringType()),
@@ -77,11 +80,7 @@ class TableStore:
 
     def _finished_in(self, run_pattern: str) -> list[tuple[str, str, str]]:
         """(run, table, path) of every table folder with a `_SUCCESS` file under data/<run_pattern>/."""
-        try:
-            files = self.spark.read.format("binaryFile").load(f"{self.root}/data/{run_pattern}/*/_SUCCESS")
-            paths = [r.path for r in files.select("path").collect()]
-        except AnalysisException:
-            return []
+        paths = glob_paths(self.spark, f"{self.root}/data/{run_pattern}/*/_SUCCESS")
         found = []
         for path in paths:
             folder = path.rsplit("/", 2)[-2]

@@ -62,3 +62,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a Hadoop glob `pattern` on the file system it names (local, HDFS, object stores).
+
+    Unlike a DataFrame reader, this also lists names starting with `_`, such as the `_SUCCESS` files that Spark's
+    job commit writes, which mark a finished table.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    matches = fs.globStatus(path)
+    if matches is None:
+        return []
+    return sorted(str(status.getPath().toString()) for status in matches)

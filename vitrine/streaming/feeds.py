@@ -24,6 +24,7 @@ from vitrine.operators.validation import split_valid
 from vitrine.plans.raw_layer import REFERENCES_BY_CHILD, backfill_categories, check_references, row_counts
 from vitrine.schemas import DELIVERED, FEED_BY_NAME, FEED_NAMES, ORDER_ITEMS, ORDER_REVIEWS, ORDERS, FeedSpec
 from vitrine.session import cut_lineage
+from vitrine.streaming import keyed_log
 from vitrine.streaming.keyed_log import AppendLog, KeyedLog, run_until_caught_up, watch_feed
 
 TOTAL_TYPE = T.DecimalType(30, 2)
@@ -32,7 +33,7 @@ TOTAL_TYPE = T.DecimalType(30, 2)
 def _keyed_log(spark: SparkSession, work_dir: str, spec: FeedSpec) -> KeyedLog:
     key = list(spec.key) or spec.columns
     order = spec.non_key_columns if spec.key else []
-    return KeyedLog(spark, f"{work_dir}/tables/{spec.name}", spec.schema, key, order)
+    return KeyedLog(spark, f"{work_dir}/tables/{spec.name}", spec.schema, key, order, keyed_log.SNAPSHOT_EVERY)
 
 
 def _signed(replaced: DataFrame, kept: DataFrame) -> DataFrame:
@@ -105,7 +106,7 @@ def stream_late_delivery_alerts(
             T.StructField("active", T.BooleanType()),
         ]
     )
-    alerts = KeyedLog(spark, f"{work_dir}/alerts", schema, ["order_id"], [])
+    alerts = KeyedLog(spark, f"{work_dir}/alerts", schema, ["order_id"], [], keyed_log.SNAPSHOT_EVERY)
 
     def on_change(replaced: DataFrame, kept: DataFrame, batch_id: int) -> None:
         late = F.coalesce(_late(), F.lit(False))

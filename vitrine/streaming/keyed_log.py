@@ -11,7 +11,9 @@ in `foreachBatch`:
 
 The log is append-only Parquet partitioned by batch id and write attempt. A batch replayed after a restart writes
 a new attempt; readers keep one attempt per batch, so a replay neither loses nor doubles a row, and nothing is ever
-deleted. The log itself is the state, so no state store has to hold every key.
+deleted. The log itself is the state, so no state store has to hold every key. Every `snapshot_every` batches the
+current table is written as a snapshot, and look-ups read the latest snapshot plus the log batches after it, so the
+cost of a batch does not grow with the age of the stream.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.functions.ordering import smallest_row_per_key
+from vitrine.session import glob_paths
 
 BATCH, ATTEMPT = "batch", "attempt"
 
@@ -57,29 +60,65 @@ class AppendLog:
         return logged.join(first, [BATCH, ATTEMPT], "left_semi").drop(ATTEMPT)
 
 
+SNAPSHOT_EVERY = 20
+
+
 class KeyedLog:
     """The history of the kept row per key; the current table is the latest logged row of each key."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: Sequence[str], order: Sequence[str]):
-        self.log = AppendLog(spark, path, schema)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType,
+        key: Sequence[str],
+        order: Sequence[str],
+        snapshot_every: int = SNAPSHOT_EVERY,
+    ):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.log = AppendLog(spark, f"{self.path}/changes", schema)
         self.schema = schema
         self.key = list(key)
         self.order = list(order)
+        self.snapshot_every = snapshot_every
+
+    def _snapshots(self) -> dict[int, str]:
+        """Finished snapshots: batch they cover up to (exclusive) -> folder, one attempt per batch."""
+        paths = glob_paths(self.spark, f"{self.path}/snapshots/*/*/_SUCCESS")
+        found: dict[int, str] = {}
+        for p in paths:
+            folder = p[: -len("/_SUCCESS")]
+            upto = int(folder.rsplit("/", 2)[-2].split("=", 1)[1])
+            found.setdefault(upto, folder)
+        return found
 
     def current(self, before_batch: int | None = None) -> DataFrame:
-        """One row per key: the latest kept version."""
+        """One row per key: the latest kept version, from the latest usable snapshot plus later log batches."""
+        usable = {u: f for u, f in self._snapshots().items() if before_batch is None or u <= before_batch}
         logged = self.log.rows(before_batch)
+        if usable:
+            upto = max(usable)
+            base = self.spark.read.schema(self.schema).parquet(usable[upto]).withColumn(BATCH, F.lit(upto - 1).cast("long"))
+            logged = base.unionByName(logged.where(F.col(BATCH) >= upto))
         latest = smallest_row_per_key(
             logged.withColumn("_newest", -F.col(BATCH)), self.key, ["_newest"] + self.order
         )
         return latest.select(*self.schema.fieldNames())
 
+    def _snapshot(self, batch_id: int) -> None:
+        """Store the current table as of the start of `batch_id` (idempotent: a replay writes an equal attempt)."""
+        folder = f"{self.path}/snapshots/upto={batch_id}/attempt={uuid.uuid4().hex}"
+        self.current(before_batch=batch_id).write.parquet(folder)
+
     def merge(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """Merge one micro-batch; returns (replaced rows, new kept rows), both restricted to changed keys.
 
         Both results are read back from stored data, so using them twice does not recompute the merge.
         """
         columns = self.schema.fieldNames()
+        if batch_id > 0 and batch_id % self.snapshot_every == 0 and batch_id not in self._snapshots():
+            self._snapshot(batch_id)
         candidates = smallest_row_per_key(batch.select(*columns), self.key, self.order)
         previous = self.current(before_batch=batch_id).join(candidates.select(*self.key), self.key, "left_semi")
         both = candidates.withColumn("_incoming", F.lit(1)).unionByName(previous.withColumn("_incoming", F.lit(0)))
