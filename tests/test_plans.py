@@ -71,3 +71,12 @@ def test_scans_read_only_the_columns_a_job_needs(spark):
     plan = plan_text(jobs.zip_centroids(spark, os.path.join(data_root(), FOLDER)))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
     assert len(scans) == 1 and "geolocation.parquet" in scans[0]
+
+
+def test_deduplication_combines_on_the_map_side(spark):
+    plan = plan_text(jobs.dedupe_order_items(spark, os.path.join(data_root(), FOLDER)))
+    lines = plan.splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(order_id" in line)
+    # The partial minimum sits below the shuffle, so each key reaches the exchange at most once per task.
+    assert any("partial_min" in line for line in lines[exchange + 1:])
+    assert not any("Window" in line for line in lines)
