@@ -65,56 +65,69 @@ def _products(raw: RawLayer) -> DataFrame:
 
 
 def orders_enriched(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """One wide row per loaded order: customer, money (with the payment and review fan-out), times, payment, review."""
     return _enriched(load(spark, feeds_dir))
 
 
 def orders_enriched_items_once(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """orders_enriched with money and item counts taken once per item."""
     return _enriched(load(spark, feeds_dir), count_items_once=True)
 
 
 def products_enriched(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Loaded products with the English name of their category."""
     return _products(load(spark, feeds_dir))
 
 
 def daily_metrics(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Orders, buyers, GMV, mean order value, revenue and freight revenue per purchase day (delivered orders)."""
     return marts.daily_metrics(_enriched(load(spark, feeds_dir)))
 
 
 def weekly_metrics(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Orders, buyers, GMV and mean order value per Monday-start week (delivered orders)."""
     return marts.weekly_metrics(_enriched(load(spark, feeds_dir)))
 
 
 def monthly_metrics(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Orders, buyers, people, GMV, mean order value, revenue and freight revenue per purchase month."""
     return marts.monthly_metrics(_enriched(load(spark, feeds_dir)))
 
 
 def customer_cohorts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Each person's cohort month, first purchase, delivered order count and total spend."""
     return marts.customer_cohorts(_enriched(load(spark, feeds_dir)))
 
 
 def cohort_activity(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Active people per cohort and activity month, with cohort size and retention percentage."""
     enriched = _enriched(load(spark, feeds_dir))
     return marts.cohort_activity(enriched, marts.customer_cohorts(enriched))
 
 
 def order_funnel(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Monthly created, approved, shipped, delivered and completed orders with step rates."""
     return marts.order_funnel(load(spark, feeds_dir)["order_headers"])
 
 
 def rfm_segments(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Recency, frequency and spend quintile scores and rule segment per person."""
     return marts.rfm_segments(_enriched(load(spark, feeds_dir)))
 
 
 def category_performance(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Orders, people, revenue, prices, GMV, delivery days, scores and items per English category."""
     raw = load(spark, feeds_dir)
     return marts.category_performance(_items(raw), _enriched(raw), _products(raw))
 
 
 def unit_economics(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Revenue, freight cost and contribution margin per purchase month and customer state."""
     return marts.unit_economics(_enriched(load(spark, feeds_dir)))
 
 
 def satisfaction_metrics(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Monthly review score, NPS classes and scores of on-time versus delayed orders."""
     return marts.satisfaction_metrics(_enriched(load(spark, feeds_dir)))
 
 
@@ -126,26 +139,32 @@ def _feeds(spark: SparkSession, feeds_dir: str):
 
 
 def constraint_violation_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Key, NOT NULL and score-range violations per feed, before loading."""
     return integrity.constraint_violation_counts(_feeds(spark, feeds_dir))
 
 
 def orphan_references(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Child rows whose reference matches no parent, for each declared reference."""
     return integrity.orphan_references(_feeds(spark, feeds_dir))
 
 
 def type_violations(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Feed values longer than declared or outside their numeric range, with an example."""
     return integrity.type_violations(_feeds(spark, feeds_dir))
 
 
 def feed_column_profile(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Rows, NULLs, distinct values and blank strings for every feed column."""
     return integrity.feed_column_profile(_feeds(spark, feeds_dir))
 
 
 def geolocation_distinct(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The geolocation feed without exact copies."""
     return geo.geolocation_distinct(_feeds(spark, feeds_dir)["geolocation"])
 
 
 def zip_centroids(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Mean coordinate and point count per zip prefix."""
     return geo.zip_centroids(geo.geolocation_distinct(_feeds(spark, feeds_dir)["geolocation"]))
 
 
@@ -154,22 +173,27 @@ def _dedupe_feed(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
 
 
 def dedupe_order_headers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """One order row per order_id by the fixed smallest-row rule."""
     return _dedupe_feed(spark, feeds_dir, "order_headers")
 
 
 def dedupe_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """One customer row per customer_id by the fixed smallest-row rule."""
     return _dedupe_feed(spark, feeds_dir, "customers")
 
 
 def dedupe_order_items(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """One item row per (order_id, order_item_id) by the fixed smallest-row rule."""
     return _dedupe_feed(spark, feeds_dir, "order_items")
 
 
 def dedupe_order_reviews(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """One review row per review_id by the fixed smallest-row rule."""
     return _dedupe_feed(spark, feeds_dir, "order_reviews")
 
 
 def backfill_categories(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The category lookup completed with every category products name."""
     feeds = _feeds(spark, feeds_dir)
     lookup = dedupe.dedupe_by_key(feeds["product_categories"], FEED_BY_NAME["product_categories"])
     return raw_layer_module.backfill_categories(lookup, feeds["products"])
@@ -183,20 +207,24 @@ def _cohorts(raw: RawLayer) -> DataFrame:
 
 
 def repeat_rate(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """People, people with two or more delivered orders, and their percentage."""
     return customers.repeat_rate(_cohorts(load(spark, feeds_dir)))
 
 
 def order_count_distribution(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """People and share per number of delivered orders."""
     return customers.order_count_distribution(_cohorts(load(spark, feeds_dir)))
 
 
 def retention_curve(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Retention by months since first purchase, pooled over cohorts old enough."""
     enriched = _enriched(load(spark, feeds_dir))
     cohorts = marts.customer_cohorts(enriched)
     return customers.retention_curve(cohorts, marts.cohort_activity(enriched, cohorts))
 
 
 def first_category_repeat(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Repeat behaviour by the category of each person's first purchase."""
     raw = load(spark, feeds_dir)
     enriched = _enriched(raw)
     return customers.first_category_repeat(
@@ -205,108 +233,132 @@ def first_category_repeat(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def time_to_second_order(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Days from each repeat buyer's first to second delivered order."""
     return customers.time_to_second_order(_enriched(load(spark, feeds_dir)))
 
 
 def cohort_ltv_curve(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Cumulative spend per cohort person by months since the cohort month."""
     enriched = _enriched(load(spark, feeds_dir))
     return customers.cohort_ltv_curve(enriched, marts.customer_cohorts(enriched))
 
 
 def customer_identity_map(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Each person's customer records, orders, zip prefixes and states."""
     raw = load(spark, feeds_dir)
     return customers.customer_identity_map(raw["customers"], raw["order_headers"])
 
 
 def rfm_summary(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """People, shares of people and spend, and mean lifetime value per RFM segment."""
     return segments.rfm_summary(rfm_segments(spark, feeds_dir))
 
 
 def winback_audience(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """At Risk people inactive for 60 days or more, with their top category by spend."""
     raw = load(spark, feeds_dir)
     enriched = _enriched(raw)
     return segments.winback_audience(marts.rfm_segments(enriched), _items(raw), enriched, _products(raw))
 
 
 def reactivation_uplift(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Revenue if 10% or 20% of At Risk people buy again at the mean order value."""
     enriched = _enriched(load(spark, feeds_dir))
     return segments.reactivation_uplift(marts.rfm_segments(enriched), sales.executive_kpis(enriched))
 
 
 def executive_kpis(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Headline delivered orders, people, GMV, mean order value and mean review score."""
     return sales.executive_kpis(_enriched(load(spark, feeds_dir)))
 
 
 def overall_funnel(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Whole-period funnel stages as shares of created orders, with step losses."""
     return sales.overall_funnel(marts.order_funnel(load(spark, feeds_dir)["order_headers"]))
 
 
 def top_categories(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Top three categories by orders, revenue, mean item price and mean review score."""
     return sales.top_categories(category_performance(spark, feeds_dir))
 
 
 def category_sales_trend(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Delivered orders, items and item revenue per month and category."""
     raw = load(spark, feeds_dir)
     return sales.category_sales_trend(_items(raw), _enriched(raw), _products(raw))
 
 
 def cross_sell_pairs(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Delivered orders holding each unordered pair of distinct categories."""
     raw = load(spark, feeds_dir)
     return sales.cross_sell_pairs(_items(raw), _enriched(raw), _products(raw))
 
 
 def top_states(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The three customer states with most delivered orders, with revenue and share."""
     return sales.top_states(unit_economics(spark, feeds_dir))
 
 
 def weekly_gmv_moving_average(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Four-week trailing mean of weekly GMV, absent weeks counting zero."""
     return sales.weekly_gmv_moving_average(weekly_metrics(spark, feeds_dir))
 
 
 def monthly_gmv_growth(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Month-over-month GMV change of delivered orders."""
     return sales.monthly_gmv_growth(monthly_metrics(spark, feeds_dir))
 
 
 def payment_mix_monthly(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Payments, orders, value and mean instalments per month and payment type."""
     raw = load(spark, feeds_dir)
     return sales.payment_mix_monthly(raw.joined_child("order_payments", "order_headers"), raw["order_headers"])
 
 
 def installment_distribution(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Credit card payments and value per instalment count, with shares."""
     return sales.installment_distribution(load(spark, feeds_dir)["order_payments"])
 
 
 def seller_scorecard(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Delivered orders, items, revenue, freight, on-time rate and mean score per seller."""
     raw = load(spark, feeds_dir)
     return sales.seller_scorecard(_items(raw), _enriched(raw), raw["sellers"])
 
 
 def delivery_kpis(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Mean freight, freight share, on-time rate and mean delivery days of delivered orders."""
     return delivery.delivery_kpis(_enriched(load(spark, feeds_dir)))
 
 
 def rating_by_delivery_bucket(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Mean score and positive share per delivery-time bucket."""
     return delivery.rating_by_delivery_bucket(_enriched(load(spark, feeds_dir)))
 
 
 def rating_delivery_slope(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Least-squares change in review score per extra week of delivery."""
     return delivery.rating_delivery_slope(_enriched(load(spark, feeds_dir)))
 
 
 def delivery_performance_by_state(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Delivered orders, mean delivery days, on-time rate and mean freight per state."""
     return delivery.delivery_performance_by_state(_enriched(load(spark, feeds_dir)))
 
 
 def shipping_lanes(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Items, orders, mean freight and mean delivery days per seller-to-customer state lane."""
     raw = load(spark, feeds_dir)
     return delivery.shipping_lanes(_items(raw), _enriched(raw), raw["sellers"])
 
 
 def review_response_times(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Monthly reviews, answers, mean hours to answer and share with a written comment."""
     return delivery.review_response_times(load(spark, feeds_dir)["order_reviews"])
 
 
 def order_timestamp_anomalies(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Orders whose lifecycle times contradict each other or their status."""
     return delivery.order_timestamp_anomalies(load(spark, feeds_dir)["order_headers"])
 
 
@@ -314,16 +366,19 @@ def order_timestamp_anomalies(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def load_raw_layer(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Load the nine feeds into raw tables in a fresh store; per-feed read, rejected and loaded counts."""
     return refresh.load_raw_layer(spark, feeds_dir, fresh_folder(spark, "raw-layer"))
 
 
 def build_marts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Load the raw layer, then rebuild and store the twelve marts; per-mart counts and control sums."""
     dest = fresh_folder(spark, "marts")
     refresh.load_raw_layer(spark, feeds_dir, dest)
     return refresh.build_marts(spark, dest)
 
 
 def full_refresh(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Raw tables and marts written in one commit; row count of every written table."""
     return refresh.full_refresh(spark, feeds_dir, fresh_folder(spark, "refresh"))
 
 
@@ -331,23 +386,28 @@ def full_refresh(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def approx_monthly_people(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Delivered orders and estimated distinct people per month."""
     return approximate.approx_monthly_people(_enriched(load(spark, feeds_dir)))
 
 
 def approx_category_buyers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Delivered items and estimated distinct buyers per category."""
     raw = load(spark, feeds_dir)
     return approximate.approx_category_buyers(_items(raw), _enriched(raw), _products(raw))
 
 
 def approx_delivery_percentiles(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Estimated median and 90th-percentile delivery days per month."""
     return approximate.approx_delivery_percentiles(_enriched(load(spark, feeds_dir)))
 
 
 def approx_top_products(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The ten most sold products by item count."""
     return approximate.approx_top_products(load(spark, feeds_dir)["order_items"])
 
 
 def approx_rfm_segments(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """RFM scores from approximate quintile cut points, and the rule segment."""
     return approximate.approx_rfm_segments(_enriched(load(spark, feeds_dir)))
 
 
@@ -356,32 +416,39 @@ def approx_rfm_segments(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def stream_order_dedupe(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Deduplicated orders kept current by a stream over the order feed."""
     return streams.stream_order_dedupe(spark, feeds_dir, fresh_folder(spark, "stream-orders"))
 
 
 def stream_order_funnel(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Monthly funnel counts kept current over the streamed, deduplicated orders."""
     return streams.stream_order_funnel(spark, feeds_dir, fresh_folder(spark, "stream-funnel"))
 
 
 def stream_late_delivery_alerts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Late-delivery alerts, emitted and retracted as order versions stream in."""
     return streams.stream_late_delivery_alerts(spark, feeds_dir, fresh_folder(spark, "stream-late"))
 
 
 def stream_daily_item_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Daily item sales of delivered orders kept current as items stream in."""
     orders = load(spark, feeds_dir)["order_headers"]
     return streams.stream_daily_item_sales(spark, feeds_dir, fresh_folder(spark, "stream-daily-items"), orders)
 
 
 def stream_seller_hourly_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Hourly items and revenue per seller kept current as items stream in."""
     orders = load(spark, feeds_dir)["order_headers"]
     return streams.stream_seller_hourly_sales(spark, feeds_dir, fresh_folder(spark, "stream-seller-hours"), orders)
 
 
 def stream_review_scores_daily(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Daily review counts and mean score kept current as reviews stream in."""
     return streams.stream_review_scores_daily(spark, feeds_dir, fresh_folder(spark, "stream-reviews"))
 
 
 def stream_raw_ingest(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The nine feeds loaded continuously; rows per raw table once all rows are merged."""
     tables = streams.stream_raw_ingest(spark, feeds_dir, fresh_folder(spark, "stream-ingest"))
     return streams.ingest_counts(spark, tables)
 
@@ -390,31 +457,38 @@ def stream_raw_ingest(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def review_score_model(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Review scores predicted for recent delivered orders by a model trained on earlier ones."""
     return predict.review_score_model(_enriched(load(spark, feeds_dir)))
 
 
 def late_delivery_risk(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Probability, from purchase-time facts, that each order arrives after its estimate."""
     return predict.late_delivery_risk(_enriched(load(spark, feeds_dir)))
 
 
 def repeat_purchase_propensity(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Chance that each one-time buyer places a second order."""
     raw = load(spark, feeds_dir)
     return predict.repeat_purchase_propensity(_enriched(raw), _items(raw), _products(raw))
 
 
 def rfm_kmeans_clusters(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """K-means clusters of people on recency, frequency and spend."""
     return predict.rfm_kmeans_clusters(rfm_segments(spark, feeds_dir))
 
 
 def payment_reconciliation(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Orders whose paid total differs from their item plus freight total."""
     raw = load(spark, feeds_dir)
     payments = raw.joined_child("order_payments", "order_headers")
     return sales.payment_reconciliation(payments, _items(raw), raw["order_headers"])
 
 
 def delivery_estimate_error(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Delivery minus estimate, in days, per purchase month and customer state."""
     return delivery.delivery_estimate_error(_enriched(load(spark, feeds_dir)))
 
 
 def geolocation_outliers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Distinct geolocation points outside the country's bounding box."""
     return geo.geolocation_outliers(geo.geolocation_distinct(_feeds(spark, feeds_dir)["geolocation"]))
