@@ -5,12 +5,18 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
 
 import duckdb
 
 from vitrine.schemas import FEED_NAMES
 
 
+def data_root() -> str:
+    """The folder holding the sf0.001, sf0.01, sf0.1 and odd feed folders, from TEST_DATA_DIR."""
+    return os.environ["TEST_DATA_DIR"]
+
+
 def duck_connection(feeds_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for name in FEED_NAMES:

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from compare import data_root
 from vitrine import jobs
 from vitrine.functions.periods import month_start
 from vitrine.marts.category import delivered_items

@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from compare import data_root
 from vitrine import jobs
 from vitrine.marts.enriched import delivered
 from vitrine.models import predict

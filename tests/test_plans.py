@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from compare import data_root
 from vitrine import jobs, marts
 from vitrine.plans.raw_layer import raw_layer
 from vitrine.sources.feeds import read_feeds

@@ -7,8 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from compare import diff, duck_connection
-from conftest import data_root
+from compare import data_root, diff, duck_connection
 from vitrine import jobs, sql_text
 from vitrine.schemas import FEED_NAMES
 from vitrine.sources.feeds import read_feed
