@@ -127,7 +127,8 @@ def load_raw_layer(spark: SparkSession, feeds_dir: str, dest: str, resume: bool
     return load_summary(spark, feeds, tables)
 
 
-def raw_tables_of(read) -> dict[str, DataFrame]:
+def raw_tables_of(read: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+    """The nine raw tables, each obtained with `read(name)` (from a store or from a run)."""
     return {name: read(name) for name in FEED_NAMES}
 
 
