@@ -492,3 +492,9 @@ def delivery_estimate_error(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def geolocation_outliers(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Distinct geolocation points outside the country's bounding box."""
     return geo.geolocation_outliers(geo.geolocation_distinct(_feeds(spark, feeds_dir)["geolocation"]))
+
+
+def seller_cohort_retention(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Sellers by first-sale month, and the share of each cohort selling in later months."""
+    raw = load(spark, feeds_dir)
+    return sales.seller_cohort_retention(_items(raw), _enriched(raw))

@@ -81,9 +81,12 @@ def first_items(items: DataFrame, enriched: DataFrame, products: DataFrame) -> D
 
 
 def first_category_repeat(
-    items: DataFrame, enriched: DataFrame, products: DataFrame, cohorts: DataFrame
+    items: DataFrame, enriched: DataFrame, products: DataFrame, cohorts: DataFrame, min_customers: int = 0
 ) -> DataFrame:
-    """Repeat behaviour by the category of each person's first purchase."""
+    """Repeat behaviour by the category of each person's first purchase.
+
+    `min_customers` keeps only categories with at least that many people, to hide rates built on a handful.
+    """
     joined = first_items(items, enriched, products).join(cohorts, "customer_unique_id")
     sums = joined.groupBy("first_category").agg(
         F.count(F.lit(1)).alias("people"),
@@ -91,7 +94,7 @@ def first_category_repeat(
         F.sum("total_orders").alias("_orders"),
         F.count_if(F.col("total_orders") >= 2).alias("_repeat"),
     )
-    return sums.select(
+    return sums.where(F.col("people") >= min_customers).select(
         "first_category",
         "people",
         mean_of(F.col("_spent"), F.col("_orders")).alias("avg_order_value"),

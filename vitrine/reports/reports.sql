@@ -342,3 +342,19 @@ SELECT CAST(date_trunc('month', order_purchase_timestamp) AS TIMESTAMP) AS month
 FROM delivered_orders
 WHERE order_delivered_customer_date IS NOT NULL
 GROUP BY 1, 2
+
+-- name: seller_cohort_retention
+WITH active AS (
+    SELECT DISTINCT seller_id, CAST(date_trunc('month', order_purchase_timestamp) AS TIMESTAMP) AS activity_month
+    FROM delivered_items
+),
+cohorts AS (SELECT seller_id, min(activity_month) AS cohort_month FROM active GROUP BY seller_id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY cohort_month)
+SELECT c.cohort_month, a.activity_month,
+       CAST(date_diff('month', c.cohort_month, a.activity_month) AS INTEGER) AS months_since_first,
+       count(*) AS active_sellers, any_value(s.cohort_size) AS cohort_size,
+       100.0 * CAST(count(*) AS DOUBLE) / CAST(any_value(s.cohort_size) AS DOUBLE) AS retention_pct
+FROM active a
+JOIN cohorts c ON c.seller_id = a.seller_id
+JOIN sizes s ON s.cohort_month = c.cohort_month
+GROUP BY 1, 2, 3

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.exact import attach_totals, mean_of, ratio_pct
-from vitrine.functions.periods import add_months_ntz, month_start
+from vitrine.functions.periods import add_months_ntz, month_start, months_between
 from vitrine.marts.category import category_of
 from vitrine.marts.enriched import delivered
 from vitrine.marts.periodic import TOTAL_TYPE
@@ -58,16 +58,21 @@ def overall_funnel(funnel: DataFrame) -> DataFrame:
     )
 
 
-def top_categories(performance: DataFrame, k: int = 3) -> DataFrame:
-    """The `k` leading categories by orders, revenue, mean item price and mean review score; ties by name.
+def top_categories(
+    performance: DataFrame, k: int = 3, measures: tuple[str, ...] = LEADER_MEASURES, min_score: float | None = None
+) -> DataFrame:
+    """The `k` leading categories by each of `measures` (orders, revenue, mean item price, mean review score);
+    ties by name. With `min_score`, only categories whose mean review score reaches it are ranked.
 
     The input has one row per category, a set that does not grow with the data, so ranking within each measure
     is a small window.
     """
+    if min_score is not None:
+        performance = performance.where(F.col("avg_review_score") >= min_score)
     long = performance.select(
         "category",
         F.explode(
-            F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in LEADER_MEASURES])
+            F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
         ).alias("_m"),
     ).select(F.col("_m.measure").alias("measure"), "category", F.col("_m.value").alias("value"))
     order = Window.partitionBy("measure").orderBy(F.col("value").desc(), F.col("category").asc())
@@ -105,8 +110,8 @@ def category_sales_trend(items: DataFrame, enriched: DataFrame, products: DataFr
     )
 
 
-def cross_sell_pairs(items: DataFrame, enriched: DataFrame, products: DataFrame) -> DataFrame:
-    """Delivered orders holding each unordered pair of distinct categories.
+def cross_sell_pairs(items: DataFrame, enriched: DataFrame, products: DataFrame, min_orders: int = 1) -> DataFrame:
+    """Delivered orders holding each unordered pair of distinct categories (pairs in at least `min_orders` orders).
 
     Orders are reduced to their sorted set of categories and identical sets are counted together first, so pairs
     are generated once per distinct basket rather than once per order; a basket is bounded by the number of
@@ -136,6 +141,7 @@ def cross_sell_pairs(items: DataFrame, enriched: DataFrame, products: DataFrame)
         baskets.select(F.explode(pairs).alias("_p"), "_orders")
         .groupBy(F.col("_p.category_a").alias("category_a"), F.col("_p.category_b").alias("category_b"))
         .agg(F.sum("_orders").cast("long").alias("orders"))
+        .where(F.col("orders") >= min_orders)
     )
 
 
@@ -274,3 +280,29 @@ def payment_reconciliation(payments: DataFrame, items: DataFrame, orders: DataFr
         "items_total",
         (F.col("payments_total") - F.col("items_total")).cast(TOTAL_TYPE).alias("difference"),
     )
+
+
+def seller_cohort_retention(items: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Sellers by the month of their first delivered sale, and how many of each cohort sell in later months.
+
+    Per (cohort month, activity month): months since the cohort month, active sellers, cohort size and the
+    unrounded share of the cohort active. Seller-months are made distinct first (map-side combined), so a seller
+    with a large share of items adds one row per month.
+    """
+    orders = delivered(enriched).select("order_id", month_start(F.col("order_purchase_timestamp")).alias("activity_month"))
+    active = items.select("order_id", "seller_id").join(orders, "order_id").select("seller_id", "activity_month").distinct()
+    cohorts = active.groupBy("seller_id").agg(F.min("activity_month").alias("cohort_month"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    counts = (
+        active.join(cohorts, "seller_id")
+        .groupBy("cohort_month", "activity_month")
+        .agg(F.count(F.lit(1)).alias("active_sellers"))
+    )
+    return counts.join(sizes, "cohort_month").select(
+        "cohort_month",
+        "activity_month",
+        months_between(F.col("cohort_month"), F.col("activity_month")).alias("months_since_first"),
+        "active_sellers",
+        "cohort_size",
+        ratio_pct(F.col("active_sellers"), F.col("cohort_size")).alias("retention_pct"),
+    )
