@@ -11,6 +11,7 @@ and split into loaded and rejected rows from that copy.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from vitrine.operators.validation import split_valid
 from vitrine.plans.raw_layer import REFERENCES_BY_CHILD, backfill_categories, check_references
 from vitrine.plans.store import StoredTable, StoreRun, TableStore
 from vitrine.schemas import FEED_BY_NAME, FEED_NAMES, PRODUCT_CATEGORIES
-from vitrine.session import cut_lineage
+from vitrine.session import cut_lineage, work_root
 from vitrine.sources.feeds import LazyFeeds
 
 QUARANTINE = "quarantine"
@@ -76,31 +77,60 @@ def _reason_rows(df: DataFrame, name: str) -> DataFrame:
     return df.select(F.lit(name).alias("table_name"), "reason", row.alias("row"))
 
 
+# Raw tables in load order, grouped so that each group only depends on tables of earlier groups.
+RAW_LEVELS = (
+    ("product_categories", "customers", "sellers", "geolocation", "products"),
+    ("order_headers",),
+    ("order_items", "order_payments", "order_reviews"),
+)
+WRITERS = 4
+
+
+def _write_together(jobs: dict[str, Callable[[], StoredTable]]) -> dict[str, StoredTable]:
+    """Run independent table writes at the same time from driver threads, so small tables share the cluster."""
+    if len(jobs) <= 1:
+        return {name: job() for name, job in jobs.items()}
+    with ThreadPoolExecutor(max_workers=min(WRITERS, len(jobs))) as pool:
+        futures = {name: pool.submit(job) for name, job in jobs.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def write_raw_layer(run: StoreRun, feeds: dict[str, DataFrame]) -> dict[str, StoredTable]:
     """Validate, deduplicate, complete and reference-check the nine feeds, writing each raw table into `run`, then
-    one quarantine table with every rejected row. Tables the run already finished are kept."""
+    one quarantine table with every rejected row. Tables the run already finished are kept; tables of one level
+    are written at the same time."""
+    work_root(run.spark)  # settle the checkpoint folder before threads checkpoint into it
     done = run.finished()
     written: dict[str, DataFrame] = {}
-    rejects: list[DataFrame] = []
-    for name in FEED_NAMES:
+    rejects: dict[str, list[DataFrame]] = {}
+
+    def prepare(name: str) -> DataFrame:
         spec = FEED_BY_NAME[name]
         passed, first_rejects = split_valid(feeds[name], spec)
-        rejects.append(_reason_rows(first_rejects, name))
+        rejects[name] = [_reason_rows(first_rejects, name)]
         unique = dedupe_by_key(passed, spec)
         if name == PRODUCT_CATEGORIES.name:
             unique = backfill_categories(unique, split_valid(feeds["products"], FEED_BY_NAME["products"])[0])
-        kept = unique
-        if name in REFERENCES_BY_CHILD:
-            if QUARANTINE not in done:
-                unique = cut_lineage(unique)
-            refs = [(column, written[parent].select(pcol)) for column, parent, pcol in REFERENCES_BY_CHILD[name]]
-            kept, orphans = check_references(unique, refs)
-            rejects.append(_reason_rows(orphans, name))
-        if name not in done:
-            done[name] = run.write(name, kept, RAW_SORT.get(name))
-        written[name] = run.spark.read.parquet(done[name].path)
+        if name not in REFERENCES_BY_CHILD:
+            return unique
+        if QUARANTINE not in done:
+            unique = cut_lineage(unique)
+        refs = [(column, written[parent].select(pcol)) for column, parent, pcol in REFERENCES_BY_CHILD[name]]
+        kept, orphans = check_references(unique, refs)
+        rejects[name].append(_reason_rows(orphans, name))
+        return kept
+
+    def write(name: str) -> StoredTable:
+        kept = prepare(name)
+        return done[name] if name in done else run.write(name, kept, RAW_SORT.get(name))
+
+    for level in RAW_LEVELS:
+        done.update(_write_together({name: (lambda n=name: write(n)) for name in level}))
+        for name in level:
+            written[name] = run.spark.read.parquet(done[name].path)
     if QUARANTINE not in done:
-        done[QUARANTINE] = run.write(QUARANTINE, reduce(DataFrame.unionByName, rejects))
+        all_rejects = [df for name in FEED_NAMES for df in rejects[name]]
+        done[QUARANTINE] = run.write(QUARANTINE, reduce(DataFrame.unionByName, all_rejects))
     return done
 
 
@@ -156,14 +186,37 @@ def mart_frames(raw: dict[str, DataFrame]) -> dict[str, Callable[[dict[str, Data
     }
 
 
+# Marts grouped so that each group only reads marts of earlier groups.
+MART_LEVELS = (
+    ("orders_enriched", "products_enriched", "order_funnel"),
+    (
+        "daily_metrics",
+        "weekly_metrics",
+        "monthly_metrics",
+        "customer_cohorts",
+        "rfm_segments",
+        "category_performance",
+        "unit_economics",
+        "satisfaction_metrics",
+    ),
+    ("cohort_activity",),
+)
+
+
 def write_marts(run: StoreRun, raw: dict[str, DataFrame]) -> dict[str, StoredTable]:
-    """Build and write the twelve marts into `run`, enriched marts first; later marts read the stored ones."""
+    """Build and write the twelve marts into `run` level by level; later marts read the stored earlier ones, and
+    the marts of one level are written at the same time."""
+    work_root(run.spark)  # settle the checkpoint folder before threads checkpoint into it
     done = run.finished()
     stored: dict[str, DataFrame] = {}
-    for name, build in mart_frames(raw).items():
-        if name not in done:
-            done[name] = run.write(name, build(stored), MART_SORT.get(name))
-        stored[name] = run.spark.read.parquet(done[name].path)
+    builders = mart_frames(raw)
+    for level in MART_LEVELS:
+        todo = {
+            name: (lambda n=name: run.write(n, builders[n](stored), MART_SORT.get(n))) for name in level if name not in done
+        }
+        done.update(_write_together(todo))
+        for name in level:
+            stored[name] = run.spark.read.parquet(done[name].path)
     return done
 
 
