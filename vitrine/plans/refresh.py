@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from vitrine import marts
 from vitrine.operators.dedupe import dedupe_by_key
 from vitrine.operators.validation import split_valid
-from vitrine.plans.raw_layer import REFERENCES_BY_CHILD, backfill_categories, check_references
+from vitrine.plans.raw_layer import REFERENCES_BY_CHILD, backfill_categories, check_references, row_counts
 from vitrine.plans.store import StoredTable, StoreRun, TableStore
 from vitrine.schemas import FEED_BY_NAME, FEED_NAMES, PRODUCT_CATEGORIES
 from vitrine.session import cut_lineage, work_root
@@ -140,7 +140,8 @@ def load_summary(spark: SparkSession, feeds: dict[str, DataFrame], tables: dict[
         (r.table_name, r.n)
         for r in spark.read.parquet(tables[QUARANTINE].path).groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()
     )
-    rows = [(name, feeds[name].count(), rejected.get(name, 0), tables[name].rows) for name in FEED_NAMES]
+    read = dict(row_counts({name: feeds[name] for name in FEED_NAMES}).collect())
+    rows = [(name, read[name], rejected.get(name, 0), tables[name].rows) for name in FEED_NAMES]
     schema = "table_name string, rows_read bigint, rows_rejected bigint, rows_loaded bigint"
     return spark.createDataFrame(rows, schema)
 
