@@ -498,3 +498,9 @@ def seller_cohort_retention(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Sellers by first-sale month, and the share of each cohort selling in later months."""
     raw = load(spark, feeds_dir)
     return sales.seller_cohort_retention(_items(raw), _enriched(raw))
+
+
+def city_spelling_variants(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Cities written in more than one way across loaded customer and seller records."""
+    raw = load(spark, feeds_dir)
+    return geo.city_spelling_variants(raw["customers"], raw["sellers"])

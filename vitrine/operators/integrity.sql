@@ -406,3 +406,20 @@ FROM order_reviews
 SELECT * FROM geolocation_distinct
 WHERE geolocation_lat IS NOT NULL AND geolocation_lng IS NOT NULL
   AND NOT (geolocation_lat BETWEEN -33.75 AND 5.27 AND geolocation_lng BETWEEN -73.99 AND -34.79)
+
+-- name: city_spelling_variants
+WITH places AS (
+    SELECT customer_city AS city, customer_state AS state FROM raw_customers
+    UNION ALL SELECT seller_city, seller_state FROM raw_sellers
+),
+per_spelling AS (
+    SELECT state, city, count(*) AS n,
+           trim(translate(lower(regexp_replace(city, '[\x{0300}-\x{036f}]', '', 'g')),
+                          'áàâãäéèêëíìîïóòôõöúùûüçñ', 'aaaaaeeeeiiiiooooouuuucn')) AS normalised_city
+    FROM places WHERE city IS NOT NULL GROUP BY state, city
+)
+SELECT state, normalised_city, count(*) AS spellings, CAST(sum(n) AS BIGINT) AS records,
+       arg_min(city, (-n, city)) AS most_used_spelling
+FROM per_spelling
+GROUP BY state, normalised_city
+HAVING count(*) >= 2
