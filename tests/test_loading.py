@@ -185,7 +185,7 @@ def test_place_names_fold_case_accents_and_padding(spark):
     from vitrine.operators.geo import normalised_place
 
     # Made-up spellings of one city: composed accents, decomposed accents, upper case, trailing space.
-    names = ["São Paulo", "São Paulo", "SAO PAULO", "sao paulo ", "Ribeirão Preto"]
+    names = ["S\u00e3o Paulo", "Sa\u0303o Paulo", "SAO PAULO", "sao paulo ", "Ribeir\u00e3o Preto"]
     df = spark.createDataFrame([(n,) for n in names], "city string")
     folded = [r.n for r in df.select(normalised_place("city").alias("n")).collect()]
     assert folded == ["sao paulo", "sao paulo", "sao paulo", "sao paulo", "ribeirao preto"]
