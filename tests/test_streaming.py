@@ -85,3 +85,16 @@ def test_streams_read_through_snapshots(spark, folders, monkeypatch):
     dedupe = streams.stream_order_dedupe(spark, source, work, files_per_batch=1)
     assert os.path.isdir(os.path.join(work, "tables", "order_headers", "snapshots"))
     assert not diff(dedupe, duck_connection(feeds_dir), sql_text.statement("stream_order_dedupe"))
+
+
+def test_ingest_quarantines_every_rejected_row_of_every_feed(spark, folders):
+    from vitrine.operators.validation import passes
+    from vitrine.schemas import FEED_BY_NAME, FEED_NAMES
+
+    feeds_dir = os.path.join(data_root(), "odd")
+    _, work, _ = folders
+    streams.stream_raw_ingest(spark, feeds_dir, work)
+    quarantined = {r.table_name: r["count"] for r in streams.ingested_quarantine(spark, work).groupBy("table_name").count().collect()}
+    expected = {name: read_feed(spark, feeds_dir, name).where(~passes(FEED_BY_NAME[name])).count() for name in FEED_NAMES}
+    assert {n: c for n, c in expected.items() if c} == quarantined
+    assert sum(expected.values()) > 0

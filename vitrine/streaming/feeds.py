@@ -257,29 +257,35 @@ def stream_review_scores_daily(
     )
 
 
+QUARANTINE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in ("table_name", "reason", "row")])
+
+
+def _quarantine_log(spark: SparkSession, work_dir: str, name: str) -> AppendLog:
+    """Rejected rows of one feed; each feed has its own log because every stream numbers its batches from 0."""
+    return AppendLog(spark, f"{work_dir}/quarantine/{name}", QUARANTINE_SCHEMA)
+
+
 def stream_raw_ingest(
     spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int | None = None
 ) -> dict[str, DataFrame]:
     """Load the nine feeds continuously; returns the raw tables as they stand once every arrived row is merged.
 
-    Row rules are applied as rows arrive (rejected rows go to a quarantine log with their reason) and rows are
-    merged per key as they arrive. References are checked when the tables are read, parents first, because a
-    child may arrive before its parent; the category lookup is completed from every category a valid product
-    row has named.
+    Row rules are applied as rows arrive (rejected rows go to a quarantine log with their reason, see
+    `ingested_quarantine`) and rows are merged per key as they arrive. References are checked when the tables are
+    read, parents first, because a child may arrive before its parent; the category lookup is completed from every
+    category a valid product row has named.
     """
-    quarantine = AppendLog(
-        spark,
-        f"{work_dir}/quarantine",
-        T.StructType([T.StructField(c, T.StringType()) for c in ("table_name", "reason", "row")]),
-    )
     named = AppendLog(spark, f"{work_dir}/named_categories", T.StructType([T.StructField("product_category_name", T.StringType())]))
     logs: dict[str, KeyedLog] = {}
     for name in FEED_NAMES:
         spec = FEED_BY_NAME[name]
         table = _keyed_log(spark, work_dir, spec)
         logs[name] = table
+        quarantine = _quarantine_log(spark, work_dir, name)
 
-        def handle(batch: DataFrame, batch_id: int, spec: FeedSpec = spec, table: KeyedLog = table) -> None:
+        def handle(
+            batch: DataFrame, batch_id: int, spec: FeedSpec = spec, table: KeyedLog = table, quarantine: AppendLog = quarantine
+        ) -> None:
             passed, rejected = split_valid(batch, spec)
             row = F.to_json(F.struct(*spec.columns))
             quarantine.append(rejected.select(F.lit(spec.name).alias("table_name"), "reason", row.alias("row")), batch_id)
@@ -292,6 +298,15 @@ def stream_raw_ingest(
     return ingested_tables(logs, named)
 
 
+def ingested_quarantine(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Every row the ingest rejected by a row rule, with its feed, reason and the row as JSON."""
+    frames = [_quarantine_log(spark, work_dir, name).rows().drop("batch") for name in FEED_NAMES]
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
 def ingested_tables(logs: dict[str, KeyedLog], named: AppendLog) -> dict[str, DataFrame]:
     """The raw tables from the current rows of each log, with the lookup completed and references checked."""
     tables: dict[str, DataFrame] = {}
