@@ -25,7 +25,7 @@ from vitrine.plans.raw_layer import REFERENCES_BY_CHILD, backfill_categories, ch
 from vitrine.schemas import DELIVERED, FEED_BY_NAME, FEED_NAMES, ORDER_ITEMS, ORDER_REVIEWS, ORDERS, FeedSpec
 from vitrine.session import cut_lineage
 from vitrine.streaming import keyed_log
-from vitrine.streaming.keyed_log import AppendLog, KeyedLog, run_until_caught_up, watch_feed
+from vitrine.streaming.keyed_log import AppendLog, KeyedLog, run_until_caught_up, start_catching_up, watch_feed
 
 TOTAL_TYPE = T.DecimalType(30, 2)
 
@@ -270,13 +270,14 @@ def stream_raw_ingest(
 ) -> dict[str, DataFrame]:
     """Load the nine feeds continuously; returns the raw tables as they stand once every arrived row is merged.
 
-    Row rules are applied as rows arrive (rejected rows go to a quarantine log with their reason, see
-    `ingested_quarantine`) and rows are merged per key as they arrive. References are checked when the tables are
+    The nine feed streams run at the same time. Row rules are applied as rows arrive (rejected rows go to a
+    quarantine log per feed with their reason, see `ingested_quarantine`) and rows are merged per key as they arrive. References are checked when the tables are
     read, parents first, because a child may arrive before its parent; the category lookup is completed from every
     category a valid product row has named.
     """
     named = AppendLog(spark, f"{work_dir}/named_categories", T.StructType([T.StructField("product_category_name", T.StringType())]))
     logs: dict[str, KeyedLog] = {}
+    running = []
     for name in FEED_NAMES:
         spec = FEED_BY_NAME[name]
         table = _keyed_log(spark, work_dir, spec)
@@ -294,7 +295,10 @@ def stream_raw_ingest(
             table.merge(passed, batch_id)
 
         stream = watch_feed(spark, source_dir, name, spec.schema, files_per_batch)
-        run_until_caught_up(stream, f"{work_dir}/checkpoints/{name}", handle)
+        running.append(start_catching_up(stream, f"{work_dir}/checkpoints/{name}", handle))
+    # The nine streams write disjoint logs, so they run side by side.
+    for query in running:
+        query.awaitTermination()
     return ingested_tables(logs, named)
 
 

@@ -23,6 +23,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -140,12 +141,19 @@ def watch_feed(
     return reader.parquet(source_dir)
 
 
-def run_until_caught_up(
+def start_catching_up(
     stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None], name: str | None = None
-) -> None:
-    """Process everything that has arrived, batch by batch, then stop; restarts resume from `checkpoint`."""
+) -> StreamingQuery:
+    """Start processing everything that has arrived, batch by batch, stopping when caught up; restarts resume
+    from `checkpoint`."""
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if name:
         writer = writer.queryName(name)
-    query = writer.start()
-    query.awaitTermination()
+    return writer.start()
+
+
+def run_until_caught_up(
+    stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None], name: str | None = None
+) -> None:
+    """Process everything that has arrived, then stop (see `start_catching_up`)."""
+    start_catching_up(stream, checkpoint, handle, name).awaitTermination()
