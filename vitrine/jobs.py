@@ -504,3 +504,9 @@ def city_spelling_variants(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Cities written in more than one way across loaded customer and seller records."""
     raw = load(spark, feeds_dir)
     return geo.city_spelling_variants(raw["customers"], raw["sellers"])
+
+
+def seller_shipping_sla(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Items handed to the carrier after their shipping limit, per seller and purchase month."""
+    raw = load(spark, feeds_dir)
+    return delivery.seller_shipping_sla(_items(raw), raw["order_headers"])

@@ -249,3 +249,25 @@ def delivery_estimate_error(enriched: DataFrame) -> DataFrame:
         (F.col("_latest").cast("double") / float(MICROS_PER_DAY)).alias("max_error_days"),
         ratio_pct(F.col("_late"), F.col("orders")).alias("late_pct"),
     )
+
+
+def seller_shipping_sla(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per seller and purchase month: items, items whose order reached the carrier after the item's shipping limit,
+    and their share; items of orders not yet handed to a carrier, or without a limit, are not judged.
+
+    `orders` must be the loaded orders the items belong to. The counts are combined per (seller, month) on the map
+    side, so a seller with a large share of items adds one partial row per task.
+    """
+    shipped = orders.select(
+        "order_id", "order_delivered_carrier_date", month_start(F.col("order_purchase_timestamp")).alias("month")
+    )
+    judged = (
+        items.select("order_id", "seller_id", "shipping_limit_date")
+        .join(shipped, "order_id")
+        .where(F.col("order_delivered_carrier_date").isNotNull() & F.col("shipping_limit_date").isNotNull())
+    )
+    late = F.col("order_delivered_carrier_date") > F.col("shipping_limit_date")
+    sums = judged.groupBy("seller_id", "month").agg(
+        F.count(F.lit(1)).alias("items"), F.count_if(late).alias("late_items")
+    )
+    return sums.select("seller_id", "month", "items", "late_items", ratio_pct(F.col("late_items"), F.col("items")).alias("late_pct"))

@@ -358,3 +358,14 @@ FROM active a
 JOIN cohorts c ON c.seller_id = a.seller_id
 JOIN sizes s ON s.cohort_month = c.cohort_month
 GROUP BY 1, 2, 3
+
+-- name: seller_shipping_sla
+SELECT i.seller_id, CAST(date_trunc('month', o.order_purchase_timestamp) AS TIMESTAMP) AS month,
+       count(*) AS items,
+       count(*) FILTER (WHERE o.order_delivered_carrier_date > i.shipping_limit_date) AS late_items,
+       100.0 * CAST(count(*) FILTER (WHERE o.order_delivered_carrier_date > i.shipping_limit_date) AS DOUBLE)
+           / CAST(count(*) AS DOUBLE) AS late_pct
+FROM raw_order_items i
+JOIN raw_order_headers o ON o.order_id = i.order_id
+WHERE o.order_delivered_carrier_date IS NOT NULL AND i.shipping_limit_date IS NOT NULL
+GROUP BY 1, 2
