@@ -61,3 +61,16 @@ def test_distributed_ntile_equals_window_ntile(spark, n):
     assert joined.where("tile != ref").count() == 0
     sizes = [r["count"] for r in ours.groupBy("tile").count().collect()]
     assert max(sizes) - min(sizes) <= 1
+
+
+def test_hour_start_ignores_session_zone(spark):
+    from vitrine.functions import hour_start
+
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        # 2017-10-15 00:30 does not exist in that zone (clocks jumped forward); as a wall-clock value it still does.
+        df = spark.createDataFrame([(dt.datetime(2017, 10, 15, 0, 30),), (dt.datetime(2018, 2, 17, 23, 59),)], "ts timestamp_ntz")
+        hours = [r.h for r in df.select(hour_start(F.col("ts")).alias("h")).collect()]
+        assert hours == [dt.datetime(2017, 10, 15, 0, 0), dt.datetime(2018, 2, 17, 23, 0)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
