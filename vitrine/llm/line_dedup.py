@@ -84,7 +84,7 @@ def twice_seen_filter(docs: DataFrame, text: str, min_length: int) -> np.ndarray
             )
 
     slots = docs.select(text).mapInArrow(hashes, "segment int, slots binary")
-    merged = slots.repartition(SEGMENTS, "segment").mapInArrow(merge, "segment int, bits binary")
+    merged = slots.repartition("segment").mapInArrow(merge, "segment int, bits binary")
     bits = np.zeros((SEGMENTS, (1 << SEGMENT_BITS) // 8), dtype=np.uint8)
     for segment, packed in merged.collect():
         bits[segment] = np.frombuffer(packed, dtype=np.uint8)
