@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import line_dedup
+from vitrine.llm import byte_bpe, line_dedup
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,3 +15,16 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     return left.select(
         "doc_id", "line_dedup.n_lines", "line_dedup.n_dropped", F.sha2("line_dedup.text", 256).alias("kept_sha256")
     )
+
+
+def documents_as_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count and digests of the token ids and the decoded bytes of each document."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    ranks = byte_bpe.read_ranks(spark, byte_bpe.default_ranks_path())
+    tokens = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, ranks), ranks)
+    return tokens.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
