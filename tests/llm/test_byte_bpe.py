@@ -33,7 +33,7 @@ def library(ranks):
     return tiktoken.Encoding("test", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-@pytest.mark.parametrize("block_chars", [1, 32 << 20])
+@pytest.mark.parametrize("block_chars", [1, 8 << 20])
 def test_ids_equal_the_library_and_decode_to_the_text(corpus_spark, ranks, library, monkeypatch, block_chars):
     monkeypatch.setattr(byte_bpe, "BLOCK_CHARS", block_chars)
     rows = [(i, text, "x", "y") for i, text in enumerate(TEXTS)]

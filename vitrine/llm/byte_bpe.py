@@ -6,7 +6,8 @@ blocks are shuffled by hash, so that equal words meet in one task, which encodes
 the blocks and are put together by position.
 
 The blocks are written to shared storage before the words are encoded: positions refer to the order of words in a
-block, and a block that was computed again after the loss of an executor could have another order.
+block, and a block that was computed again after the loss of an executor could have another order. They are stored in
+buckets by block number, so that the positions, the larger part of the data, need no shuffle when the ids come back.
 """
 
 from __future__ import annotations
@@ -35,8 +36,8 @@ from vitrine.session import fresh_folder
 #: The split pattern that the rank files were made with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-BLOCK_CHARS = 32 << 20  # texts of a block, together; a longer text has a block of its own
-BUCKETS = 64  # parts that the words of a block are shuffled in
+BLOCK_CHARS = 8 << 20  # texts of a block, together; a longer text has a block of its own
+MOST_REMEMBERED = 200_000  # encoded words that a task keeps at once
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -78,10 +79,10 @@ def _unpack_words(lengths: bytes, joined: bytes) -> Iterator[str]:
         start += length
 
 
-def _block(number: int, keys: list, texts: list[str | None]) -> dict:
+def _block(number: int, keys: list, texts: list[str | None], parts: int) -> dict:
     """A block: how many words each text has, the places of all words one after another, and the distinct words.
 
-    A place is the position of the word in the block's list of words, which is ordered by bucket.
+    A place is the position of the word in the block's list of words, which is divided into `parts` by hash.
     """
     index: defaultdict[str, int] = defaultdict(count().__next__)
     split, lengths, places = _split_pattern().findall, [], [np.zeros(0, dtype=np.uint32)]
@@ -90,14 +91,14 @@ def _block(number: int, keys: list, texts: list[str | None]) -> dict:
         lengths.append(len(words))
         places.append(np.fromiter(map(index.__getitem__, words), dtype=np.uint32, count=len(words)))
     words = [word.encode() for word in index]
-    buckets = np.fromiter((zlib.crc32(word) % BUCKETS for word in words), dtype=np.int64, count=len(words))
-    order = np.argsort(buckets, kind="stable")
+    part_of = np.fromiter((zlib.crc32(word) % parts for word in words), dtype=np.int64, count=len(words))
+    order = np.argsort(part_of, kind="stable")
     moved = np.empty(len(order), dtype=np.uint32)
     moved[order] = np.arange(len(order), dtype=np.uint32)
-    bounds = np.searchsorted(buckets[order], np.arange(BUCKETS + 1))
-    parts = [_pack_words([words[i] for i in order[a:b]]) for a, b in zip(bounds, bounds[1:], strict=False)]
+    bounds = np.searchsorted(part_of[order], np.arange(parts + 1))
+    packed = [_pack_words([words[i] for i in order[a:b]]) for a, b in zip(bounds, bounds[1:], strict=False)]
     places = moved[np.concatenate(places)] if len(moved) else np.zeros(0, dtype=np.uint32)
-    return {"block": number, "keys": keys, "lengths": lengths, "places": _pack(places), "words": parts}
+    return {"block": number, "keys": keys, "lengths": lengths, "places": _pack(places), "words": packed}
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -105,10 +106,12 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id",
 
     One row per row of `docs`, with `key` as it is and `ids`: the ids as little-endian unsigned 32-bit integers, one
     after another (`ids_as_array` makes an array of them). A null text is encoded like an empty one and has no ids.
-    Repeated keys are kept. Only `key` and `text` are read, so other columns can have any names.
+    Repeated keys are kept. The blocks stay in the session's catalog as a table `bpe_blocks_*`, in a folder of their own
+    under the checkpoint folder, for as long as the result is read. Only `key` and `text` are read, so other columns can have any names.
     """
     spark = docs.sparkSession
     key_type = docs.schema[key].dataType
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     schema = (
         f"block long, keys array<{key_type.simpleString()}>, lengths array<int>, places binary, "
         "words array<struct<lengths: binary, bytes: binary>>"
@@ -131,19 +134,23 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id",
             for doc_key, doc_text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 value = doc_text.as_py()
                 if texts and size + len(value or "") > BLOCK_CHARS:
-                    yield pa.RecordBatch.from_pylist([_block(next(numbers), keys, texts)], arrow_schema)
+                    yield pa.RecordBatch.from_pylist([_block(next(numbers), keys, texts, partitions)], arrow_schema)
                     keys, texts, size = [], [], 0
                 keys.append(doc_key)
                 texts.append(value)
                 size += len(value or "")
         if texts:
-            yield pa.RecordBatch.from_pylist([_block(next(numbers), keys, texts)], arrow_schema)
+            yield pa.RecordBatch.from_pylist([_block(next(numbers), keys, texts, partitions)], arrow_schema)
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=vocabulary.value, special_tokens={})
         known: dict[str, list[int]] = {}
+        current = None
         for batch in batches:
             for row in batch.to_pylist():
+                if row["part"] != current or len(known) > MOST_REMEMBERED:
+                    current = row["part"]
+                    known.clear()
                 ids = []
                 for word in _unpack_words(row["lengths"], row["bytes"]):
                     if word not in known:
@@ -151,14 +158,12 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id",
                     ids.append(known[word])
                 counts = np.fromiter(map(len, ids), dtype=np.uint32, count=len(ids))
                 joined = np.fromiter((i for word_ids in ids for i in word_ids), dtype=np.uint32, count=counts.sum())
-                out = {"block": row["block"], "bucket": row["bucket"], "counts": _pack(counts), "ids": _pack(joined)}
+                out = {"block": row["block"], "part": row["part"], "counts": _pack(counts), "ids": _pack(joined)}
                 yield pa.RecordBatch.from_pylist([out], encoded_schema)
-                if len(known) > 1_000_000:
-                    known.clear()
 
     def put_together(stored: pa.Table, words: pa.Table) -> pa.Table:
         block = stored.to_pylist()[0]
-        parts = sorted(words.to_pylist(), key=lambda part: part["bucket"])
+        parts = sorted(words.to_pylist(), key=lambda part: part["part"])
         counts = np.concatenate([_unpack(part["counts"]) for part in parts]).astype(np.int64)
         ids = np.concatenate([_unpack(part["ids"]) for part in parts])
         starts = np.cumsum(counts) - counts
@@ -173,16 +178,17 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id",
         return pa.table({key: keys, "ids": pa.array(out, pa.binary())})
 
     encoded_schema = pa.schema(
-        [("block", pa.int64()), ("bucket", pa.int32()), ("counts", pa.binary()), ("ids", pa.binary())]
+        [("block", pa.int64()), ("part", pa.int32()), ("counts", pa.binary()), ("ids", pa.binary())]
     )
     vocabulary = spark.sparkContext.broadcast(ranks)
     folder = fresh_folder(spark, "bpe-blocks")
-    docs.select(key, text).mapInArrow(blocks, schema).write.option("compression", "zstd").parquet(folder)
-    stored = spark.read.schema(schema).parquet(folder)
-    words = stored.select("block", F.posexplode("words").alias("bucket", "part")).select("block", "bucket", "part.*")
-    encoded = words.repartition("bucket").mapInArrow(
-        encode_words, "block long, bucket int, counts binary, ids binary"
-    )
+    table = f"bpe_blocks_{folder[-12:]}"
+    writer = docs.select(key, text).mapInArrow(blocks, schema).write.bucketBy(partitions, "block")
+    writer.options(compression="zstd", path=folder).saveAsTable(table)
+    stored = spark.table(table)
+    words = stored.select("block", F.posexplode("words").alias("part", "packed")).select("block", "part", "packed.*")
+    sorted_words = words.repartition("part").sortWithinPartitions("part")
+    encoded = sorted_words.mapInArrow(encode_words, "block long, part int, counts binary, ids binary")
     result = T.StructType().add(key, key_type).add("ids", "binary")
     both = stored.select("block", "keys", "lengths", "places").groupBy("block").cogroup(encoded.groupBy("block"))
     return both.applyInArrow(put_together, result)
