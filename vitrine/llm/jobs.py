@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import byte_bpe, html_text, line_dedup
+from vitrine.llm import byte_bpe, html_text, line_dedup, warc
+from vitrine.session import fresh_folder
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,3 +36,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
     texts = pages.select("page_id", "url", html_text.extract_text(F.col("html")).alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC archives in a new folder under the checkpoint folder, and list the records read back."""
+    folder = fresh_folder(spark, "warc")
+    warc.write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), folder)
+    records = warc.read_archives(spark, folder).withColumnRenamed("key", "page_id")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
