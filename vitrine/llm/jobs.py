@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import byte_bpe, html_text, line_dedup, warc
+from vitrine.llm import byte_bpe, html_text, language_id, line_dedup, warc
 from vitrine.session import fresh_folder
 
 
@@ -44,3 +44,18 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     warc.write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), folder)
     records = warc.read_archives(spark, folder).withColumnRenamed("key", "page_id")
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def language_model(spark: SparkSession, labelled: DataFrame) -> language_id.LanguageModel:
+    """A model of the languages that `labelled` has texts and labels for, over the pieces of the public vocabulary."""
+    pieces = language_id.letter_pieces(byte_bpe.read_ranks(spark, byte_bpe.default_ranks_path()))
+    return language_id.fit_languages(labelled, pieces)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document; a fifth of them, chosen by a checksum of the id, is held out from the fitting."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = language_model(spark, docs.where(~held_out).select("text", "lang"))
+    found = docs.select("doc_id", held_out.alias("held_out"), language_id.identify_language(F.col("text"), model).alias("f"))
+    return found.select("doc_id", "held_out", F.col("f.language").alias("lang_pred"), F.col("f.score").alias("score"))
