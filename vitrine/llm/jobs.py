@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import byte_bpe, html_text, language_id, line_dedup, warc
+from vitrine.llm import byte_bpe, html_text, language_id, line_dedup, near_duplicates, personal_data, warc
 from vitrine.session import fresh_folder
 
 
@@ -59,3 +59,26 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language_model(spark, docs.where(~held_out).select("text", "lang"))
     found = docs.select("doc_id", held_out.alias("held_out"), language_id.identify_language(F.col("text"), model).alias("f"))
     return found.select("doc_id", "held_out", F.col("f.language").alias("lang_pred"), F.col("f.score").alias("score"))
+
+
+def documents_with_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: numbers by kind, a digest of their places, and the places of all that is removed."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    spans = F.col("personal.spans")
+    names = F.array(*[F.lit(kind) for kind in personal_data.KINDS])
+    is_base = lambda span: span.kind < personal_data.KINDS.index("term")
+    place = lambda span: F.concat_ws(":", F.element_at(names, span.kind + 1), span.start, span.end)
+    number = lambda kind: F.size(F.filter(spans, lambda span: span.kind == personal_data.KINDS.index(kind))).cast("long")
+    counts = [number(kind).alias(f"n_{kind}") for kind in personal_data.KINDS[:-1]]
+    return personal_data.find_personal_data(docs).select(
+        "doc_id",
+        *counts,
+        F.sha2(F.array_join(F.transform(F.filter(spans, is_base), place), ","), 256).alias("base_sha256"),
+        F.array_join(F.transform(spans, place), ",").alias("spans"),
+    )
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document: shingles of three words, of which similar texts share 85 %."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return near_duplicates.near_duplicate_groups(docs, similarity=0.85, shingle_words=3)

@@ -138,14 +138,16 @@ def fit_languages(
     """
     keys = _piece_keys(pieces)
     rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("lang")).dropna()
-    counts = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) * F.col("n") < F.lit(texts_per_language << 30)
+    chosen = F.lit(False)
+    for lang, n in rows.groupBy("lang").count().collect():  # a row per language, as in the model itself
+        place = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
+        chosen |= (F.col("lang") == lang) & (place < F.lit((texts_per_language << 30) // n))
 
     def fit(group: pd.DataFrame) -> pd.DataFrame:
         chances = _fit(group["text"], keys, rounds)
         return pd.DataFrame({"lang": group["lang"].iloc[:1], "chances": [chances]})
 
-    fitted = rows.join(counts, "lang").where(chosen).select("text", "lang").groupBy("lang")
+    fitted = rows.where(chosen).groupBy("lang")
     models = sorted(fitted.applyInPandas(fit, "lang string, chances array<double>").collect())
     chances = np.array([row.chances for row in models]).reshape(len(models), len(keys) + 2).T
     return LanguageModel([row.lang for row in models], keys, np.ascontiguousarray(chances))

@@ -20,10 +20,10 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SHARD_BYTES = 256 << 20
+SHARD_BYTES = 128 << 20
 FILE_BYTES = 64 << 20
 KEY_RANGES = 4096  # the keys between the smallest and the largest are counted in so many ranges of equal width
 
@@ -69,22 +69,21 @@ def _record(key: int | None, url: str | None, payload: str | None, refers_to: in
     return packer.compress(header + b"\r\n" + block + b"\r\n\r\n") + packer.flush()
 
 
-def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Adds `refers_to`: for all but the largest key of each group of equal payloads, that largest key."""
-    slim = pages.select("key", F.sha1("payload").alias("sha1"), F.octet_length("payload").alias("size"))
+def _revisits(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """For all but the largest key of each group of equal payloads: key, sha1, and that largest key as refers_to."""
+    slim = pages.select("key", "sha1", F.octet_length("payload").alias("size"))
     groups = slim.groupBy("sha1", "size").agg(F.max("key").alias("refers_to"), F.min("key").alias("least"))
     groups = groups.where((F.col("least") < F.col("refers_to")) & (F.col("size") >= min_revisit_bytes))
     revisits = slim.join(groups, ["sha1", "size"]).where(F.col("key") < F.col("refers_to"))
-    revisits = revisits.select("key", "sha1", "refers_to").distinct()
-    return pages.withColumn("sha1", F.sha1("payload")).join(revisits, ["key", "sha1"], "left").drop("sha1")
+    return revisits.select("key", "sha1", "refers_to").distinct()
 
 
-def _with_shards(pages: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
-    """Adds `shard`, so that shards are ranges of keys with about `shard_bytes` of payload, and counts the shards."""
+def _shards(pages: DataFrame, shard_bytes: int) -> tuple[Column, int]:
+    """The shard of a key, so that shards are ranges of keys with about `shard_bytes` of payload; how many there are."""
     size = F.octet_length("payload") + 500
     least, most = pages.agg(F.min("key"), F.max("key")).first()
     if least is None:
-        return pages.withColumn("shard", F.lit(0)), 1
+        return F.lit(0), 1
     width = (most - least) // KEY_RANGES + 1
     place = F.coalesce(F.floor((F.col("key") - least) / width).cast("int"), F.lit(0))
     sizes = dict(pages.groupBy(place.alias("range")).agg(F.sum(size)).collect())
@@ -94,7 +93,7 @@ def _with_shards(pages: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
         done += sizes.get(i, 0)
     numbers = {shard: i for i, shard in enumerate(dict.fromkeys(shards))}
     shard_of = F.array(*[F.lit(numbers[shard]) for shard in shards])
-    return pages.withColumn("shard", F.element_at(shard_of, place + 1)), len(numbers)
+    return F.element_at(shard_of, place + 1), len(numbers)
 
 
 def write_archives(
@@ -119,15 +118,22 @@ def write_archives(
     rows = pages.select(
         F.col(key).cast("long").alias("key"), F.col(url).alias("url"), F.coalesce(payload, F.lit("")).alias("payload")
     )
-    rows, shards = _with_shards(rows, shard_bytes)
-    rows = _with_originals(rows, min_revisit_bytes)
+    rows = rows.withColumn("sha1", F.sha1("payload"))
+    shard, shards = _shards(rows, shard_bytes)
+    # A revisit's original travels as a row of its own that sorts before the page, so that pages are shuffled only once.
+    rows = rows.unionByName(_revisits(rows, min_revisit_bytes), allowMissingColumns=True).withColumn("shard", shard)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, root = fs.FileSystem.from_uri(target)
         attempt, out, done, current = uuid.uuid4().hex, None, [], None
+        revisited = None, None, None
         store.create_dir(f"{root}/temporary")
         for batch in batches:
             for row in batch.itertuples(index=False):
+                if row.refers_to is not None:
+                    revisited = row.key, row.sha1, int(row.refers_to)
+                    continue
+                refers_to = revisited[2] if revisited[:2] == (row.key, row.sha1) else None
                 if out is None or row.shard != current["shard"] or current["bytes"] >= file_bytes:
                     number = current["number"] + 1 if current and row.shard == current["shard"] else 0
                     name = f"{row.shard:06d}-{number:04d}.warc.gz"
@@ -137,8 +143,7 @@ def write_archives(
                     current |= {"name": f"archives/{name}", "records": 0, "bytes": 0}
                     done.append(current)
                     out = store.open_output_stream(f"{root}/{current['temporary']}", compression=None)
-                whole = lambda number: None if pd.isna(number) else int(number)
-                record = _record(whole(row.key), row.url, row.payload, whole(row.refers_to), date)
+                record = _record(None if row.key is None else int(row.key), row.url, row.payload, refers_to, date)
                 out.write(record)
                 current["records"] += 1
                 current["bytes"] += len(record)
@@ -155,8 +160,10 @@ def write_archives(
                     store.move(f"{root}/{row.temporary}", f"{root}/{row.name}")  # else an earlier attempt moved it
             yield batch
 
-    sorted_rows = rows.repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "key", "url", "payload")
-    columns = sorted_rows.select("shard", F.col("key").cast("string"), "url", "payload", F.col("refers_to").cast("string"))
+    order = ["shard", "key", "sha1", F.col("refers_to").desc_nulls_last(), "url"]
+    sorted_rows = rows.repartitionById(shards, F.col("shard")).sortWithinPartitions(*order)
+    whole = [F.col(name).cast("string").alias(name) for name in ("key", "refers_to")]  # pandas has no null integers
+    columns = sorted_rows.select("shard", "url", "payload", "sha1", *whole)
     columns.mapInPandas(write, _MANIFEST).write.parquet(f"{target}/written")
     written = spark.read.schema(_MANIFEST).parquet(f"{target}/written")
     written.mapInPandas(rename, _MANIFEST).write.parquet(f"{target}/manifest")
