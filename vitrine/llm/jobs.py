@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import byte_bpe, html_text, language_id, line_dedup, near_duplicates, personal_data, warc
+from vitrine.llm import (
+    byte_bpe,
+    decontamination,
+    html_text,
+    language_id,
+    line_dedup,
+    near_duplicates,
+    nearest_vectors,
+    personal_data,
+    toxicity,
+    warc,
+)
 from vitrine.session import fresh_folder
 
 
@@ -82,3 +93,27 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document: shingles of three words, of which similar texts share 85 %."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     return near_duplicates.near_duplicate_groups(docs, similarity=0.85, shingle_words=3)
+
+
+def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of a document and a benchmark item that it contains, word for word or nearly so."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return decontamination.find_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected severity of every document, from the labelled ones, and whether it is toxic rather than not.
+
+    The labels know two grades, so the severity lies between 0 and 1.
+    """
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", F.col("toxic").alias("grade"))
+    model = toxicity.fit_severity(docs.join(labels, "doc_id"))
+    graded = docs.select("doc_id", toxicity.expected_severity(F.col("text"), model).alias("severity"))
+    return graded.withColumn("toxic", F.col("severity") >= 0.5)
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty nearest vectors of every twentieth vector."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return nearest_vectors.nearest_vectors(vectors, F.col("vec_id") % 20 == 0)
