@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from vitrine.llm.hashing import in_slices, separators, word_hashes
 
 STEP = 32  # words; a passage has two steps, and the next one begins a step later
-DIMENSIONS = 128
+DIMENSIONS = 64
 ANSWER_WORDS = 6
 _ROWS = 64  # of the matrices that tasks add up, in one row of a DataFrame
 
