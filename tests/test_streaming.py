@@ -98,3 +98,35 @@ def test_ingest_quarantines_every_rejected_row_of_every_feed(spark, folders):
     expected = {name: read_feed(spark, feeds_dir, name).where(~passes(FEED_BY_NAME[name])).count() for name in FEED_NAMES}
     assert {n: c for n, c in expected.items() if c} == quarantined
     assert sum(expected.values()) > 0
+
+
+def test_streams_read_feeds_stored_as_folders(spark, folders):
+    feeds_dir = os.path.join(data_root(), "odd")
+    source, work, _ = folders
+    reviews = spark.read.parquet(f"{feeds_dir}/order_reviews.parquet")
+    first, second = reviews.randomSplit([0.5, 0.5], seed=1)
+    first.repartition(3).write.parquet(f"{source}/order_reviews.parquet")
+    streams.stream_review_scores_daily(spark, source, work)
+    second.repartition(2).write.mode("append").parquet(f"{source}/order_reviews.parquet")
+    result = streams.stream_review_scores_daily(spark, source, work)
+    assert not diff(result, duck_connection(feeds_dir), sql_text.statement("stream_review_scores_daily"))
+
+
+def test_incomplete_attempts_are_not_read(spark, folders):
+    from vitrine.streaming.keyed_log import AppendLog
+
+    rows = spark.range(10)
+    log = AppendLog(spark, f"{folders[1]}/log", rows.schema)
+    log.append(rows, 0)
+    partial = f"{folders[1]}/log/batch=0/attempt=0"
+    rows.limit(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(partial)
+    assert log.rows().count() == 10
+
+
+def test_jobs_see_files_that_arrive_later(spark, folders):
+    source = folders[0]
+    reviews = spark.read.parquet(os.path.join(data_root(), "sf0.001", "order_reviews.parquet")).dropDuplicates(["review_id"])
+    reviews.limit(20).write.parquet(f"{source}/order_reviews.parquet")
+    before = jobs.dedupe_order_reviews(spark, source).count()
+    reviews.write.mode("append").parquet(f"{source}/order_reviews.parquet")
+    assert jobs.dedupe_order_reviews(spark, source).count() > before

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine import marts
+from vitrine.marts.rfm import rfm_measures
 from vitrine.models import predict
 from vitrine.operators import dedupe, geo, integrity
 from vitrine.plans import raw_layer as raw_layer_module
@@ -21,21 +22,10 @@ from vitrine.session import fresh_folder
 from vitrine.streaming import feeds as streams
 from vitrine.sources.feeds import LazyFeeds
 
-_LAYERS: dict[tuple[int, str], tuple[SparkSession, RawLayer]] = {}
-
 
 def load(spark: SparkSession, feeds_dir: str) -> RawLayer:
-    """The raw layer of the feeds in `feeds_dir` (lazy).
-
-    The plan objects are kept per session and folder, so jobs run one after another in a process share the
-    analysed raw-layer plans instead of rebuilding them; the data itself is read afresh by every job.
-    """
-    key = (id(spark), feeds_dir)
-    held = _LAYERS.get(key)
-    if held is None or held[0] is not spark:
-        held = (spark, raw_layer(LazyFeeds(spark, feeds_dir)))
-        _LAYERS[key] = held
-    return held[1]
+    """The raw layer of the feeds in `feeds_dir` (lazy), with the files that are there now."""
+    return raw_layer(LazyFeeds(spark, feeds_dir))
 
 
 def _enriched(raw: RawLayer, count_items_once: bool = False) -> DataFrame:
@@ -458,12 +448,12 @@ def stream_raw_ingest(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def review_score_model(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Review scores predicted for recent delivered orders by a model trained on earlier ones."""
-    return predict.review_score_model(_enriched(load(spark, feeds_dir)))
+    return predict.review_score_model(_enriched(load(spark, feeds_dir), count_items_once=True))
 
 
 def late_delivery_risk(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Probability, from purchase-time facts, that each order arrives after its estimate."""
-    return predict.late_delivery_risk(_enriched(load(spark, feeds_dir)))
+    return predict.late_delivery_risk(_enriched(load(spark, feeds_dir), count_items_once=True))
 
 
 def repeat_purchase_propensity(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -474,7 +464,7 @@ def repeat_purchase_propensity(spark: SparkSession, feeds_dir: str) -> DataFrame
 
 def rfm_kmeans_clusters(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """K-means clusters of people on recency, frequency and spend."""
-    return predict.rfm_kmeans_clusters(rfm_segments(spark, feeds_dir))
+    return predict.rfm_kmeans_clusters(rfm_measures(_enriched(load(spark, feeds_dir))))
 
 
 def payment_reconciliation(spark: SparkSession, feeds_dir: str) -> DataFrame:

@@ -39,9 +39,10 @@ def zip_centroids(points: DataFrame) -> DataFrame:
     )
 
 
-# Bounding box of Brazil in degrees: southernmost and northernmost latitude, westernmost and easternmost longitude.
+# Bounding box of Brazil in degrees: southernmost and northernmost latitude, westernmost and easternmost longitude,
+# its islands in the Atlantic included.
 COUNTRY_LAT = (-33.75, 5.27)
-COUNTRY_LNG = (-73.99, -34.79)
+COUNTRY_LNG = (-73.99, -28.84)
 
 
 def geolocation_outliers(points: DataFrame) -> DataFrame:

@@ -405,7 +405,7 @@ FROM order_reviews
 -- name: geolocation_outliers
 SELECT * FROM geolocation_distinct
 WHERE geolocation_lat IS NOT NULL AND geolocation_lng IS NOT NULL
-  AND NOT (geolocation_lat BETWEEN -33.75 AND 5.27 AND geolocation_lng BETWEEN -73.99 AND -34.79)
+  AND NOT (geolocation_lat BETWEEN -33.75 AND 5.27 AND geolocation_lng BETWEEN -73.99 AND -28.84)
 
 -- name: city_spelling_variants
 WITH places AS (

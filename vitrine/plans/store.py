@@ -57,7 +57,9 @@ class TableStore:
     def _read_json(self, pattern: str, schema: T.StructType) -> list:
         try:
             return self.spark.read.schema(schema).json(pattern).collect()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
 
     def _commits(self) -> list:
@@ -90,10 +92,13 @@ class TableStore:
         return found
 
     def begin(self, resume: bool = False) -> StoreRun:
-        """A new run, or with `resume`, the latest run that wrote tables but never committed."""
+        """A new run, or with `resume`, the latest run that wrote tables but never committed.
+
+        Runs older than the last commit are not resumed: their tables would replace newer ones.
+        """
         if resume:
             committed = {r.run for r in self._commits()}
-            started = {run for run, _, _ in self._finished_in("*")} - committed
+            started = {run for run, _, _ in self._finished_in("*") if run > max(committed, default="")}
             if started:
                 return StoreRun(self, max(started), resumed=True)
         run_id = f"{time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"

@@ -105,12 +105,12 @@ def rating_delivery_slope(enriched: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("orders"),
             F.regr_slope(score, weeks).alias("slope_per_week"),
             F.regr_intercept(score, weeks).alias("intercept"),
-            F.count_distinct(weeks).alias("_distinct"),
+            (F.min(weeks) < F.max(weeks)).alias("_differ"),
         )
         .select(
             "orders",
-            F.when(F.col("_distinct") >= 2, F.col("slope_per_week")).alias("slope_per_week"),
-            F.when(F.col("_distinct") >= 2, F.col("intercept")).alias("intercept"),
+            F.when(F.col("_differ"), F.col("slope_per_week")).alias("slope_per_week"),
+            F.when(F.col("_differ"), F.col("intercept")).alias("intercept"),
         )
     )
 

@@ -325,7 +325,7 @@ SELECT o.order_id, o.order_status, p.payments_total, i.items_total,
 FROM raw_order_headers o
 LEFT JOIN (SELECT order_id, CAST(sum(payment_value) AS DECIMAL(30, 2)) AS payments_total
            FROM raw_order_payments GROUP BY order_id) p ON p.order_id = o.order_id
-LEFT JOIN (SELECT order_id, CAST(sum(price + freight_value) AS DECIMAL(30, 2)) AS items_total
+LEFT JOIN (SELECT order_id, CAST(coalesce(sum(price), 0) + coalesce(sum(freight_value), 0) AS DECIMAL(30, 2)) AS items_total
            FROM raw_order_items GROUP BY order_id) i ON i.order_id = o.order_id
 WHERE (p.order_id IS NOT NULL OR i.order_id IS NOT NULL)
   AND p.payments_total IS DISTINCT FROM i.items_total

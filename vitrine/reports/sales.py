@@ -270,7 +270,9 @@ def payment_reconciliation(payments: DataFrame, items: DataFrame, orders: DataFr
     """
     paid = payments.groupBy("order_id").agg(F.sum("payment_value").cast(TOTAL_TYPE).alias("payments_total"))
     billed = items.groupBy("order_id").agg(
-        F.sum(F.col("price") + F.col("freight_value")).cast(TOTAL_TYPE).alias("items_total")
+        (F.coalesce(F.sum("price"), F.lit(0)) + F.coalesce(F.sum("freight_value"), F.lit(0)))
+        .cast(TOTAL_TYPE)
+        .alias("items_total")
     )
     both = paid.join(billed, "order_id", "full_outer").join(orders.select("order_id", "order_status"), "order_id")
     return both.where(~F.col("payments_total").eqNullSafe(F.col("items_total"))).select(

@@ -21,7 +21,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
@@ -42,23 +41,22 @@ class AppendLog:
         self.schema = schema
 
     def append(self, df: DataFrame, batch_id: int) -> None:
-        tagged = df.withColumn(BATCH, F.lit(batch_id).cast("long")).withColumn(ATTEMPT, F.lit(uuid.uuid4().hex))
-        tagged.write.mode("append").partitionBy(BATCH, ATTEMPT).parquet(self.path)
+        df.write.parquet(f"{self.path}/{BATCH}={batch_id}/{ATTEMPT}={uuid.uuid4().hex}")
 
     def rows(self, before_batch: int | None = None) -> DataFrame:
-        """Logged rows with their batch id, one attempt per batch, optionally only batches before `before_batch`."""
-        full = T.StructType(
-            list(self.schema.fields)
-            + [T.StructField(BATCH, T.LongType()), T.StructField(ATTEMPT, T.StringType())]
-        )
-        try:
-            logged = self.spark.read.schema(full).parquet(self.path)
-        except AnalysisException:
-            logged = self.spark.createDataFrame([], full)
-        if before_batch is not None:
-            logged = logged.where(F.col(BATCH) < before_batch)
-        first = logged.groupBy(BATCH).agg(F.min(ATTEMPT).alias(ATTEMPT))
-        return logged.join(first, [BATCH, ATTEMPT], "left_semi").drop(ATTEMPT)
+        """Logged rows with their batch id, one attempt per batch, optionally only batches before `before_batch`.
+
+        Only attempts with a `_SUCCESS` file count: one that was stopped while it was written may hold a part of its rows.
+        """
+        full = T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType())])
+        complete: dict[int, str] = {}
+        for marker in glob_paths(self.spark, f"{self.path}/{BATCH}=*/{ATTEMPT}=*/_SUCCESS"):
+            folder = marker[: -len("/_SUCCESS")]
+            complete.setdefault(int(folder.rsplit("/", 2)[-2].split("=", 1)[1]), folder)
+        folders = [f for batch, f in complete.items() if before_batch is None or batch < before_batch]
+        if not folders:
+            return self.spark.createDataFrame([], full)
+        return self.spark.read.schema(full).option("basePath", self.path).parquet(*folders).drop(ATTEMPT)
 
 
 SNAPSHOT_EVERY = 20
@@ -134,11 +132,12 @@ class KeyedLog:
 def watch_feed(
     spark: SparkSession, source_dir: str, name: str, schema: T.StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of the rows of feed `name` arriving in `source_dir` as `<name>.parquet` or `<name>-*.parquet`."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
+    """A stream of the rows of feed `name` in `source_dir`: files or folders of files named `<name>.parquet` or
+    `<name>-*.parquet`, and whatever arrives there later."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir}/{{{name}.parquet,{name}-*.parquet}}")
 
 
 def start_catching_up(
