@@ -119,7 +119,7 @@ def find_leaks(
     min_cosine: float = 0.5,
     min_in_order: float = 0.6,
     min_answer: float = 0.5,
-    max_share: float = 0.05,
+    max_share: float = 0.01,
 ) -> DataFrame:
     """Pairs of a text and a benchmark item that it contains: `key`, `item_key`, `cosine` and `in_order`.
 
@@ -153,7 +153,7 @@ def find_leaks(
     terms, weights = vocabulary[is_term], rarity[is_term][:, None]
     if not len(terms):
         return _named(docs.sparkSession.createDataFrame([], result), items, benchmark, item_key)
-    random = np.random.default_rng(11).normal(size=(len(terms), min(DIMENSIONS, len(terms)))) * weights
+    random = np.random.default_rng(11).normal(size=(len(terms), min(DIMENSIONS, len(terms)))).astype(np.float32) * weights.astype(np.float32)
 
     def seen_from_passages(texts: pa.Array) -> np.ndarray:
         """The transposed passage matrix times the passage matrix times random vectors, for these texts."""
