@@ -117,7 +117,7 @@ def find_leaks(
     item_key: str = "item_id",
     item_text: str = "text",
     min_cosine: float = 0.5,
-    min_in_order: float = 0.6,
+    min_in_order: float = 0.7,
     min_answer: float = 0.5,
     max_share: float = 0.01,
 ) -> DataFrame:
