@@ -6,7 +6,8 @@ first bits behind them, 16 bits in all. Classes that agree in a band of register
 estimated from the registers, corrected for registers that agree by chance, and then checked on the full sets.
 
 A band shared by many classes never yields all their pairs. Each is compared with one hub, the smallest; classes that are
-still in different components after that are compared with a second hub, and only the few left over with each other.
+still in different components after that are compared with a second hub. What is left over is compared in blocks of
+sketches, inside the tasks, so that only pairs that are likely to be similar become rows.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from vitrine.session import cut_lineage, fresh_folder
 
 BANDS, ROWS = 20, 5  # two texts with a similarity of 0.85 share no band in 1 of 100,000 cases
 MANTISSA_BITS = 10
+BLOCK = 256  # classes that a task compares with as many others at a time
 _SLOTS = 1 << 26  # of the filter that finds the texts to be checked: 8 MiB
 _MULTIPLIERS = np.random.default_rng(4).integers(1, 1 << 63, (BANDS * ROWS, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -70,7 +72,10 @@ def estimated_similarity(registers: np.ndarray, others: np.ndarray, size, other_
     Registers of unrelated sets of n and m elements agree by chance with probability 0.72 * n * m / (n + m) ** 2 in 2 **
     MANTISSA_BITS: the mean width of a register's cell, weighted by how both minima are distributed.
     """
-    agree = (registers == others).mean(axis=-1)
+    return _corrected((registers == others).mean(axis=-1), size, other_size)
+
+
+def _corrected(agree: np.ndarray, size, other_size) -> np.ndarray:
     chance = 0.7213 * size * other_size / (size + other_size) ** 2 / (1 << MANTISSA_BITS)
     return np.clip((agree - chance) / (1 - chance), 0, 1)
 
@@ -105,10 +110,11 @@ class _Checker:
 
     def __init__(self, docs: DataFrame, text: str, size: int, similarity: float, classes: DataFrame):
         self.docs, self.text, self.size, self.similarity, self.classes = docs, text, size, similarity, classes
+        self.least = similarity - 4 * (similarity * (1 - similarity) / (BANDS * ROWS)) ** 0.5
 
     def likely(self, pairs: DataFrame) -> DataFrame:
         """Pairs whose estimate is at most four standard errors below the wanted similarity."""
-        least = self.similarity - 4 * (self.similarity * (1 - self.similarity) / (BANDS * ROWS)) ** 0.5
+        least = self.least
 
         @F.pandas_udf("boolean")
         def is_likely(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series) -> pd.Series:
@@ -118,8 +124,56 @@ class _Checker:
         def side(name: str) -> DataFrame:
             return self.classes.select(F.col("class").alias(name), F.struct("registers", "shingles").alias(f"s{name}"))
 
-        both = pairs.join(side("a"), "a").join(side("b"), "b")
-        return both.where(is_likely("sa.registers", "sb.registers", "sa.shingles", "sb.shingles")).select("a", "b")
+        both = pairs.distinct().join(side("a"), "a").join(side("b"), "b")
+        likely = both.where(is_likely("sa.registers", "sb.registers", "sa.shingles", "sb.shingles"))
+        return likely.select("a", "b", F.xxhash64("a").alias("place"))
+
+    def likely_in_bands(self, members: DataFrame) -> DataFrame:
+        """As `likely`, for all pairs of `members` (number, band, class, group) that share a band but not a group.
+
+        The members of a band are dealt into blocks, and each pair of blocks is compared by one task. Pairs that share
+        several bands are returned for the first of them.
+        """
+        least, similarity = self.least, self.similarity
+        counts = members.groupBy("band").agg(F.ceil(F.count("class") / BLOCK).alias("blocks"))
+        dealt = members.join(self.classes.select("class", "registers", "shingles"), "class").join(counts, "band")
+        block = F.pmod(F.xxhash64("class"), F.col("blocks"))
+        sketches = F.collect_list(F.struct("class", "group", "registers", "shingles")).alias("members")
+        blocks = dealt.groupBy("number", "band", "blocks", block.alias("block")).agg(sketches)
+        blocks = blocks.select("number", "band", "members", "block", F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))
+        others = blocks.select("band", F.col("other").alias("block"), F.col("block").alias("other"), F.col("members").alias("others"))
+        both = blocks.where("block <= other").join(others, ["band", "block", "other"])
+
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for place, number, same, *sides in zip(*batch.columns, strict=True):
+                    members, others = (side.values for side in sides)
+                    column = lambda name: [np.array(side.field(name).to_pylist(), dtype="S16") for side in (members, others)]
+                    (groups, other_groups), (classes, other_classes) = column("group"), column("class")
+                    joined = [b"".join(side.field("registers").to_pylist()) for side in (members, others)]
+                    registers = [np.frombuffer(r, dtype=np.uint16).reshape(-1, BANDS, ROWS).transpose(1, 2, 0) for r in joined]
+                    agree = np.zeros((len(members), len(others)), dtype=np.uint8)
+                    apart = groups[:, None] != other_groups
+                    if same.as_py():
+                        apart &= classes[:, None] > other_classes
+                    for band in range(BANDS):
+                        rows = zip(registers[0][band], registers[1][band], strict=True)
+                        equal = sum((a[:, None] == b).view(np.uint8) for a, b in rows)
+                        agree += equal
+                        if band < number.as_py():
+                            apart &= equal < ROWS
+                    sizes, other_sizes = (side.field("shingles").to_numpy().astype(float) for side in (members, others))
+                    sizes = sizes[:, None]
+                    found = apart & (_corrected(agree / (BANDS * ROWS), sizes, other_sizes) >= least)
+                    found &= np.minimum(sizes, other_sizes) >= (similarity - 1e-9) * np.maximum(sizes, other_sizes)
+                    a, b = np.nonzero(found)
+                    columns = [members.field("class").take(pa.array(a)), others.field("class").take(pa.array(b))]
+                    yield pa.RecordBatch.from_arrays([*columns, pa.array([place.as_py()] * len(a), pa.int64())], ["a", "b", "place"])
+
+        place = F.xxhash64("band", "block", "other").alias("place")
+        same = F.expr("block = other").alias("same")
+        blocks = both.select(place, "number", same, "members", "others")
+        return blocks.mapInArrow(compare, "a binary, b binary, place long")
 
     def _sets(self, wanted: DataFrame) -> DataFrame:
         """The shingle sets of the classes in `wanted`: one text of each is found with a filter of fixed size."""
@@ -146,26 +200,44 @@ class _Checker:
         found = texts.select("text", slot, "row").mapInArrow(sets, "row long, set binary")
         return found.join(self.classes.join(wanted, "class").select("class", "row"), "row").select("class", "set")
 
-    def links(self, pairs: DataFrame) -> DataFrame:
-        """Those of `pairs` (columns a and b) that are similar enough."""
-        pairs = cut_lineage(self.likely(pairs))
-        wanted = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
-        folder = fresh_folder(pairs.sparkSession, "shingle-sets")
-        self._sets(wanted).dropDuplicates(["class"]).write.parquet(folder)
-        sets = pairs.sparkSession.read.schema("class binary, set binary").parquet(folder)
-        similarity = round(self.similarity * 100)
+    def links(self, likely: DataFrame) -> DataFrame:
+        """Those of the `likely` pairs (columns a, b and place) that are similar enough.
 
-        @F.pandas_udf("boolean")
-        def is_similar(a: pd.Series, b: pd.Series) -> pd.Series:
-            out = []
-            for x, y in zip(a, b, strict=True):
-                x, y = np.frombuffer(x, dtype=np.uint64), np.frombuffer(y, dtype=np.uint64)
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                out.append(100 * shared >= similarity * (len(x) + len(y) - shared))
-            return pd.Series(out, dtype=bool)
+        Pairs of one `place` are checked together, so that each shingle set is sent there once.
+        """
+        pairs = _stored(likely, "pairs")
+        needed = pairs.select("place", F.col("a").alias("class")).union(pairs.select("place", "b")).distinct()
+        sets = _stored(self._sets(needed.select("class").distinct()).dropDuplicates(["class"]), "shingle-sets")
+        rows = needed.join(sets, "class").select("place", F.col("class").alias("a"), F.lit(None).cast("binary").alias("b"), "set")
+        rows = rows.union(pairs.select("place", "a", "b", F.lit(None).cast("binary")))
+        similarity = round(self.similarity * 100)
 
-        both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-        return cut_lineage(both.where(is_similar("set_a", "set_b")).select("a", "b"))
+        def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            here, sets = None, {}
+            for batch in batches:
+                found = []
+                for place, a, b, shingles in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                    if place != here:
+                        here, sets = place, {}
+                    if b is None:
+                        sets[a] = np.frombuffer(shingles, dtype=np.uint64)
+                        continue
+                    small, large = sorted((sets[a], sets[b]), key=len)
+                    at = np.minimum(np.searchsorted(large, small), len(large) - 1)
+                    shared = np.count_nonzero(large[at] == small)
+                    if 100 * shared >= similarity * (len(small) + len(large) - shared):
+                        found.append({"a": a, "b": b})
+                yield pa.RecordBatch.from_pylist(found, pa.schema([("a", pa.binary()), ("b", pa.binary())]))
+
+        sorted_rows = rows.repartition("place").sortWithinPartitions("place", F.col("b").asc_nulls_first())
+        return _stored(sorted_rows.mapInArrow(similar, "a binary, b binary"), "links")
+
+
+def _stored(table: DataFrame, name: str) -> DataFrame:
+    """`table`, written to a new folder under the checkpoint folder and read again."""
+    folder = fresh_folder(table.sparkSession, name)
+    table.write.parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
 
 
 def near_duplicate_groups(
@@ -178,7 +250,6 @@ def near_duplicate_groups(
     `component_id` is the smallest key of the group, and `kept` is true for the row that has it. Words are runs without
     white space, with A-Z in lower case. Texts that are null or have no words belong to no group but their own.
     """
-    spark = docs.sparkSession
     key_type = docs.schema[key].dataType.simpleString()
 
     def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,14 +264,10 @@ def near_duplicate_groups(
         [("shingles", pa.int64()), ("class", pa.binary()), ("registers", pa.binary()), ("bands", pa.list_(pa.int64()))]
     )
     schema = f"key {key_type}, row long, shingles long, class binary, registers binary, bands array<long>"
-    folder = fresh_folder(spark, "sketches")
-    docs.select(key, text, F.xxhash64(text)).mapInArrow(sketches, schema).write.parquet(folder)
-    sketched = spark.read.schema(schema).parquet(folder)
+    sketched = _stored(docs.select(key, text, F.xxhash64(text)).mapInArrow(sketches, schema), "sketches")
     sketch = F.struct("row", "shingles", "registers", "bands")
     classes = sketched.where("class IS NOT NULL").groupBy("class").agg(F.min_by(sketch, "row").alias("s"))
-    folder = fresh_folder(spark, "sketch-classes")
-    classes.select("class", "s.*").write.parquet(folder)
-    classes = spark.read.parquet(folder)
+    classes = _stored(classes.select("class", "s.*"), "sketch-classes")
     links = _all_links(classes, _Checker(docs, text, shingle_words, similarity, classes))
 
     groups = connected_components(links).toDF("class", "group")
@@ -217,11 +284,11 @@ def near_duplicate_groups(
 
 def _all_links(classes: DataFrame, checker: _Checker) -> DataFrame:
     """Links that connect all classes which any chain of similar candidates connects."""
-    members = classes.select("class", F.explode("bands").alias("band"))
+    members = classes.select("class", F.posexplode("bands").alias("number", "band"))
     shared = members.groupBy("band").agg(F.min("class").alias("hub"), F.max("class").alias("last"))
     shared = shared.where(F.col("hub") < F.col("last"))
     pairs = members.join(shared, "band").where(F.col("class") > F.col("hub"))
-    links = checker.links(pairs.select(F.col("class").alias("a"), F.col("hub").alias("b")).distinct())
+    links = checker.links(checker.likely(pairs.select(F.col("class").alias("a"), F.col("hub").alias("b"))))
 
     def apart() -> tuple[DataFrame, DataFrame]:
         """Members of bands that hold more than one component, and those bands with their last class."""
@@ -234,9 +301,8 @@ def _all_links(classes: DataFrame, checker: _Checker) -> DataFrame:
 
     placed, bands = apart()
     pairs = placed.join(bands, "band").where(F.col("class") < F.col("last"))
-    links = links.union(checker.links(pairs.select(F.col("last").alias("a"), F.col("class").alias("b")).distinct()))
+    pairs = pairs.select(F.col("class").alias("a"), F.col("last").alias("b"))
+    links = links.union(checker.links(checker.likely(pairs)))
     placed, bands = apart()
-    left = cut_lineage(placed.join(bands.select("band"), "band"))
-    others = left.select("band", F.col("class").alias("other"), F.col("group").alias("other_group"))
-    pairs = left.join(others, "band").where((F.col("class") > F.col("other")) & (F.col("group") != F.col("other_group")))
-    return links.union(checker.links(pairs.select(F.col("class").alias("a"), F.col("other").alias("b")).distinct()))
+    left = placed.join(bands.select("band"), "band")
+    return links.union(checker.links(checker.likely_in_bands(left)))
