@@ -83,8 +83,9 @@ def _corrected(agree: np.ndarray, size, other_size) -> np.ndarray:
 def connected_components(links: DataFrame) -> DataFrame:
     """`node` and `component`, its smallest reachable node, for every node in `links` (columns a and b).
 
-    Alternates two steps until nothing changes: every node points its larger neighbours, then its smaller ones, to its
-    smallest neighbour. Nodes with very many neighbours are aggregated before the shuffle and joined as skewed keys.
+    Alternates two steps until every node points to one node that points nowhere: every node points its larger
+    neighbours, then its smaller ones, to its smallest neighbour. Nodes with very many neighbours are aggregated before the
+    shuffle and joined as skewed keys.
     """
 
     def point(edges: DataFrame, larger: bool) -> DataFrame:
@@ -92,14 +93,17 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
         moved = both.join(least, "a")
         moved = moved.where(F.col("b") > F.col("a")) if larger else moved.union(least.select("a", "a", "least"))
-        return moved.where(F.col("b") != F.col("least")).select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        return moved.where(F.col("b") != F.col("least")).select(F.col("b").alias("a"), F.col("least").alias("b"))
+
+    def settled(edges: DataFrame) -> bool:
+        ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("parents"), F.lit(0).alias("children"))
+        ends = ends.union(edges.select("b", F.lit(0), F.lit(1)))
+        nodes = ends.groupBy("node").agg(F.sum("parents").alias("parents"), F.max("children").alias("children"))
+        return nodes.agg(F.count_if((F.col("parents") > 0) & (F.col("parents") + F.col("children") > 1))).first()[0] == 0
 
     edges = cut_lineage(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    state, before = None, ()
-    while state != before:
-        before = state
-        edges = cut_lineage(point(point(edges, True), False))
-        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+    while not settled(edges):
+        edges = cut_lineage(point(point(edges, True), False).distinct())
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select("b", "b").distinct().toDF("node", "component")
     )
@@ -178,7 +182,8 @@ class _Checker:
     def _sets(self, wanted: DataFrame) -> DataFrame:
         """The shingle sets of the classes in `wanted`: one text of each is found with a filter of fixed size."""
         slot = F.pmod(F.xxhash64("row"), F.lit(_SLOTS))
-        slots = wanted.join(self.classes, "class").select(slot.alias("slot"))
+        wanted = _stored(self.classes.select("class", "row").join(wanted, "class", "left_semi"), "wanted")
+        slots = wanted.select(slot.alias("slot"))
         bitmaps = slots.groupBy(F.floor(F.col("slot") / 32768).cast("int").alias("part"))
         bits = np.zeros((_SLOTS // 32768, 4096), dtype=np.uint8)
         for part, bitmap in bitmaps.agg(F.bitmap_construct_agg(F.col("slot") % 32768)).collect():
@@ -198,7 +203,7 @@ class _Checker:
         row = F.xxhash64(self.text)
         texts = self.docs.select(F.col(self.text).alias("text"), row.alias("row"))
         found = texts.select("text", slot, "row").mapInArrow(sets, "row long, set binary")
-        return found.join(self.classes.join(wanted, "class").select("class", "row"), "row").select("class", "set")
+        return found.join(wanted, "row").select("class", "set")
 
     def links(self, likely: DataFrame) -> DataFrame:
         """Those of the `likely` pairs (columns a, b and place) that are similar enough.
@@ -207,7 +212,7 @@ class _Checker:
         """
         pairs = _stored(likely, "pairs")
         needed = pairs.select("place", F.col("a").alias("class")).union(pairs.select("place", "b")).distinct()
-        sets = _stored(self._sets(needed.select("class").distinct()).dropDuplicates(["class"]), "shingle-sets")
+        sets = _stored(self._sets(needed.select("class")).dropDuplicates(["class"]), "shingle-sets")
         rows = needed.join(sets, "class").select("place", F.col("class").alias("a"), F.lit(None).cast("binary").alias("b"), "set")
         rows = rows.union(pairs.select("place", "a", "b", F.lit(None).cast("binary")))
         similarity = round(self.similarity * 100)
@@ -268,9 +273,7 @@ def near_duplicate_groups(
     sketch = F.struct("row", "shingles", "registers", "bands")
     classes = sketched.where("class IS NOT NULL").groupBy("class").agg(F.min_by(sketch, "row").alias("s"))
     classes = _stored(classes.select("class", "s.*"), "sketch-classes")
-    links = _all_links(classes, _Checker(docs, text, shingle_words, similarity, classes))
-
-    groups = connected_components(links).toDF("class", "group")
+    groups = _groups(classes, _Checker(docs, text, shingle_words, similarity, classes))
     rows = sketched.select("key", "shingles", "class").join(groups, "class", "left")
     group = F.coalesce("group", "class")
     least = rows.where("class IS NOT NULL").groupBy(group.alias("of")).agg(F.min("key").alias("least"), F.count("key").alias("n"))
@@ -282,27 +285,28 @@ def near_duplicate_groups(
     )
 
 
-def _all_links(classes: DataFrame, checker: _Checker) -> DataFrame:
-    """Links that connect all classes which any chain of similar candidates connects."""
+def _groups(classes: DataFrame, checker: _Checker) -> DataFrame:
+    """`class` and `group` of all classes that any chain of similar candidates connects with others."""
     members = classes.select("class", F.posexplode("bands").alias("number", "band"))
     shared = members.groupBy("band").agg(F.min("class").alias("hub"), F.max("class").alias("last"))
     shared = shared.where(F.col("hub") < F.col("last"))
     pairs = members.join(shared, "band").where(F.col("class") > F.col("hub"))
     links = checker.links(checker.likely(pairs.select(F.col("class").alias("a"), F.col("hub").alias("b"))))
+    groups = connected_components(links).toDF("class", "group")
+
+    def joined(links: DataFrame) -> DataFrame:
+        """The groups once `links` connect some of them."""
+        return connected_components(groups.where("class != group").toDF("a", "b").union(links)).toDF("class", "group")
 
     def apart() -> tuple[DataFrame, DataFrame]:
-        """Members of bands that hold more than one component, and those bands with their last class."""
-        groups = connected_components(links).toDF("class", "group")
+        """Members of bands that hold more than one group, and those bands with their last class."""
         placed = members.join(shared.select("band"), "band").join(groups, "class", "left")
         placed = cut_lineage(placed.withColumn("group", F.coalesce("group", "class")))
         bands = placed.groupBy("band").agg(F.min("group").alias("g"), F.max("group").alias("h"), F.max("class").alias("last"))
-        bands = bands.where(F.col("g") < F.col("h")).select("band", "last")
-        return placed, bands
+        return placed, bands.where(F.col("g") < F.col("h")).select("band", "last")
 
     placed, bands = apart()
     pairs = placed.join(bands, "band").where(F.col("class") < F.col("last"))
-    pairs = pairs.select(F.col("class").alias("a"), F.col("last").alias("b"))
-    links = links.union(checker.links(checker.likely(pairs)))
+    groups = joined(checker.links(checker.likely(pairs.select(F.col("class").alias("a"), F.col("last").alias("b")))))
     placed, bands = apart()
-    left = placed.join(bands.select("band"), "band")
-    return links.union(checker.links(checker.likely_in_bands(left)))
+    return joined(checker.links(checker.likely_in_bands(placed.join(bands.select("band"), "band"))))
