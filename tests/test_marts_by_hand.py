@@ -115,3 +115,20 @@ def test_satisfaction_metrics(enriched):
     jan, feb = rows[dt.datetime(2017, 1, 1)], rows[dt.datetime(2018, 2, 1)]
     assert (jan.reviews_total, jan.avg_score, jan.nps, jan.avg_score_on_time, jan.avg_score_delayed) == (2, D("3.00"), D("0.0"), D("5.00"), D("1.00"))
     assert (feb.passives, feb.avg_score, feb.nps, feb.avg_score_on_time, feb.avg_score_delayed) == (1, D("3.00"), D("0.0"), None, D("3.00"))
+
+
+def test_review_words(spark):
+    from vitrine.reports.reviews import review_word_scores
+
+    rows = [(5, "N\u00e3o", "nao, NA\u0303O! bom2bom"), (2, None, "bom"), (None, "bom", None), (1, None, None), (4, "", "42 ...")]
+    reviews = spark.createDataFrame(rows, "review_score int, review_comment_title string, review_comment_message string")
+    assert {tuple(r) for r in review_word_scores(reviews).collect()} == {("nao", 1, 5.0, 0.0), ("bom", 2, 3.5, 50.0)}
+
+
+def test_profile_of_empty_feeds(spark):
+    from vitrine.operators.integrity import feed_column_profile
+    from vitrine.schemas import FEEDS
+
+    rows = feed_column_profile({s.name: spark.createDataFrame([], s.schema) for s in FEEDS}).collect()
+    assert {(r.table_name, r.column_name) for r in rows} == {(s.name, c) for s in FEEDS for c in s.columns}
+    assert all(r.rows == r.nulls == r.distinct_values == (r.blanks or 0) == 0 for r in rows)

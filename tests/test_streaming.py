@@ -88,14 +88,16 @@ def test_streams_read_through_snapshots(spark, folders, monkeypatch):
 
 
 def test_ingest_quarantines_every_rejected_row_of_every_feed(spark, folders):
-    from vitrine.operators.validation import passes
-    from vitrine.schemas import FEED_BY_NAME, FEED_NAMES
+    from vitrine.plans.raw_layer import raw_layer
+    from vitrine.schemas import FEED_NAMES
+    from vitrine.sources.feeds import read_feeds
 
     feeds_dir = os.path.join(data_root(), "odd")
     _, work, _ = folders
     streams.stream_raw_ingest(spark, feeds_dir, work)
     quarantined = {r.table_name: r["count"] for r in streams.ingested_quarantine(spark, work).groupBy("table_name").count().collect()}
-    expected = {name: read_feed(spark, feeds_dir, name).where(~passes(FEED_BY_NAME[name])).count() for name in FEED_NAMES}
+    loaded_at_once = raw_layer(read_feeds(spark, feeds_dir))
+    expected = {name: loaded_at_once.rejected(name).count() for name in FEED_NAMES}
     assert {n: c for n, c in expected.items() if c} == quarantined
     assert sum(expected.values()) > 0
 

@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine import marts
-from vitrine.marts.rfm import rfm_measures
+from vitrine.marts import rfm
 from vitrine.models import predict
 from vitrine.operators import dedupe, geo, integrity
 from vitrine.plans import raw_layer as raw_layer_module
 from vitrine.plans import refresh
 from vitrine.plans.raw_layer import RawLayer, raw_layer
-from vitrine.reports import approximate, customers, delivery, sales, segments
+from vitrine.reports import approximate, customers, delivery, reviews, sales, segments
 from vitrine.schemas import FEED_BY_NAME
 from vitrine.session import fresh_folder
 from vitrine.streaming import feeds as streams
@@ -347,6 +347,11 @@ def review_response_times(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return delivery.review_response_times(load(spark, feeds_dir)["order_reviews"])
 
 
+def review_word_scores(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per word of the review comments: reviews that contain it, their mean score and share of low scores."""
+    return reviews.review_word_scores(load(spark, feeds_dir)["order_reviews"])
+
+
 def order_timestamp_anomalies(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Orders whose lifecycle times contradict each other or their status."""
     return delivery.order_timestamp_anomalies(load(spark, feeds_dir)["order_headers"])
@@ -464,7 +469,7 @@ def repeat_purchase_propensity(spark: SparkSession, feeds_dir: str) -> DataFrame
 
 def rfm_kmeans_clusters(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """K-means clusters of people on recency, frequency and spend."""
-    return predict.rfm_kmeans_clusters(rfm_measures(_enriched(load(spark, feeds_dir))))
+    return predict.rfm_kmeans_clusters(rfm.rfm_measures(_enriched(load(spark, feeds_dir))))
 
 
 def payment_reconciliation(spark: SparkSession, feeds_dir: str) -> DataFrame:

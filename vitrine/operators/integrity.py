@@ -124,36 +124,34 @@ def feed_column_profile(feeds: dict[str, DataFrame]) -> DataFrame:
 
     Each feed is turned into (column, value) pairs and counted per distinct value first, so a value repeated
     across a third of the rows is combined on the map side; the column totals are then summed from those counts.
+    Long values are counted by their digest. Columns of an empty feed have zeros.
     """
     frames = []
     for name in FEED_NAMES:
         spec, df = FEED_BY_NAME[name], feeds[name]
-        cells = F.array(
-            *[
-                F.struct(
-                    F.lit(f.name).alias("c"),
-                    F.col(f.name).cast("string").alias("v"),
-                    F.lit(isinstance(f.dataType, T.StringType)).alias("s"),
-                )
-                for f in spec.schema.fields
-            ]
-        )
-        long = df.select(F.explode(cells).alias("_c")).select("_c.c", "_c.v", "_c.s")
-        per_value = long.groupBy("c", "v", "s").agg(F.count(F.lit(1)).alias("n"))
-        per_column = per_value.groupBy("c", "s").agg(
+        cells = []
+        for field in spec.schema.fields:
+            text = F.col(field.name).cast("string")
+            short = F.when(F.length(text) > 64, F.concat(F.lit("#"), F.sha2(text, 256))).otherwise(text)
+            blank = F.coalesce(text.rlike(BLANK), F.lit(False))
+            cells.append(F.struct(F.lit(field.name).alias("column_name"), short.alias("v"), blank.alias("blank")))
+        long = df.select(F.explode(F.array(*cells)).alias("_c")).select("_c.*")
+        per_value = long.groupBy("column_name", "v", "blank").agg(F.count(F.lit(1)).alias("n"))
+        per_column = per_value.groupBy("column_name").agg(
             F.sum("n").alias("rows"),
-            F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+            F.sum(F.when(F.col("v").isNull(), F.col("n"))).alias("nulls"),
             F.count("v").alias("distinct_values"),
-            F.coalesce(F.sum(F.when(F.col("v").rlike(BLANK), F.col("n"))), F.lit(0)).alias("_blanks"),
+            F.sum(F.when(F.col("blank"), F.col("n"))).alias("blanks"),
         )
+        declared = [(name, field.name, isinstance(field.dataType, T.StringType)) for field in spec.schema.fields]
+        columns = df.sparkSession.createDataFrame(declared, "table_name string, column_name string, is_text boolean")
+        count = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long")
         frames.append(
-            per_column.select(
-                F.lit(name).alias("table_name"),
-                F.col("c").alias("column_name"),
-                F.col("rows").cast("long").alias("rows"),
-                F.col("nulls").cast("long").alias("nulls"),
-                F.col("distinct_values").cast("long").alias("distinct_values"),
-                F.when(F.col("s"), F.col("_blanks")).cast("long").alias("blanks"),
+            columns.join(per_column, "column_name", "left").select(
+                "table_name",
+                "column_name",
+                *[count(c).alias(c) for c in ("rows", "nulls", "distinct_values")],
+                F.when(F.col("is_text"), count("blanks")).alias("blanks"),
             )
         )
     return _union(frames)

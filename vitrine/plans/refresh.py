@@ -24,7 +24,8 @@ from vitrine.operators.validation import split_valid
 from vitrine.plans.raw_layer import REFERENCES_BY_CHILD, backfill_categories, check_references, row_counts
 from vitrine.plans.store import StoredTable, StoreRun, TableStore
 from vitrine.schemas import FEED_BY_NAME, FEED_NAMES, PRODUCT_CATEGORIES
-from vitrine.session import cut_lineage, work_root
+from vitrine.session import cut_lineage, fresh_folder, work_root
+from vitrine.sources.csv import read_csv_text, typed_rows
 from vitrine.sources.feeds import LazyFeeds
 
 QUARANTINE = "quarantine"
@@ -95,10 +96,12 @@ def _write_together(jobs: dict[str, Callable[[], StoredTable]]) -> dict[str, Sto
         return {name: future.result() for name, future in futures.items()}
 
 
-def write_raw_layer(run: StoreRun, feeds: dict[str, DataFrame]) -> dict[str, StoredTable]:
+def write_raw_layer(
+    run: StoreRun, feeds: dict[str, DataFrame], unreadable: dict[str, DataFrame] | None = None
+) -> dict[str, StoredTable]:
     """Validate, deduplicate, complete and reference-check the nine feeds, writing each raw table into `run`, then
     one quarantine table with every rejected row. Tables the run already finished are kept; tables of one level
-    are written at the same time."""
+    are written at the same time. `unreadable` holds rows per feed that were rejected before, in the quarantine's columns."""
     work_root(run.spark)  # settle the checkpoint folder before threads checkpoint into it
     done = run.finished()
     written: dict[str, DataFrame] = {}
@@ -108,6 +111,8 @@ def write_raw_layer(run: StoreRun, feeds: dict[str, DataFrame]) -> dict[str, Sto
         spec = FEED_BY_NAME[name]
         passed, first_rejects = split_valid(feeds[name], spec)
         rejects[name] = [_reason_rows(first_rejects, name)]
+        if unreadable is not None:
+            rejects[name].append(unreadable[name])
         unique = dedupe_by_key(passed, spec)
         if name == PRODUCT_CATEGORIES.name:
             unique = backfill_categories(unique, split_valid(feeds["products"], FEED_BY_NAME["products"])[0])
@@ -158,6 +163,25 @@ def load_raw_layer(spark: SparkSession, feeds_dir: str, dest: str, resume: bool
     return load_summary(spark, feeds, tables)
 
 
+def load_csv_feeds(spark: SparkSession, csv_dir: str, dest: str) -> DataFrame:
+    """As `load_raw_layer`, for feeds stored as CSV: `<name>.csv` in `csv_dir`, each a file or a folder of files.
+
+    Each file is parsed once. Rows with a field that does not fit its declared type go to the quarantine as `malformed`.
+    """
+    run = TableStore(spark, dest).begin()
+    parsed, feeds, unreadable = {}, {}, {}
+    for name in FEED_NAMES:
+        spec = FEED_BY_NAME[name]
+        rows, folder = typed_rows(read_csv_text(spark, f"{csv_dir}/{name}.csv", spec), spec), fresh_folder(spark, f"parsed-{name}")
+        rows.write.parquet(folder)
+        parsed[name] = spark.read.schema(rows.schema).parquet(folder)
+        feeds[name] = parsed[name].where("unreadable IS NULL").drop("unreadable")
+        bad = parsed[name].where("unreadable IS NOT NULL")
+        unreadable[name] = bad.select(F.lit(name).alias("table_name"), F.lit("malformed").alias("reason"), F.col("unreadable").alias("row"))
+    write_raw_layer(run, feeds, unreadable)
+    return load_summary(spark, parsed, run.commit(list(FEED_NAMES) + [QUARANTINE]))
+
+
 def raw_tables_of(read: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
     """The nine raw tables, each obtained with `read(name)` (from a store or from a run)."""
     return {name: read(name) for name in FEED_NAMES}

@@ -21,6 +21,8 @@ SKETCH_LG_K = 16
 # Accuracy parameter of the quantile summaries: relative rank error about 1 / 10,000.
 PERCENTILE_ACCURACY = 10_000
 QUINTILE_CUTS = [0.2, 0.4, 0.6, 0.8]
+# More days than any recency, so that one number orders people by frequency first and recency second.
+RECENCY_SPAN = 10_000_000
 
 
 def approx_people() -> Column:
@@ -92,12 +94,14 @@ def approx_rfm_segments(enriched: DataFrame) -> DataFrame:
     """RFM scores from approximate quintile cut points of recency, frequency and spend, and the rule segment.
 
     One pass computes the twelve cut points; every person is then scored against them with no sort at all, which
-    replaces three global sorts by one aggregation. Tied values share a score, unlike exact quintiles.
+    replaces three global sorts by one aggregation. Tied values share a score, unlike exact quintiles. Most people have
+    one order, so frequency is cut together with recency: of two people with equally many orders, the later buyer is ahead.
     """
     measures = rfm_measures(enriched)
+    habit = F.col("frequency") * RECENCY_SPAN - F.col("recency_days")
     cuts = measures.agg(
         F.percentile_approx("recency_days", QUINTILE_CUTS, PERCENTILE_ACCURACY).alias("_r"),
-        F.percentile_approx("frequency", QUINTILE_CUTS, PERCENTILE_ACCURACY).alias("_f"),
+        F.percentile_approx(habit, QUINTILE_CUTS, PERCENTILE_ACCURACY).alias("_f"),
         F.percentile_approx("monetary", QUINTILE_CUTS, PERCENTILE_ACCURACY).alias("_m"),
     )
     scored = attach_totals(measures, cuts).select(
@@ -106,7 +110,7 @@ def approx_rfm_segments(enriched: DataFrame) -> DataFrame:
         "frequency",
         "monetary",
         _score_from_cuts(F.col("recency_days"), F.col("_r"), descending=True).alias("r_score"),
-        _score_from_cuts(F.col("frequency"), F.col("_f"), descending=False).alias("f_score"),
+        _score_from_cuts(habit, F.col("_f"), descending=False).alias("f_score"),
         _score_from_cuts(F.col("monetary"), F.col("_m"), descending=False).alias("m_score"),
     )
     r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")

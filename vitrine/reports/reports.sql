@@ -369,3 +369,13 @@ FROM raw_order_items i
 JOIN raw_order_headers o ON o.order_id = i.order_id
 WHERE o.order_delivered_carrier_date IS NOT NULL AND i.shipping_limit_date IS NOT NULL
 GROUP BY 1, 2
+
+-- name: review_word_scores
+SELECT word, count(*) AS reviews, avg(review_score) AS avg_score,
+       100.0 * count(*) FILTER (WHERE review_score <= 2) / count(*) AS detractor_pct
+FROM (
+    SELECT DISTINCT review_id, review_score, unnest(regexp_extract_all(strip_accents(lower(
+        coalesce(review_comment_title, '') || ' ' || coalesce(review_comment_message, ''))), '\p{L}+')) AS word
+    FROM raw_order_reviews WHERE review_score IS NOT NULL
+)
+GROUP BY word

@@ -16,17 +16,21 @@ from vitrine.schemas import FeedSpec
 
 # Stands for NULL while parsing; chosen so it cannot occur in a feed, which keeps quoted empty strings empty.
 NULL_MARKER = "\u0000\u0001null\u0001\u0000"
-TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+TIMESTAMP = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 
 
 def read_csv_text(spark: SparkSession, path: str, spec: FeedSpec) -> DataFrame:
-    """The CSV files at `path` as text columns named and ordered as `spec` declares."""
+    """The CSV files at `path` as text columns named and ordered as `spec` declares.
+
+    Only feeds with free text, which is text of no declared length, can hold line breaks. Files of the others are split.
+    """
+    free_text = any(isinstance(f.dataType, T.StringType) and f.name not in spec.max_length for f in spec.schema.fields)
     text_schema = T.StructType([T.StructField(c, T.StringType()) for c in spec.columns])
     return (
         spark.read.schema(text_schema)
         .option("header", True)
         .option("enforceSchema", True)
-        .option("multiLine", True)
+        .option("multiLine", free_text)
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", NULL_MARKER)
@@ -40,7 +44,7 @@ def _typed(text: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.StringType):
         return text
     if isinstance(data_type, T.TimestampNTZType):
-        return F.try_to_timestamp(text, F.lit(TIMESTAMP_FORMAT)).cast("timestamp_ntz")
+        return F.when(text.rlike(TIMESTAMP), text.try_cast(data_type))
     return text.try_cast(data_type)
 
 
@@ -71,3 +75,11 @@ def read_feed_csv(spark: SparkSession, path: str, spec: FeedSpec) -> DataFrame:
     if bad:
         raise ValueError(f"{spec.name}: value {bad[0].value!r} does not fit column {bad[0].column_name}")
     return typed
+
+
+def typed_rows(text: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Every row with its declared types and `unreadable`: the row as JSON if a field does not convert, else NULL."""
+    typed = {f.name: _typed(F.col(f.name), f.dataType) for f in spec.schema.fields}
+    failed = F.array(*[F.col(name).isNotNull() & value.isNull() for name, value in typed.items()])
+    unreadable = F.when(F.array_contains(failed, True), F.to_json(F.struct(*spec.columns)))
+    return text.select(*[value.alias(name) for name, value in typed.items()], unreadable.alias("unreadable"))

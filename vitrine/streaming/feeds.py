@@ -12,6 +12,7 @@ continues from the streaming checkpoint.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -275,21 +276,18 @@ def stream_raw_ingest(
     read, parents first, because a child may arrive before its parent; the category lookup is completed from every
     category a valid product row has named.
     """
-    named = AppendLog(spark, f"{work_dir}/named_categories", T.StructType([T.StructField("product_category_name", T.StringType())]))
-    logs: dict[str, KeyedLog] = {}
+    logs, named = _ingest_logs(spark, work_dir)
     running = []
     for name in FEED_NAMES:
         spec = FEED_BY_NAME[name]
-        table = _keyed_log(spark, work_dir, spec)
-        logs[name] = table
+        table = logs[name]
         quarantine = _quarantine_log(spark, work_dir, name)
 
         def handle(
             batch: DataFrame, batch_id: int, spec: FeedSpec = spec, table: KeyedLog = table, quarantine: AppendLog = quarantine
         ) -> None:
             passed, rejected = split_valid(batch, spec)
-            row = F.to_json(F.struct(*spec.columns))
-            quarantine.append(rejected.select(F.lit(spec.name).alias("table_name"), "reason", row.alias("row")), batch_id)
+            quarantine.append(_rejected(rejected, spec), batch_id)
             if spec.name == "products":
                 named.append(passed.select("product_category_name").where(F.col("product_category_name").isNotNull()).distinct(), batch_id)
             table.merge(passed, batch_id)
@@ -299,30 +297,45 @@ def stream_raw_ingest(
     # The nine streams write disjoint logs, so they run side by side.
     for query in running:
         query.awaitTermination()
-    return ingested_tables(logs, named)
+    return ingested_tables(logs, named)[0]
+
+
+def _ingest_logs(spark: SparkSession, work_dir: str) -> tuple[dict[str, KeyedLog], AppendLog]:
+    """The log of each feed, and that of the categories which products named."""
+    schema = T.StructType([T.StructField("product_category_name", T.StringType())])
+    logs = {name: _keyed_log(spark, work_dir, FEED_BY_NAME[name]) for name in FEED_NAMES}
+    return logs, AppendLog(spark, f"{work_dir}/named_categories", schema)
+
+
+def _rejected(rows: DataFrame, spec: FeedSpec) -> DataFrame:
+    """`rows` with their `reason` in the quarantine's columns."""
+    return rows.select(F.lit(spec.name).alias("table_name"), "reason", F.to_json(F.struct(*spec.columns)).alias("row"))
 
 
 def ingested_quarantine(spark: SparkSession, work_dir: str) -> DataFrame:
-    """Every row the ingest rejected by a row rule, with its feed, reason and the row as JSON."""
-    frames = [_quarantine_log(spark, work_dir, name).rows().drop("batch") for name in FEED_NAMES]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+    """Every row the ingest rejected, with its feed, reason and the row as JSON.
+
+    Rows that break a row rule stay rejected. Rows without a parent are those that lack one now: they leave the quarantine
+    when the parent arrives.
+    """
+    out = reduce(DataFrame.unionByName, [_quarantine_log(spark, work_dir, name).rows().drop("batch") for name in FEED_NAMES])
+    orphans = ingested_tables(*_ingest_logs(spark, work_dir))[1]
+    return reduce(DataFrame.unionByName, [_rejected(rows, FEED_BY_NAME[name]) for name, rows in orphans.items()], out)
 
 
-def ingested_tables(logs: dict[str, KeyedLog], named: AppendLog) -> dict[str, DataFrame]:
-    """The raw tables from the current rows of each log, with the lookup completed and references checked."""
+def ingested_tables(logs: dict[str, KeyedLog], named: AppendLog) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """(raw tables, rows without a parent per child table) from the current rows of each log, the lookup completed."""
     tables: dict[str, DataFrame] = {}
+    orphans: dict[str, DataFrame] = {}
     for name in FEED_NAMES:
         current = logs[name].current()
         if name == "product_categories":
             current = backfill_categories(current, named.rows().select("product_category_name"))
         if name in REFERENCES_BY_CHILD:
             refs = [(column, tables[parent].select(pcol)) for column, parent, pcol in REFERENCES_BY_CHILD[name]]
-            current, _ = check_references(current, refs)
+            current, orphans[name] = check_references(current, refs)
         tables[name] = current
-    return tables
+    return tables, orphans
 
 
 def ingest_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
