@@ -2,6 +2,8 @@ import os
 import random
 import re
 
+import pytest
+
 from vitrine.llm import jobs
 from vitrine.llm.decontamination import _common_length, find_leaks
 
@@ -40,8 +42,9 @@ def test_empty_tables(corpus_spark):
     assert find_leaks(none, some).collect() == find_leaks(some, none).collect() == []
 
 
-def test_job_finds_all_exact_copies(corpus_spark):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_job_finds_all_exact_copies(corpus_spark, size):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], size)
     words = lambda text: " " + " ".join(re.findall(r"[^\W_]+", (text or "").lower())) + " "
     items = {r.item_id: words(r.text) for r in corpus_spark.read.parquet(f"{folder}/benchmark.parquet").collect()}
     docs = {r.doc_id: words(r.text) for r in corpus_spark.read.parquet(f"{folder}/documents.parquet").collect()}
