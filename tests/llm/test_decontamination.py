@@ -42,6 +42,19 @@ def test_empty_tables(corpus_spark):
     assert find_leaks(none, some).collect() == find_leaks(some, none).collect() == []
 
 
+def test_item_in_a_third_of_all_texts_is_found_in_each(corpus_spark):
+    rng = random.Random(3)
+    text = lambda n: [f"w{int(rng.paretovariate(0.4)) % 5000}" for _ in range(n)]
+    items, docs, want = [text(40) for _ in range(10)], [], set()
+    for i in range(300):
+        copy = [w if i % 2 or rng.random() < 0.9 else "new" for w in items[0]] if i % 3 == 0 else []
+        docs.append((i, " ".join(text(200) + copy + text(200))))
+        want |= {(i, 0)} if copy else set()
+    docs = corpus_spark.createDataFrame(docs, "doc_id long, text string")
+    items = corpus_spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()} == want
+
+
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_job_finds_all_exact_copies(corpus_spark, size):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], size)

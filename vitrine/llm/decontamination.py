@@ -183,7 +183,6 @@ def find_leaks(
     min_cosine: float = 0.5,
     min_in_order: float = 0.7,
     min_answer: float = 0.5,
-    max_share: float = 0.01,
 ) -> DataFrame:
     """Pairs of a text and a benchmark item that it contains: `key`, `item_key`, `cosine` and `in_order`.
 
@@ -192,7 +191,7 @@ def find_leaks(
     anywhere in the corpus by chance. A copy that misses no word counts whatever its cosine and however common its words.
     At least `min_answer` of the item's rarest words, and no fewer than one, must be there too. Items of up to 64 words
     are compared as a whole, longer ones in equal parts of which one is enough; those of fewer than five words are left
-    out. Words in more than `max_share` of all steps have no weight in latent space. Null and empty texts and items have no pairs.
+    out. Null and empty texts and items have no pairs.
     """
     items = benchmark.select(item_key, item_text).dropna().toArrow()
     item_words, bounds = _words(items.column(1).combine_chunks())
@@ -215,7 +214,7 @@ def find_leaks(
     counts = _add_up(docs, text, (len(vocabulary) + 1, 1), frequencies)[:, 0]
     steps, counts = max(counts[-1], 1.0), counts[:-1]
     rarity = np.log((steps + 1) / (counts + 0.5))
-    weights = (rarity * (counts <= max(max_share * steps, 5)))[:, None].astype(np.float32)
+    weights = rarity[:, None].astype(np.float32)
     random = np.random.default_rng(11).normal(size=(len(vocabulary), min(DIMENSIONS, len(vocabulary)))).astype(np.float32) * weights
 
     def seen_from_passages(texts: pa.Array) -> np.ndarray:
