@@ -44,3 +44,17 @@ def test_recall(corpus_spark, block_rows):
     assert len(rows) == 20 * len(best)
     assert np.mean([r.vec_id in best[r.query_id] for r in rows]) >= 0.9
     assert all(abs(r.score - vectors[r.query_id] @ vectors[r.vec_id]) < 1e-12 for r in rows)
+
+
+def test_recall_by_id_with_a_third_of_the_vectors_equal(corpus_spark):
+    rng = np.random.default_rng(4)
+    vectors = {i: rng.normal(size=8) for i in range(3000)}
+    vectors = {i: v / np.linalg.norm(v) for i, v in vectors.items()}
+    vectors |= {i: vectors[0] for i in range(0, 3000, 3)}
+    table = corpus_spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()], "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest_vectors(table, F.col("vec_id") % 50 == 0, block_rows=64).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    best = by_brute_force(vectors, range(0, 3000, 50), 20)
+    assert np.mean([len(set(found[q]) & set(best[q])) / 20 for q in best]) >= 0.9
+    assert all(found[q] == best[q] for q in best if q % 3 == 0)

@@ -5,6 +5,9 @@ So several curves are used, each through its own random projection of the vector
 vectors along every curve and cuts it into blocks of equal numbers of rows. Each query is compared with all vectors in a
 window of blocks around its own, and the best of all windows are ranked by their exact inner products.
 
+Equal vectors are searched as one, which carries the smallest ids among them: however many there are, a query meets those
+that win the tie.
+
 The wider the windows, the higher the recall. Vectors without low-dimensional structure need wide ones.
 """
 
@@ -17,8 +20,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.ranking import global_rank
+from vitrine.session import fresh_folder
 
 DIMENSIONS, BITS = 4, 12  # of the space that each curve fills
+_SHARES = 64  # in which the ids of one vector are sorted out
 
 
 def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
@@ -53,6 +58,17 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return values.flatten().to_numpy(zero_copy_only=False).reshape(len(values), -1)
 
 
+def _distinct(rows: DataFrame, most: int) -> DataFrame:
+    """Each different vector `v` once, with its `most` smallest ids, its smallest as `id`, its rows and if any is a query."""
+    share = F.pmod(F.xxhash64("id"), F.lit(_SHARES))
+    order = Window.partitionBy("v", "share").orderBy("id")
+    smallest = rows.select("v", "id", share.alias("share")).withColumn("place", F.row_number().over(order)).where(F.col("place") <= most)
+    ids = smallest.groupBy("v", "share").agg(F.collect_list("id").alias("ids")).groupBy("v")
+    ids = ids.agg(F.slice(F.array_sort(F.flatten(F.collect_list("ids"))), 1, most).alias("ids"))
+    counts = rows.groupBy("v").agg(F.count(F.lit(1)).alias("n"), F.max("is_query").alias("is_query"))
+    return ids.join(counts, "v").select(F.element_at("ids", 1).alias("id"), "v", "ids", "n", "is_query")
+
+
 def nearest_vectors(
     vectors: DataFrame,
     is_query: Column,
@@ -73,12 +89,18 @@ def nearest_vectors(
     finite = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.select(F.col(key).alias("id"), is_query.alias("is_query"), values.alias("v"))
     rows = rows.where(finite & F.exists("v", lambda x: x != 0))
-    sizes = rows.groupBy(F.size("v").alias("size")).agg(
-        F.count(F.lit(1)).alias("n"), F.max(F.aggregate("v", F.lit(0.0), lambda a, x: F.greatest(a, F.abs(x)))).alias("most")
+    folder = fresh_folder(vectors.sparkSession, "distinct-vectors")  # read by several joins
+    distinct = _distinct(rows, neighbours + 1)
+    distinct.write.parquet(folder)
+    distinct = vectors.sparkSession.read.schema(distinct.schema).parquet(folder)
+    sizes = distinct.groupBy(F.size("v").alias("size")).agg(
+        F.sum("n").alias("n"),
+        F.count(F.lit(1)).alias("different"),
+        F.max(F.aggregate("v", F.lit(0.0), lambda a, x: F.greatest(a, F.abs(x)))).alias("most"),
     )
     usual = sizes.orderBy(F.desc("n"), "size").first()
-    size, total, most = usual or (1, 0, 1.0)
-    rows = rows.where(F.size("v") == size)
+    size, _, total, most = usual or (1, 0, 0, 1.0)
+    distinct = distinct.where(F.size("v") == size)
 
     random = np.random.default_rng(7)
     axes = [np.linalg.qr(random.normal(size=(size, min(size, DIMENSIONS))))[0] for _ in range(curves)]
@@ -92,7 +114,7 @@ def nearest_vectors(
         scaled = [np.clip(p * (1 << BITS), 0, (1 << BITS) - 1) for p in places]
         return pd.Series(list(np.stack([hilbert_keys(p, BITS) for p in scaled], axis=1)))
 
-    placed = rows.select("id", "is_query", F.posexplode(positions("v")).alias("curve", "position"))
+    placed = distinct.select("id", "is_query", F.posexplode(positions("v")).alias("curve", "position"))
     ranked = global_rank(placed, [F.col("curve"), F.col("position"), F.col("id")], "place")
     block = F.floor((F.col("place") - 1 - F.col("curve") * total) / block_rows)
     ranked = ranked.select("id", "is_query", "curve", block.alias("block"))
@@ -100,7 +122,8 @@ def nearest_vectors(
     reach_blocks = max(1, round(window * blocks))
     around = F.sequence(F.greatest(F.col("block") - reach_blocks, F.lit(0)), F.least(F.col("block") + reach_blocks, F.lit(blocks - 1)))
     asked = ranked.where("is_query").select("id", "curve", F.explode(around).alias("block"))
-    by_id = rows.select("id", "v")
+    wanted = neighbours + 1  # a query's own row is left out at the end
+    by_id = distinct.select("id", "v")
 
     def search(queries: pa.Table, others: pa.Table) -> pa.Table:
         found = {"query_id": [], "vec_id": [], "score": []}
@@ -110,11 +133,10 @@ def nearest_vectors(
             for start in range(0, len(asked), 256):
                 products = asked[start : start + 256] @ held.T
                 for query_id, query, row in zip(query_ids[start:], asked[start:], products, strict=False):
-                    row[ids == query_id] = -np.inf
-                    last = np.partition(row, -neighbours)[-neighbours] if len(row) > neighbours else -np.inf
-                    near = np.flatnonzero((row >= last - 1e-9 * reach**2) & (row > -np.inf))
+                    last = np.partition(row, -wanted)[-wanted] if len(row) > wanted else -np.inf
+                    near = np.flatnonzero(row >= last - 1e-9 * reach**2)
                     exact = (held[near] * query).sum(axis=1)  # unlike a matrix product, equal for equal vectors
-                    best = np.lexsort((ids[near], -exact))[:neighbours]
+                    best = np.lexsort((ids[near], -exact))[:wanted]
                     found["query_id"].append(np.full(len(best), query_id))
                     found["vec_id"].append(ids[near][best])
                     found["score"].append(exact[best])
@@ -125,5 +147,13 @@ def nearest_vectors(
     queries, others = (side.join(by_id, "id").select(columns).toDF(*columns) for side in (asked, ranked))
     found = queries.groupBy("curve", "block").cogroup(others.groupBy("curve", "block")).applyInArrow(search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranks = found.dropDuplicates(["query_id", "vec_id"]).withColumn("rank", F.row_number().over(order))
-    return ranks.where(F.col("rank") <= neighbours).select("query_id", "rank", "vec_id", "score")
+    best = lambda pairs: pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= wanted).drop("rank")
+    ids = distinct.select(F.col("id").alias("vec_id"), "ids")
+    pairs = best(found.dropDuplicates(["query_id", "vec_id"])).join(ids, "vec_id")
+    pairs = best(pairs.select("query_id", "score", F.explode("ids").alias("vec_id")))
+    near = F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("less"), "vec_id", "score"))).alias("near")
+    lists = pairs.groupBy(F.col("query_id").alias("id")).agg(near).join(by_id, "id").select("v", "near")
+    asking = rows.where("is_query").select(F.col("id").alias("query_id"), "v").join(lists, "v")
+    others = F.slice(F.filter("near", lambda pair: pair.vec_id != F.col("query_id")), 1, neighbours)
+    ranks = asking.select("query_id", F.posexplode(others).alias("place", "pair"))
+    return ranks.select("query_id", (F.col("place") + 1).alias("rank"), "pair.vec_id", "pair.score")
