@@ -50,6 +50,19 @@ def test_odd_pages(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("name", ["content has-sidebar", "post no-comments", "layout-sidebar", "nav-offset", "share"])
+def test_article_in_an_element_named_after_boilerplate(name):
+    article = "A long enough sentence, with a comma, of the article. " * 5
+    rest = "<div class='sidebar'><p>Other news, of the day, to read.</p></div><div class='comments'><p>Thanks, I like it a lot.</p></div>"
+    assert main_text(f"<div class='{name}'><div><p>{article}</p></div>{rest}</div><p>Imprint</p>") == article.strip()
+
+
+def test_long_discussion_is_not_the_article():
+    thread = "<p>I do not agree, not at all, with what was said here.</p>" * 8
+    page = f"<div><p>The article is short, but it is one, with commas, and sense.</p></div><div class='comments'>{thread}</div>"
+    assert main_text(page) == "The article is short, but it is one, with commas, and sense."
+
+
 def test_columns_of_any_name(corpus_spark):
     pages = corpus_spark.createDataFrame([(1, "<p>a", "b"), (1, None, "b")], "page_id long, html string, text string")
     assert [r.t for r in pages.withColumn("t", extract_text(pages.html)).collect()] == ["a", ""]

@@ -2,7 +2,8 @@
 
 Every block of text earns points for its length and its commas, less the share of it that stands in links. It passes
 them to its ancestors, the nearer the more. The element with the most points holds the article; siblings that look like
-parts of it are kept. Elements that say what they are (menus, forms, adverts, comments) take no part.
+parts of it are kept. Elements that say what they are (menus, forms, adverts, comments) take no part. Class names and ids
+can also tell what an element holds besides the article, so one that holds most of the page's text is kept despite its name.
 """
 
 from __future__ import annotations
@@ -27,11 +28,14 @@ _DROPPED = set(
 )
 _DROPPED_ROLES = set("navigation banner contentinfo complementary search dialog alert menu menubar form".split())
 _DROPPED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|menu\w*|nav\w*|breadcrumbs?|sidebar|side-bar|widget|"
+    r"(?:^|[\s_-])(?<!\bno[_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|menu\w*|nav\w*|breadcrumbs?|sidebar|side-bar|widget|"
     r"cookies?|consent|gdpr|notice|popup|modal|newsletter|subscribe|comments?|disqus|respond|replies|related|share|"
     r"sharing|social|footer|masthead|site-header|pagination|pager|skip-link|login|signup)(?=$|[\s_-])",
     re.IGNORECASE,
 )
+_DISCUSSION = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|respond|replies)(?=$|[\s_-])", re.IGNORECASE)
+#: Shares of the page's unlinked text above which an element is kept despite its name. Discussions can outgrow their article.
+MOST, MOST_OF_DISCUSSION = 0.5, 0.9
 #: Start tags that end an open element of the kinds given, up to the nearest element of the last column.
 _ENDS = {
     "li": ({"li"}, {"ul", "ol"}),
@@ -62,17 +66,26 @@ def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
             or (name == "aria-hidden" and value == "true")
             or (name == "role" and value in _DROPPED_ROLES)
             or (name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value))
-            or (name in ("class", "id") and tag not in ("html", "body", "article", "main") and _DROPPED_NAMES.search(value))
         ):
             return True
     return False
 
 
+def _share_to_stay(tag: str, attributes: str) -> float:
+    """The share of the page's unlinked text that an element must exceed to be kept, by its class names and id."""
+    share = -1.0
+    if attributes and tag not in ("html", "body", "article", "main"):
+        for name, value in _ATTRIBUTE.findall(attributes):
+            if name.lower() in ("class", "id") and _DROPPED_NAMES.search(value := value.strip("\"'")):
+                share = max(share, MOST_OF_DISCUSSION if _DISCUSSION.search(value) else MOST)
+    return share
+
+
 class _Page:
     """The elements of a page that hold blocks, and its blocks of text in page order."""
 
     def __init__(self, html: str):
-        self.tags, self.parents, self.dropped = ["#page"], [0], [False]
+        self.tags, self.parents, self.dropped, self._to_stay = ["#page"], [0], [False], [-1.0]
         self.blocks: list[tuple[int, str, float]] = []  # element, text, share of it in links
         self._open, self._text, self._linked, self._links = [0], [], 0, 0
         done = 0
@@ -83,6 +96,21 @@ class _Page:
                 self._tag(tag.lower(), bool(found[2] or found[5]), found[4] or found[7] or "")
         self._add(html[done:])
         self._end_block()
+        self._drop_by_name()
+
+    def _drop_by_name(self) -> None:
+        """Drop elements named like boilerplate, with all that they hold, unless most of the page's text is there."""
+        if max(self._to_stay) < 0:
+            return
+        held = [0.0] * len(self.tags)
+        for element, text, linked in self.blocks:
+            held[element] += len(text) * (1 - linked)
+        for element in range(len(held) - 1, 0, -1):
+            held[self.parents[element]] += held[element]
+        for element, share in enumerate(self._to_stay):
+            by_name = share >= 0 and held[element] <= share * held[0]
+            self.dropped[element] |= self.dropped[self.parents[element]] or by_name
+        self.blocks = [block for block in self.blocks if not self.dropped[block[0]]]
 
     def _add(self, text: str) -> None:
         if text and not self.dropped[self._open[-1]]:
@@ -124,6 +152,7 @@ class _Page:
             self.tags.append(tag)
             self.parents.append(parent)
             self.dropped.append(self.dropped[parent] or _is_boilerplate(tag, attributes, in_article))
+            self._to_stay.append(_share_to_stay(tag, attributes))
             self._open.append(len(self.tags) - 1)
 
     def ancestors(self, element: int) -> list[int]:
