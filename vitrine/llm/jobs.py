@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vitrine.llm import (
     byte_bpe,
     decontamination,
+    fingerprints,
     html_text,
     language_id,
     line_dedup,
@@ -117,3 +118,10 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty nearest vectors of every twentieth vector."""
     vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
     return nearest_vectors.nearest_vectors(vectors, F.col("vec_id") % 20 == 0)
+
+
+def documents_by_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of every document in hexadecimal, and its group of documents with close fingerprints."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    groups = fingerprints.fingerprint_groups(docs)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
