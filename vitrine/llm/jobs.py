@@ -15,6 +15,7 @@ from vitrine.llm import (
     near_duplicates,
     nearest_vectors,
     personal_data,
+    token_alignment,
     toxicity,
     warc,
 )
@@ -125,3 +126,16 @@ def documents_by_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     groups = fingerprints.fingerprint_groups(docs)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_token_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers correspond in every document, and how common these links are in all."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    vocabularies = token_alignment.read_vocabularies(spark)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = token_alignment.align_tokenizers(docs, vocabularies).select("doc_id", "n_a", "n_b", digest.alias("groups_sha256"), "links")
+    folder = fresh_folder(spark, "token-links")
+    aligned.write.parquet(folder)
+    weighed = token_alignment.weigh_links(spark.read.schema(aligned.schema).parquet(folder), vocabularies)
+    groups = F.col("n_links").alias("n_groups")  # each group ends with one link
+    return weighed.select("doc_id", "n_a", "n_b", groups, "n_links", "n_best", "count_sum", "groups_sha256")
