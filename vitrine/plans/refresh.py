@@ -23,12 +23,13 @@ from vitrine.operators.dedupe import dedupe_by_key
 from vitrine.operators.validation import split_valid
 from vitrine.plans.raw_layer import REFERENCES_BY_CHILD, backfill_categories, check_references, row_counts
 from vitrine.plans.store import StoredTable, StoreRun, TableStore
-from vitrine.schemas import FEED_BY_NAME, FEED_NAMES, PRODUCT_CATEGORIES
+from vitrine.schemas import FEED_BY_NAME, FEED_NAMES, PRODUCT_CATEGORIES, FeedSpec
 from vitrine.session import cut_lineage, fresh_folder, work_root
 from vitrine.sources.csv import read_csv_text, typed_rows
 from vitrine.sources.feeds import LazyFeeds
 
 QUARANTINE = "quarantine"
+QUARANTINE_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 # File layout of stored tables: rows sorted within files by the columns readers look up.
 RAW_SORT = {
@@ -72,12 +73,19 @@ CONTROL_COLUMNS = {
 }
 
 
-def _reason_rows(df: DataFrame, name: str) -> DataFrame:
+def reason_rows(df: DataFrame, name: str) -> DataFrame:
     """Rejected rows in one shape for every feed: feed name, reason and the row as JSON."""
-    row = F.to_json(F.struct(*[c for c in df.columns if c != "reason"]))
+    row = F.to_json(F.struct(*[c for c in df.columns if c != "reason"]), {"timestampNTZFormat": QUARANTINE_TIME})
     return df.select(F.lit(name).alias("table_name"), "reason", row.alias("row"))
 
 
+def waiting_rows(quarantine: DataFrame, spec: FeedSpec) -> DataFrame:
+    """The quarantined rows of a feed that only lack a parent, with their declared types and `reason`."""
+    held = quarantine.where((F.col("table_name") == spec.name) & F.col("reason").startswith("missing_"))
+    row = F.from_json("row", spec.schema, {"timestampNTZFormat": QUARANTINE_TIME})
+    return held.select(row.alias("row"), "reason").select("row.*", "reason")
+
+
 # Raw tables in load order, grouped so that each group only depends on tables of earlier groups.
 RAW_LEVELS = (
     ("product_categories", "customers", "sellers", "geolocation", "products"),
@@ -87,7 +95,7 @@ RAW_LEVELS = (
 WRITERS = 4
 
 
-def _write_together(jobs: dict[str, Callable[[], StoredTable]]) -> dict[str, StoredTable]:
+def write_together(jobs: dict[str, Callable[[], StoredTable]]) -> dict[str, StoredTable]:
     """Run independent table writes at the same time from driver threads, so small tables share the cluster."""
     if len(jobs) <= 1:
         return {name: job() for name, job in jobs.items()}
@@ -110,7 +118,7 @@ def write_raw_layer(
     def prepare(name: str) -> DataFrame:
         spec = FEED_BY_NAME[name]
         passed, first_rejects = split_valid(feeds[name], spec)
-        rejects[name] = [_reason_rows(first_rejects, name)]
+        rejects[name] = [reason_rows(first_rejects, name)]
         if unreadable is not None:
             rejects[name].append(unreadable[name])
         unique = dedupe_by_key(passed, spec)
@@ -122,7 +130,7 @@ def write_raw_layer(
             unique = cut_lineage(unique)
         refs = [(column, written[parent].select(pcol)) for column, parent, pcol in REFERENCES_BY_CHILD[name]]
         kept, orphans = check_references(unique, refs)
-        rejects[name].append(_reason_rows(orphans, name))
+        rejects[name].append(reason_rows(orphans, name))
         return kept
 
     def write(name: str) -> StoredTable:
@@ -130,7 +138,7 @@ def write_raw_layer(
         return done[name] if name in done else run.write(name, kept, RAW_SORT.get(name))
 
     for level in RAW_LEVELS:
-        done.update(_write_together({name: (lambda n=name: write(n)) for name in level}))
+        done.update(write_together({name: (lambda n=name: write(n)) for name in level}))
         for name in level:
             written[name] = run.spark.read.parquet(done[name].path)
     if QUARANTINE not in done:
@@ -239,7 +247,7 @@ def write_marts(run: StoreRun, raw: dict[str, DataFrame]) -> dict[str, StoredTab
         todo = {
             name: (lambda n=name: run.write(n, builders[n](stored), MART_SORT.get(n))) for name in level if name not in done
         }
-        done.update(_write_together(todo))
+        done.update(write_together(todo))
         for name in level:
             stored[name] = run.spark.read.parquet(done[name].path)
     return done
@@ -267,11 +275,15 @@ def build_marts(spark: SparkSession, dest: str, resume: bool = False) -> DataFra
 
 
 def full_refresh(spark: SparkSession, feeds_dir: str, dest: str, resume: bool = False) -> DataFrame:
+    """As `full_refresh_of`, for the feeds in `feeds_dir`."""
+    return full_refresh_of(spark, LazyFeeds(spark, feeds_dir), dest, resume)
+
+
+def full_refresh_of(spark: SparkSession, feeds: dict[str, DataFrame], dest: str, resume: bool = False) -> DataFrame:
     """Load the raw layer and rebuild the marts in one run with one commit; returns (table, layer, rows).
 
     If any step fails, the previous raw tables and marts all stay current.
     """
-    feeds = LazyFeeds(spark, feeds_dir)
     run = TableStore(spark, dest).begin(resume=resume)
     write_raw_layer(run, feeds)
     raw = raw_tables_of(run.read)
