@@ -14,7 +14,7 @@ from vitrine.marts import rfm
 from vitrine.models import predict
 from vitrine.operators import dedupe, geo, integrity
 from vitrine.plans import raw_layer as raw_layer_module
-from vitrine.plans import refresh
+from vitrine.plans import findings, refresh
 from vitrine.plans.raw_layer import RawLayer, raw_layer
 from vitrine.reports import approximate, customers, delivery, reviews, sales, segments
 from vitrine.schemas import FEED_BY_NAME
@@ -377,6 +377,13 @@ def full_refresh(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return refresh.full_refresh(spark, feeds_dir, fresh_folder(spark, "refresh"))
 
 
+def findings_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Raw tables and marts stored, then all headline findings computed from them, one row per report row and measure."""
+    dest = fresh_folder(spark, "findings")
+    refresh.full_refresh(spark, feeds_dir, dest)
+    return findings.publish_findings(spark, dest)
+
+
 # Approximate monitoring
 
 

@@ -31,19 +31,20 @@ from vitrine.sources.feeds import LazyFeeds
 QUARANTINE = "quarantine"
 QUARANTINE_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
-# File layout of stored tables: rows sorted within files by the columns readers look up.
+# File layout of stored tables: each file holds a range of the columns that readers look up.
 RAW_SORT = {
-    "customers": ["customer_unique_id"],
-    "order_headers": ["order_purchase_timestamp"],
+    "customers": ["customer_unique_id", "customer_id"],
+    "geolocation": ["geolocation_zip_code_prefix", "geolocation_lat"],
+    "order_headers": ["order_purchase_timestamp", "order_id"],
     "order_items": ["order_id"],
     "order_payments": ["order_id"],
     "order_reviews": ["order_id"],
     "products": ["product_id"],
 }
 MART_SORT = {
-    "orders_enriched": ["order_purchase_timestamp"],
-    "customer_cohorts": ["cohort_month"],
-    "rfm_segments": ["segment"],
+    "orders_enriched": ["order_purchase_timestamp", "order_id"],
+    "customer_cohorts": ["cohort_month", "customer_unique_id"],
+    "rfm_segments": ["segment", "customer_unique_id"],
     "category_performance": ["category"],
 }
 MART_NAMES = (

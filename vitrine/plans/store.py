@@ -128,11 +128,12 @@ class StoreRun:
     def write(self, name: str, df: DataFrame, sort_by: list[str] | None = None) -> StoredTable:
         """Write `df` as table `name` of this run; returns what was stored.
 
-        `sort_by` sorts rows within each file, so readers filtering on those columns skip row groups.
+        `sort_by` gives each file a range of these columns and sorts its rows, so readers that look a value up skip most
+        files. End it with a column of many values, or a frequent value makes one large file.
         """
         path = f"{self.store.root}/data/{self.run_id}/{name}-{uuid.uuid4().hex[:8]}"
         if sort_by:
-            df = df.sortWithinPartitions(*sort_by)
+            df = df.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
         df.write.mode("errorifexists").parquet(path)
         table = StoredTable(name, path, self.spark.read.parquet(path).count())
         self._done[name] = table
