@@ -81,9 +81,11 @@ class _Aligner:
         if len(self.a.bytes) * len(self.b.bytes) >= 1 << 31:
             raise ValueError("the vocabularies are too large for pairs of ids in 32 bits")
         self.known: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
+        marks = ((self.a, ",|"), (self.b, ",;"))  # behind an id that goes on with its group, and behind the last one
+        self.names = [f"{i}{mark}" for v, both in marks for i in range(len(v.bytes)) for mark in both]
 
-    def _tokens(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
-        """The ids that both tokenizers give a text, or None if either does not keep its bytes.
+    def _tokens(self, text: str) -> tuple[list[int], list[int]] | None:
+        """The ids that both tokenizers give a text, or None if the second one does not keep its bytes; the first always does.
 
         Long texts are cut at single spaces between words, where no token of either goes on.
         """
@@ -92,46 +94,52 @@ class _Aligner:
             gap = _WORD_GAP.search(text, start + PART_CHARS)
             part = text[start : gap.start() if gap else len(text)]
             start = gap.end() if gap else len(text)
-            found = self.a_model.encode_ordinary(" " + part), self.b_model.encode(part)
-            wanted = b" " + part.encode()
-            if any(b"".join(map(v.bytes.__getitem__, ids)) != wanted for v, ids in zip((self.a, self.b), found, strict=True)):
+            pieces = self.b_model.encode(part)
+            part = " " + part
+            if b"".join(map(self.b.bytes.__getitem__, pieces)) != part.encode():
                 return None
-            a_ids += found[0]
-            b_ids += found[1]
-        return np.array(a_ids, dtype=np.int32), np.array(b_ids, dtype=np.int32)
-
-    def _align(self, a_ids: np.ndarray, b_ids: np.ndarray) -> tuple[str, bytes]:
-        """The groups of a window as text, and the last two ids of each as one number."""
-        a_ends, b_ends = np.cumsum(self.a.sizes[a_ids]), np.cumsum(self.b.sizes[b_ids])
-        _, a_last, b_last = np.intersect1d(a_ends, b_ends, assume_unique=True, return_indices=True)
-        a_cuts, b_cuts = (pairwise([0, *(last + 1).tolist()]) for last in (a_last, b_last))
-        listed = lambda ids, cut: ",".join(map(str, ids[slice(*cut)].tolist()))
-        groups = [f"{listed(a_ids, a)}|{listed(b_ids, b)}" for a, b in zip(a_cuts, b_cuts, strict=True)]
-        return ";".join(groups), (a_ids[a_last] * np.int32(len(self.b.bytes)) + b_ids[b_last]).tobytes()
+            a_ids += self.a_model.encode_ordinary(part)
+            b_ids += pieces
+        return a_ids, b_ids
+
+    def _align(self, windows: list[tuple[bytes, bytes]]) -> list[tuple[str, bytes]]:
+        """The groups of each window as text, each with a mark behind it, and the last two ids of each as one number."""
+        ids = [np.frombuffer(b"".join(side), dtype=np.int32) for side in zip(*windows, strict=True)]
+        ends = [np.cumsum(v.sizes[own]) for v, own in zip((self.a, self.b), ids, strict=True)]
+        _, *last = np.intersect1d(*ends, assume_unique=True, return_indices=True)
+        group = [np.searchsorted(at, np.arange(len(own))) for at, own in zip(last, ids, strict=True)]
+        codes = [2 * ids[0], 2 * (ids[1] + len(self.a.bytes))]
+        for own, at in zip(codes, last, strict=True):
+            own[at] += 1
+        order = np.argsort(np.concatenate([2 * group[0], 2 * group[1] + 1]), kind="stable")
+        names = list(map(self.names.__getitem__, np.concatenate(codes)[order].tolist()))
+        links = (ids[0][last[0]] * np.int32(len(self.b.bytes)) + ids[1][last[1]]).tobytes()
+        a_stops = np.cumsum([len(a) // 4 for a, _ in windows])
+        stops = np.cumsum([(len(a) + len(b)) // 4 for a, b in windows])
+        link_stops = 4 * np.searchsorted(last[0], a_stops)
+        bounds = zip(pairwise([0, *stops.tolist()]), pairwise([0, *link_stops.tolist()]), strict=True)
+        return [("".join(names[slice(*own)]), links[slice(*linked)]) for own, linked in bounds]
 
     def align(self, text: str | None) -> dict:
         """The number of tokens of each kind, all groups as text, and the links."""
         ids = self._tokens(text) if text else None
         if ids is None:
             return {"n_a": 0, "n_b": 0, "groups": "", "links": b""}
+        ids = [np.array(own, dtype=np.int32) for own in ids]
         ends = [np.cumsum(v.sizes[own]) for v, own in zip((self.a, self.b), ids, strict=True)]
         before = [e[:-1][v.spaced[own[1:]]] for v, own, e in zip((self.a, self.b), ids, ends, strict=True)]
         anchors = np.intersect1d(*before, assume_unique=True)
-        a_cuts, b_cuts = ([0, *(4 * np.searchsorted(e, anchors) + 4).tolist(), 4 * len(e)] for e in ends)
-        a_bytes, b_bytes = (own.tobytes() for own in ids)
-        groups, links = [], []
-        for a, a_stop, b, b_stop in zip(a_cuts, a_cuts[1:], b_cuts, b_cuts[1:], strict=False):
-            window = a_bytes[a:a_stop], b_bytes[b:b_stop]
-            aligned = self.known.get(window)
-            if aligned is None:
-                aligned = self._align(*(np.frombuffer(side, dtype=np.int32) for side in window))
-                if a_stop - a <= 4 * LONG_WINDOW:
-                    if len(self.known) >= MOST_REMEMBERED:
-                        self.known.clear()
-                    self.known[window] = aligned
-            groups.append(aligned[0])
-            links.append(aligned[1])
-        return {"n_a": len(ids[0]), "n_b": len(ids[1]), "groups": ";".join(groups), "links": b"".join(links)}
+        cuts = [[0, *(4 * np.searchsorted(e, anchors) + 4).tolist(), 4 * len(e)] for e in ends]
+        sides = [[own[i:j] for i, j in pairwise(at)] for own, at in zip((x.tobytes() for x in ids), cuts, strict=True)]
+        windows = list(zip(*sides, strict=True))
+        new = list({window for window in windows if window not in self.known})
+        aligned = dict(zip(new, self._align(new), strict=True)) if new else {}
+        found = [self.known.get(window) or aligned[window] for window in windows]
+        if len(self.known) > MOST_REMEMBERED:
+            self.known.clear()
+        self.known.update((window, aligned[window]) for window in new if len(window[0]) <= 4 * LONG_WINDOW)
+        groups, links = zip(*found, strict=True)
+        return {"n_a": len(ids[0]), "n_b": len(ids[1]), "groups": "".join(groups)[:-1], "links": b"".join(links)}
 
 
 def align_tokenizers(
