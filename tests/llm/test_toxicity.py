@@ -5,7 +5,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from vitrine.llm import jobs
-from vitrine.llm.toxicity import expected_severity, fit_severity
+from vitrine.llm.toxicity import expected_severity, fit_severity, some_labels
 
 
 def test_severity_grows_with_the_grade(corpus_spark):
@@ -37,3 +37,13 @@ def test_job_finds_labelled_documents(corpus_spark):
     found = [(r.toxic, labels[r.doc_id]) for r in jobs.document_toxicity(corpus_spark, folder).collect() if r.doc_id in labels]
     assert np.mean([toxic for toxic, label in found if label == 1]) > 0.9
     assert np.mean([toxic for toxic, label in found if label == 0]) < 0.01
+
+
+def test_labels_held_out_are_found(corpus_spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs = corpus_spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    labels = corpus_spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("toxic").alias("grade"))
+    model = fit_severity(docs.join(some_labels(labels.where("doc_id % 4 > 0"), most_texts=3000), "doc_id"))
+    held_out = docs.join(labels.where("doc_id % 4 = 0"), "doc_id")
+    found = held_out.select("grade", (expected_severity(F.col("text"), model) >= 0.5).alias("toxic")).toPandas()
+    assert found[found.grade == 1].toxic.mean() > 0.8 and found[found.grade == 0].toxic.mean() < 0.02

@@ -110,7 +110,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", F.col("toxic").alias("grade"))
-    model = toxicity.fit_severity(docs.join(labels, "doc_id"))
+    model = toxicity.fit_severity(docs.join(toxicity.some_labels(labels), "doc_id"))
     graded = docs.select("doc_id", toxicity.expected_severity(F.col("text"), model).alias("severity"))
     return graded.withColumn("toxic", F.col("severity") >= 0.5)
 

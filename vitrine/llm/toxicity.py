@@ -80,6 +80,15 @@ def _fit(texts: list[np.ndarray], grades: np.ndarray, least: int, most: float, p
     return SeverityModel(words[used], (weights * scale)[used], thresholds)
 
 
+def some_labels(labels: DataFrame, key: str = "doc_id", most_texts: int = 20_000) -> DataFrame:
+    """About `most_texts` rows of `labels` at most, chosen by the hash of their key, to be sent to where the texts are.
+
+    Texts that are joined with these need no shuffle.
+    """
+    share = most_texts / max(most_texts, labels.count())
+    return F.broadcast(labels.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < F.lit(int(share * (1 << 30)))))
+
+
 def fit_severity(
     labelled: DataFrame,
     text: str = "text",
