@@ -16,6 +16,7 @@ SPACES = b" \t\n\v\f\r"
 
 _BASE = 0x9E3779B97F4A7C15
 _U64 = (1 << 64) - 1
+_BYTES_AT_ONCE = 1 << 18  # the sums take eight times the memory of the text, so few bytes are summed at a time
 _random = np.random.default_rng(20)
 _BYTE_CODES = _random.integers(1, 1 << 63, 256, dtype=np.uint64)
 _BYTE_CODES[ord("A") : ord("Z") + 1] = _BYTE_CODES[ord("a") : ord("z") + 1]  # A-Z count as a-z
@@ -71,10 +72,18 @@ def word_hashes(texts: pa.Array, ends: np.ndarray) -> tuple[np.ndarray, np.ndarr
     edges[offsets] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | edges))
     stops = np.flatnonzero(inside[:-1] & (~inside[1:] | edges))
-    up, down = _power_table(len(text_bytes))
-    sums = np.zeros(len(text_bytes) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_CODES[text_bytes] * up, out=sums[1:])
-    hashes = mix((sums[stops] - sums[starts]) * down[starts])
+    hashes = np.empty(len(starts), dtype=np.uint64)
+    done = 0
+    while done < len(starts):
+        begin = starts[done]
+        last = max(done + 1, int(np.searchsorted(stops, begin + _BYTES_AT_ONCE, side="right")))
+        here = text_bytes[begin : stops[last - 1]]
+        up, down = _power_table(len(here))
+        sums = np.zeros(len(here) + 1, dtype=np.uint64)
+        np.cumsum(_BYTE_CODES[here] * up, out=sums[1:])
+        first, behind = starts[done:last] - begin, stops[done:last] - begin
+        hashes[done:last] = mix((sums[behind] - sums[first]) * down[first])
+        done = last
     return hashes, np.searchsorted(starts, offsets)
 
 
