@@ -16,9 +16,9 @@ from vitrine.operators import dedupe, geo, integrity
 from vitrine.plans import raw_layer as raw_layer_module
 from vitrine.plans import findings, refresh
 from vitrine.plans.raw_layer import RawLayer, raw_layer
-from vitrine.reports import approximate, customers, delivery, reviews, sales, segments
+from vitrine.reports import approximate, customers, delivery, movement, reviews, sales, segments, sites
 from vitrine.schemas import FEED_BY_NAME
-from vitrine.session import fresh_folder
+from vitrine.session import cut_lineage, fresh_folder
 from vitrine.streaming import feeds as streams
 from vitrine.sources.feeds import LazyFeeds
 
@@ -244,6 +244,16 @@ def rfm_summary(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return segments.rfm_summary(rfm_segments(spark, feeds_dir))
 
 
+def segment_migration(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """People who moved from one RFM segment to another, or stayed, from month to month."""
+    return movement.segment_migration(_enriched(load(spark, feeds_dir)))
+
+
+def buyer_movement(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Each month's new, retained, reactivated and lost buyers, with their spending."""
+    return movement.buyer_movement(_enriched(load(spark, feeds_dir)))
+
+
 def winback_audience(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """At Risk people inactive for 60 days or more, with their top category by spend."""
     raw = load(spark, feeds_dir)
@@ -289,6 +299,15 @@ def top_states(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return sales.top_states(unit_economics(spark, feeds_dir))
 
 
+def distribution_centre_sites(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The site closest to the delivered orders of each of the three leading states."""
+    raw = load(spark, feeds_dir)
+    enriched = cut_lineage(_enriched(raw))
+    leading = sales.top_states(marts.unit_economics(enriched))
+    centroids = geo.zip_centroids(geo.geolocation_distinct(raw.feeds["geolocation"]))
+    return sites.distribution_centre_sites(leading, enriched, raw["customers"], centroids)
+
+
 def weekly_gmv_moving_average(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Four-week trailing mean of weekly GMV, absent weeks counting zero."""
     return sales.weekly_gmv_moving_average(weekly_metrics(spark, feeds_dir))

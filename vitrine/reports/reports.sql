@@ -379,3 +379,62 @@ FROM (
     FROM raw_order_reviews WHERE review_score IS NOT NULL
 )
 GROUP BY word
+
+-- name: rfm_measures_by_month
+SELECT
+    m.month, o.customer_unique_id,
+    CAST(m.latest - max(CAST(o.order_purchase_timestamp AS DATE)) AS INTEGER) AS recency_days,
+    count(*) AS frequency,
+    CAST(round(sum(o.order_total_value), 2) AS DECIMAL(30, 2)) AS monetary
+FROM (
+    SELECT date_trunc('month', order_purchase_timestamp) AS month, max(CAST(order_purchase_timestamp AS DATE)) AS latest
+    FROM delivered_orders WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1
+) m
+JOIN delivered_orders o ON date_trunc('month', o.order_purchase_timestamp) <= m.month
+GROUP BY m.month, m.latest, o.customer_unique_id
+
+-- name: segments_by_month
+SELECT month, customer_unique_id,
+    CASE
+        WHEN least(r, f, m) >= 4 THEN 'Champions'
+        WHEN least(r, f, m) >= 3 THEN 'Loyal Customers'
+        WHEN r >= 4 OR (r = 3 AND f <= 2) THEN 'New & Recent'
+        WHEN r = 3 THEN 'Potential Loyalists'
+        WHEN greatest(f, m) >= 3 THEN 'At Risk'
+        ELSE 'Lost'
+    END AS segment
+FROM (
+    SELECT month, customer_unique_id,
+        ntile(5) OVER (PARTITION BY month ORDER BY recency_days DESC, customer_unique_id) AS r,
+        ntile(5) OVER (PARTITION BY month ORDER BY frequency, recency_days DESC, customer_unique_id) AS f,
+        ntile(5) OVER (PARTITION BY month ORDER BY monetary NULLS LAST, customer_unique_id) AS m
+    FROM rfm_measures_by_month
+)
+
+-- name: segment_migration
+SELECT CAST(month AS TIMESTAMP) AS month, previous_segment, segment, count(*) AS people
+FROM (
+    SELECT month, segment, lag(segment) OVER (PARTITION BY customer_unique_id ORDER BY month) AS previous_segment
+    FROM segments_by_month
+)
+GROUP BY ALL
+
+-- name: buying_months
+SELECT customer_unique_id, date_trunc('month', order_purchase_timestamp) AS month, sum(order_total_value) AS spent
+FROM delivered_orders WHERE order_purchase_timestamp IS NOT NULL
+GROUP BY ALL
+
+-- name: buyer_movement
+SELECT CAST(coalesce(b.month, a.month + INTERVAL 1 MONTH) AS TIMESTAMP) AS month,
+    CASE
+        WHEN b.month IS NULL THEN 'lost'
+        WHEN a.month IS NOT NULL THEN 'retained'
+        WHEN b.month = (SELECT min(month) FROM buying_months f WHERE f.customer_unique_id = b.customer_unique_id) THEN 'new'
+        ELSE 'reactivated'
+    END AS movement,
+    count(*) AS people,
+    CAST(sum(CASE WHEN b.month IS NULL THEN a.spent ELSE b.spent END) AS DECIMAL(30, 2)) AS gmv
+FROM buying_months b
+FULL JOIN buying_months a ON a.customer_unique_id = b.customer_unique_id AND a.month + INTERVAL 1 MONTH = b.month
+WHERE b.month IS NOT NULL OR a.month < (SELECT max(month) FROM buying_months)
+GROUP BY 1, 2
