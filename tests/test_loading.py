@@ -11,10 +11,11 @@ from fixture import ROWS, feeds, ts
 from vitrine.operators import integrity
 from vitrine.operators.deletes import DeleteRefused, delete_orders, delete_reviews, retire_categories
 from vitrine.plans.raw_layer import raw_layer
-from vitrine.plans.refresh import QUARANTINE, full_refresh, load_raw_layer
+from vitrine.plans.refresh import QUARANTINE, full_refresh, load_csv_feeds, load_inputs, load_raw_layer
 from vitrine.plans.store import TableStore
-from vitrine.schemas import FEED_BY_NAME
+from vitrine.schemas import FEED_BY_NAME, FEED_NAMES
 from vitrine.sources.csv import enforce_types, read_csv_text
+from vitrine.sources.feeds import LazyFeeds
 
 
 def with_rows(**extra):
@@ -158,11 +159,9 @@ def test_quarantine_holds_rejected_rows_with_reasons(spark):
 
 def test_resumed_load_keeps_finished_tables_and_rewrites_the_partial_one(spark):
     from vitrine.plans.raw_layer import raw_layer as build
-    from vitrine.sources.feeds import LazyFeeds
-
     feeds_dir = _write_feeds(spark, ROWS)
     dest = tempfile.mkdtemp(prefix="store-")
-    run = TableStore(spark, dest).begin()
+    run = TableStore(spark, dest).begin(load_inputs("load", LazyFeeds(spark, feeds_dir)))
     layer = build(LazyFeeds(spark, feeds_dir))
     first = run.write("customers", layer["customers"])
     # A half-written table: files without the job-commit marker, as a stopped write leaves them.
@@ -181,6 +180,30 @@ def test_resumed_load_keeps_finished_tables_and_rewrites_the_partial_one(spark):
         )
 
 
+def test_stopped_load_of_other_feeds_is_not_resumed(spark):
+    feeds_dir, other_dir = _write_feeds(spark, ROWS), _write_feeds(spark, with_rows(sellers=[("s2", None, None, None)]))
+    dest = tempfile.mkdtemp(prefix="store-")
+    run = TableStore(spark, dest).begin(load_inputs("load", LazyFeeds(spark, other_dir)))
+    run.write("sellers", LazyFeeds(spark, other_dir)["sellers"])
+    load_raw_layer(spark, feeds_dir, dest, resume=True)
+    assert [r.seller_id for r in TableStore(spark, dest).read("sellers").collect()] == ["s1"]
+
+
+def test_malformed_csv_rows_are_quarantined(spark):
+    folder, dest = tempfile.mkdtemp(prefix="csv-"), tempfile.mkdtemp(prefix="store-")
+    # Made-up sellers: a line break in a city, a row with a field too few, one too many, and a sound row.
+    lines = {"sellers": ['s1,01037,"sao\npaulo",SP', "s2,01037,short", "s3,01037,long,SP,more", "s4,,,"]}
+    for name in FEED_NAMES:
+        with open(os.path.join(folder, f"{name}.csv"), "w") as out:
+            out.write("\n".join([",".join(FEED_BY_NAME[name].columns), *lines.get(name, [])]) + "\n")
+    counts = {r.table_name: tuple(r)[1:] for r in load_csv_feeds(spark, folder, dest).collect()}
+    assert counts["sellers"] == (4, 2, 2)
+    store = TableStore(spark, dest)
+    assert {r.seller_id: r.seller_city for r in store.read("sellers").collect()} == {"s1": "sao\npaulo", "s4": None}
+    held = sorted((r.reason, r.row.strip()) for r in store.read(QUARANTINE).collect())
+    assert held == [("malformed", "s2,01037,short"), ("malformed", "s3,01037,long,SP,more")]
+
+
 def test_place_names_fold_case_accents_and_padding(spark):
     from vitrine.operators.geo import normalised_place
 

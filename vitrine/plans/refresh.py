@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -148,6 +149,12 @@ def write_raw_layer(
     return done
 
 
+def load_inputs(job: str, feeds: dict[str, DataFrame]) -> str:
+    """Names a job together with the files that it reads, so that a stopped run is only resumed by the same work."""
+    files = sorted(path for name in FEED_NAMES for path in feeds[name].inputFiles())
+    return sha256("\n".join([job, *files]).encode()).hexdigest()[:16]
+
+
 def load_summary(spark: SparkSession, feeds: dict[str, DataFrame], tables: dict[str, StoredTable]) -> DataFrame:
     """Per feed: rows read, rows rejected (quarantined) and rows loaded."""
     rejected = dict(
@@ -163,10 +170,10 @@ def load_summary(spark: SparkSession, feeds: dict[str, DataFrame], tables: dict[
 def load_raw_layer(spark: SparkSession, feeds_dir: str, dest: str, resume: bool = False) -> DataFrame:
     """Load the feeds in `feeds_dir` into the raw tables of the store at `dest`; returns per-feed counts.
 
-    With `resume`, an earlier run that stopped before committing is finished instead of starting over.
+    With `resume`, an earlier run on the same files that stopped before committing is finished instead of starting over.
     """
     feeds = LazyFeeds(spark, feeds_dir)
-    run = TableStore(spark, dest).begin(resume=resume)
+    run = TableStore(spark, dest).begin(load_inputs("load", feeds), resume=resume)
     write_raw_layer(run, feeds)
     tables = run.commit(list(FEED_NAMES) + [QUARANTINE])
     return load_summary(spark, feeds, tables)
@@ -175,13 +182,15 @@ def load_raw_layer(spark: SparkSession, feeds_dir: str, dest: str, resume: bool
 def load_csv_feeds(spark: SparkSession, csv_dir: str, dest: str) -> DataFrame:
     """As `load_raw_layer`, for feeds stored as CSV: `<name>.csv` in `csv_dir`, each a file or a folder of files.
 
-    Each file is parsed once. Rows with a field that does not fit its declared type go to the quarantine as `malformed`.
+    Each file is parsed once. Rows with too few or too many fields, or with one that does not fit its declared type, go to the
+    quarantine as `malformed`.
     """
     run = TableStore(spark, dest).begin()
     parsed, feeds, unreadable = {}, {}, {}
     for name in FEED_NAMES:
         spec = FEED_BY_NAME[name]
-        rows, folder = typed_rows(read_csv_text(spark, f"{csv_dir}/{name}.csv", spec), spec), fresh_folder(spark, f"parsed-{name}")
+        text = read_csv_text(spark, f"{csv_dir}/{name}.csv", spec, malformed="_malformed")
+        rows, folder = typed_rows(text, spec, "_malformed"), fresh_folder(spark, f"parsed-{name}")
         rows.write.parquet(folder)
         parsed[name] = spark.read.schema(rows.schema).parquet(folder)
         feeds[name] = parsed[name].where("unreadable IS NULL").drop("unreadable")
@@ -269,7 +278,7 @@ def build_marts(spark: SparkSession, dest: str, resume: bool = False) -> DataFra
     """Rebuild the twelve marts from the raw tables current in the store at `dest`; returns counts and totals."""
     store = TableStore(spark, dest)
     raw = raw_tables_of(store.read)
-    run = store.begin(resume=resume)
+    run = store.begin(load_inputs("marts", raw), resume=resume)
     write_marts(run, raw)
     tables = run.commit(list(MART_NAMES))
     return mart_summary(spark, tables)
@@ -285,7 +294,7 @@ def full_refresh_of(spark: SparkSession, feeds: dict[str, DataFrame], dest: str,
 
     If any step fails, the previous raw tables and marts all stay current.
     """
-    run = TableStore(spark, dest).begin(resume=resume)
+    run = TableStore(spark, dest).begin(load_inputs("refresh", feeds), resume=resume)
     write_raw_layer(run, feeds)
     raw = raw_tables_of(run.read)
     write_marts(run, raw)

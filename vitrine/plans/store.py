@@ -91,17 +91,18 @@ class TableStore:
             found.append((run, table, path[: -len("/_SUCCESS")]))
         return found
 
-    def begin(self, resume: bool = False) -> StoreRun:
-        """A new run, or with `resume`, the latest run that wrote tables but never committed.
+    def begin(self, inputs: str = "any", resume: bool = False) -> StoreRun:
+        """A new run, or with `resume`, the latest run with the same `inputs` that wrote tables but never committed.
 
-        Runs older than the last commit are not resumed: their tables would replace newer ones.
+        `inputs` names the job and what it reads, in letters and digits: tables made from anything else must not become
+        current. Runs older than the last commit are not resumed either, since their tables would replace newer ones.
         """
         if resume:
             committed = {r.run for r in self._commits()}
-            started = {run for run, _, _ in self._finished_in("*") if run > max(committed, default="")}
+            started = {run for run, _, _ in self._finished_in("*") if run > max(committed, default="") and run.endswith(f"-{inputs}")}
             if started:
                 return StoreRun(self, max(started), resumed=True)
-        run_id = f"{time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+        run_id = f"{time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}-{inputs}"
         return StoreRun(self, run_id)
 
 

@@ -19,25 +19,26 @@ NULL_MARKER = "\u0000\u0001null\u0001\u0000"
 TIMESTAMP = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 
 
-def read_csv_text(spark: SparkSession, path: str, spec: FeedSpec) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, spec: FeedSpec, malformed: str | None = None) -> DataFrame:
     """The CSV files at `path` as text columns named and ordered as `spec` declares.
 
-    Only feeds with free text, which is text of no declared length, can hold line breaks. Files of the others are split.
+    A row with too few or too many fields fails the read. With `malformed`, it is kept instead, with its raw text in a column of
+    that name, which is NULL for all other rows. Any field may hold line breaks, so a file is read by one task: deliver large
+    feeds in many files.
     """
-    free_text = any(isinstance(f.dataType, T.StringType) and f.name not in spec.max_length for f in spec.schema.fields)
-    text_schema = T.StructType([T.StructField(c, T.StringType()) for c in spec.columns])
-    return (
+    text_schema = T.StructType([T.StructField(c, T.StringType()) for c in (*spec.columns, *([malformed] if malformed else []))])
+    reader = (
         spark.read.schema(text_schema)
         .option("header", True)
         .option("enforceSchema", True)
-        .option("multiLine", free_text)
+        .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", NULL_MARKER)
         .option("emptyValue", "")
-        .option("mode", "FAILFAST")
-        .csv(path)
+        .option("mode", "PERMISSIVE" if malformed else "FAILFAST")
     )
+    return (reader.option("columnNameOfCorruptRecord", malformed) if malformed else reader).csv(path)
 
 
 def _typed(text: Column, data_type: T.DataType) -> Column:
@@ -77,9 +78,12 @@ def read_feed_csv(spark: SparkSession, path: str, spec: FeedSpec) -> DataFrame:
     return typed
 
 
-def typed_rows(text: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Every row with its declared types and `unreadable`: the row as JSON if a field does not convert, else NULL."""
+def typed_rows(text: DataFrame, spec: FeedSpec, malformed: str) -> DataFrame:
+    """Every row with its declared types and `unreadable`, which is NULL for sound rows.
+
+    For a row with a field that does not convert it is the row as JSON; for one in the column `malformed`, its raw text.
+    """
     typed = {f.name: _typed(F.col(f.name), f.dataType) for f in spec.schema.fields}
     failed = F.array(*[F.col(name).isNotNull() & value.isNull() for name, value in typed.items()])
-    unreadable = F.when(F.array_contains(failed, True), F.to_json(F.struct(*spec.columns)))
+    unreadable = F.coalesce(F.col(malformed), F.when(F.array_contains(failed, True), F.to_json(F.struct(*spec.columns))))
     return text.select(*[value.alias(name) for name, value in typed.items()], unreadable.alias("unreadable"))
