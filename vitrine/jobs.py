@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine import marts
 from vitrine.marts import rfm
-from vitrine.models import predict
+from vitrine.models import forecast, predict
 from vitrine.operators import dedupe, geo, integrity
 from vitrine.plans import raw_layer as raw_layer_module
 from vitrine.plans import findings, refresh
@@ -216,7 +216,7 @@ def retention_curve(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def first_category_repeat(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Repeat behaviour by the category of each person's first purchase."""
     raw = load(spark, feeds_dir)
-    enriched = _enriched(raw)
+    enriched = cut_lineage(_enriched(raw))  # read three times
     return customers.first_category_repeat(
         _items(raw), enriched, _products(raw), marts.customer_cohorts(enriched)
     )
@@ -229,7 +229,7 @@ def time_to_second_order(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def cohort_ltv_curve(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Cumulative spend per cohort person by months since the cohort month."""
-    enriched = _enriched(load(spark, feeds_dir))
+    enriched = cut_lineage(_enriched(load(spark, feeds_dir)))  # read three times
     return customers.cohort_ltv_curve(enriched, marts.customer_cohorts(enriched))
 
 
@@ -482,6 +482,17 @@ def review_score_model(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return predict.review_score_model(_enriched(load(spark, feeds_dir), count_items_once=True))
 
 
+def weekly_category_items(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Delivered items per category and week of purchase."""
+    raw = load(spark, feeds_dir)
+    return forecast.weekly_category_items(_items(raw), _enriched(raw), _products(raw))
+
+
+def category_demand_forecast(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Items per category in each of the last eight weeks as predicted from all weeks before, beside those sold."""
+    return forecast.category_demand_forecast(weekly_category_items(spark, feeds_dir))
+
+
 def late_delivery_risk(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Probability, from purchase-time facts, that each order arrives after its estimate."""
     return predict.late_delivery_risk(_enriched(load(spark, feeds_dir), count_items_once=True))

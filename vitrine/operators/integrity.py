@@ -64,13 +64,10 @@ def orphan_references(feeds: dict[str, DataFrame]) -> DataFrame:
     """Per declared reference: distinct child rows whose non-NULL reference matches no parent key, and the
     distinct missing values. Feeds are taken after exact copies are dropped."""
     frames = []
-    distinct = {name: feeds[name].distinct() for name in FEED_NAMES}
     for fk in FOREIGN_KEYS:
-        child = distinct[fk.child]
-        parent_keys = (
-            distinct[fk.parent].select(F.col(fk.parent_column).alias(fk.column)).where(F.col(fk.column).isNotNull())
-        )
-        orphans = child.where(F.col(fk.column).isNotNull()).join(parent_keys.distinct(), fk.column, "left_anti")
+        # Orphans are few, so they are found first and only they are reduced to distinct rows.
+        parent_keys = feeds[fk.parent].select(F.col(fk.parent_column).alias(fk.column))
+        orphans = feeds[fk.child].where(F.col(fk.column).isNotNull()).join(parent_keys, fk.column, "left_anti").distinct()
         counts = orphans.agg(
             F.count(F.lit(1)).alias("orphan_rows"), F.count_distinct(fk.column).alias("missing_keys")
         )
