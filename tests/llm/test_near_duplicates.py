@@ -4,8 +4,8 @@ import random
 import numpy as np
 import pytest
 
-from vitrine.llm import jobs
-from vitrine.llm.near_duplicates import _registers, connected_components, estimated_similarity, near_duplicate_groups
+from vitrine.llm import jobs, near_duplicates
+from vitrine.llm.near_duplicates import MISSED, ROWS, _registers, bands_for, connected_components, estimated_similarity, near_duplicate_groups
 
 
 def shingles(text, size):
@@ -48,6 +48,25 @@ def test_small_table(corpus_spark):
     assert sorted(map(tuple, got)) == by_comparing_all(rows, 3, 85)
 
 
+def test_many_texts_around_the_limit_in_small_blocks(corpus_spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 16)
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(120)]
+    rows = []
+    for key in range(150):
+        changed = rng.sample(range(120), rng.choice([2, 3, 4]))
+        rows.append((key, " ".join(f"v{key}" if i in changed else w for i, w in enumerate(words))))
+    docs = corpus_spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(map(tuple, near_duplicate_groups(docs, similarity=0.85, shingle_words=3).collect()))
+    assert got == by_comparing_all(rows, 3, 85)
+    assert len({component for _, _, component, _ in got}) > 10
+
+
+@pytest.mark.parametrize("similarity", [0.7, 0.8, 0.85, 1.0])
+def test_bands_miss_few_pairs_at_the_limit(similarity):
+    assert (1 - similarity**ROWS) ** bands_for(similarity) <= MISSED
+
+
 def test_empty_table(corpus_spark):
     assert near_duplicate_groups(corpus_spark.createDataFrame([], "doc_id string, text string")).collect() == []
 

@@ -6,13 +6,15 @@ first bits behind them, 16 bits in all. Classes that agree in a band of register
 estimated from the registers, corrected for registers that agree by chance, and then checked on the full sets.
 
 A band shared by many classes never yields all their pairs. Each is compared with one hub, the smallest; classes that are
-still in different components after that are compared with a second hub. What is left over is compared in blocks of
-sketches, inside the tasks, so that only pairs that are likely to be similar become rows.
+still in different components after that are compared with a second hub. What is left over is compared in blocks that hold the
+sketches and the full sets, inside the tasks, so that only links that join two components become rows.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -23,11 +25,22 @@ from pyspark.sql import functions as F
 from vitrine.llm.hashing import in_slices, mix, separators, word_hashes
 from vitrine.session import cut_lineage, fresh_folder
 
-BANDS, ROWS = 20, 5  # two texts with a similarity of 0.85 share no band in 1 of 100,000 cases
+ROWS = 5  # registers in a band
+MISSED = 1e-5  # share of the pairs exactly as similar as wanted that may agree in no band
 MANTISSA_BITS = 10
-BLOCK = 256  # classes that a task compares with as many others at a time
+BLOCK = 2048  # classes that a task compares with each other or with as many others
+BLOCK_SHINGLES = 1 << 20  # and their shingles, 8 MiB
 _SLOTS = 1 << 26  # of the filter that finds the texts to be checked: 8 MiB
-_MULTIPLIERS = np.random.default_rng(4).integers(1, 1 << 63, (BANDS * ROWS, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def bands_for(similarity: float) -> int:
+    """How many bands two texts of this similarity need to share one in all but `MISSED` of the cases."""
+    return math.ceil(math.log(MISSED) / math.log(1 - min(similarity, 0.99) ** ROWS))
+
+
+@cache
+def _multipliers(count: int) -> np.ndarray:
+    return np.random.default_rng(4).integers(1, 1 << 63, (count, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def _shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -47,19 +60,19 @@ def _shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
                 yield whole
 
 
-def _registers(shingles: np.ndarray) -> np.ndarray:
+def _registers(shingles: np.ndarray, count: int = 100) -> np.ndarray:
     """For each hash function, the binary logarithm of the smallest hash and the bits behind its leading one."""
-    least = np.full(len(_MULTIPLIERS), (1 << 64) - 1, dtype=np.uint64)
+    least = np.full(count, (1 << 64) - 1, dtype=np.uint64)
     for start in range(0, len(shingles), 2048):
-        np.minimum(least, (shingles[start : start + 2048] * _MULTIPLIERS).min(axis=1), out=least)
+        np.minimum(least, (shingles[start : start + 2048] * _multipliers(count)).min(axis=1), out=least)
     bits = (np.maximum(least >> np.uint64(1), 1)).astype(np.float64).view(np.uint64) >> np.uint64(52 - MANTISSA_BITS)
     return (bits - np.uint64(1023 << MANTISSA_BITS)).astype(np.uint16)
 
 
-def _sketch(shingles: np.ndarray) -> dict:
-    registers = _registers(shingles)
-    bands = np.arange(BANDS, dtype=np.uint64)
-    for row in registers.reshape(BANDS, ROWS).T:
+def _sketch(shingles: np.ndarray, n_bands: int) -> dict:
+    registers = _registers(shingles, n_bands * ROWS)
+    bands = np.arange(n_bands, dtype=np.uint64)
+    for row in registers.reshape(n_bands, ROWS).T:
         bands = mix(bands * np.uint64(0x9E3779B97F4A7C15) + row)
     digest = np.array([len(shingles), len(shingles)], dtype=np.uint64)
     digest += np.array([mix(shingles).sum(), mix(shingles ^ np.uint64(0x5555555555555555)).sum()], dtype=np.uint64)
@@ -72,14 +85,19 @@ def estimated_similarity(registers: np.ndarray, others: np.ndarray, size, other_
     Registers of unrelated sets of n and m elements agree by chance with probability 0.72 * n * m / (n + m) ** 2 in 2 **
     MANTISSA_BITS: the mean width of a register's cell, weighted by how both minima are distributed.
     """
-    return _corrected((registers == others).mean(axis=-1), size, other_size)
-
-
-def _corrected(agree: np.ndarray, size, other_size) -> np.ndarray:
+    agree = (registers == others).mean(axis=-1)
     chance = 0.7213 * size * other_size / (size + other_size) ** 2 / (1 << MANTISSA_BITS)
     return np.clip((agree - chance) / (1 - chance), 0, 1)
 
 
+def _shared(shingles: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """How many shingles a sorted set shares with each of some others. No set is empty."""
+    joined = np.concatenate(others)
+    at = np.minimum(np.searchsorted(shingles, joined), len(shingles) - 1)
+    starts = np.cumsum([0, *map(len, others[:-1])])
+    return np.add.reduceat((shingles[at] == joined).astype(np.int64), starts)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """`node` and `component`, its smallest reachable node, for every node in `links` (columns a and b).
 
@@ -112,12 +130,12 @@ def connected_components(links: DataFrame) -> DataFrame:
 class _Checker:
     """Checks pairs of classes on their full shingle sets."""
 
-    def __init__(self, docs: DataFrame, text: str, size: int, similarity: float, classes: DataFrame):
-        self.docs, self.text, self.size, self.similarity, self.classes = docs, text, size, similarity, classes
-        self.least = similarity - 4 * (similarity * (1 - similarity) / (BANDS * ROWS)) ** 0.5
+    def __init__(self, texts: DataFrame, size: int, similarity: float, classes: DataFrame):
+        self.texts, self.size, self.similarity, self.classes = texts, size, similarity, classes
+        self.least = similarity - 5 * (similarity * (1 - similarity) / (bands_for(similarity) * ROWS)) ** 0.5
 
     def likely(self, pairs: DataFrame) -> DataFrame:
-        """Pairs whose estimate is at most four standard errors below the wanted similarity."""
+        """Pairs whose estimate is at most five standard errors below the wanted similarity."""
         least = self.least
 
         @F.pandas_udf("boolean")
@@ -132,52 +150,56 @@ class _Checker:
         likely = both.where(is_likely("sa.registers", "sb.registers", "sa.shingles", "sb.shingles"))
         return likely.select("a", "b", F.xxhash64("a").alias("place"))
 
-    def likely_in_bands(self, members: DataFrame) -> DataFrame:
-        """As `likely`, for all pairs of `members` (number, band, class, group) that share a band but not a group.
+    def links_in_bands(self, members: DataFrame) -> DataFrame:
+        """Links that join groups, among `members` (number, band, class, group) that share a band but not a group.
 
-        The members of a band are dealt into blocks, and each pair of blocks is compared by one task. Pairs that share
-        several bands are returned for the first of them.
+        The members of a band are dealt into blocks, and each pair of blocks is compared by one task. It estimates the
+        similarity of pairs of different groups, checks the likely ones on their sets, and counts linked groups as one
+        from then on. Pairs that share several bands are compared in the first of them.
         """
-        least, similarity = self.least, self.similarity
-        counts = members.groupBy("band").agg(F.ceil(F.count("class") / BLOCK).alias("blocks"))
-        dealt = members.join(self.classes.select("class", "registers", "shingles"), "class").join(counts, "band")
-        block = F.pmod(F.xxhash64("class"), F.col("blocks"))
-        sketches = F.collect_list(F.struct("class", "group", "registers", "shingles")).alias("members")
-        blocks = dealt.groupBy("number", "band", "blocks", block.alias("block")).agg(sketches)
-        blocks = blocks.select("number", "band", "members", "block", F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))
-        others = blocks.select("band", F.col("other").alias("block"), F.col("block").alias("other"), F.col("members").alias("others"))
-        both = blocks.where("block <= other").join(others, ["band", "block", "other"])
+        least, similarity, percent = self.least, self.similarity, round(self.similarity * 100)
+        sets = _stored(self._sets(members.select("class")).dropDuplicates(["class"]), "shingle-sets")
+        sizes = members.join(self.classes.select("class", "registers", "shingles"), "class")
+        filled = F.greatest(F.count("class") / BLOCK, F.sum("shingles") / BLOCK_SHINGLES)
+        dealt = sizes.join(sizes.groupBy("band").agg(F.ceil(filled).alias("blocks")), "band").join(sets, "class")
+        dealt = dealt.withColumn("block", F.pmod(F.xxhash64("class"), F.col("blocks")))
+        dealt = dealt.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+        pair = [F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
+        compared = F.collect_list(F.struct("class", "group", "block", "registers", "set")).alias("members")
+        blocks = dealt.groupBy("number", "band", *pair).agg(compared, F.min("group").alias("g"), F.max("group").alias("h"))
+
+        def joining(members: pa.StructArray, number: int, one_block: bool) -> Iterator[tuple[bytes, bytes]]:
+            classes = members.field("class").to_pylist()
+            _, groups = np.unique(np.array(members.field("group").to_pylist(), dtype="S16"), return_inverse=True)
+            block = members.field("block").to_numpy()
+            registers = np.frombuffer(b"".join(members.field("registers").to_pylist()), dtype=np.uint16).reshape(len(block), -1)
+            sets = [np.frombuffer(s, dtype=np.uint64) for s in members.field("set").to_pylist()]
+            sizes = np.array([len(s) for s in sets])
+            for i in range(len(sets) - 1):
+                apart = groups[i + 1 :] != groups[i]
+                apart &= np.minimum(sizes[i + 1 :], sizes[i]) >= (similarity - 1e-9) * np.maximum(sizes[i + 1 :], sizes[i])
+                if not one_block:
+                    apart &= block[i + 1 :] != block[i]
+                others = i + 1 + np.flatnonzero(apart)
+                likely = estimated_similarity(registers[others], registers[i], sizes[others], sizes[i]) >= least
+                others = others[likely]
+                earlier = (registers[others, : number * ROWS] == registers[i, : number * ROWS]).reshape(len(others), number, ROWS)
+                others = others[~earlier.all(axis=2).any(axis=1)]
+                if len(others):
+                    shared = _shared(sets[i], [sets[j] for j in others])
+                    for j in others[100 * shared >= percent * (sizes[i] + sizes[others] - shared)]:
+                        if groups[j] != groups[i]:
+                            groups[groups == groups[j]] = groups[i]
+                            yield classes[i], classes[j]
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for place, number, same, *sides in zip(*batch.columns, strict=True):
-                    members, others = (side.values for side in sides)
-                    column = lambda name: [np.array(side.field(name).to_pylist(), dtype="S16") for side in (members, others)]
-                    (groups, other_groups), (classes, other_classes) = column("group"), column("class")
-                    joined = [b"".join(side.field("registers").to_pylist()) for side in (members, others)]
-                    registers = [np.frombuffer(r, dtype=np.uint16).reshape(-1, BANDS, ROWS).transpose(1, 2, 0) for r in joined]
-                    agree = np.zeros((len(members), len(others)), dtype=np.uint8)
-                    apart = groups[:, None] != other_groups
-                    if same.as_py():
-                        apart &= classes[:, None] > other_classes
-                    for band in range(BANDS):
-                        rows = zip(registers[0][band], registers[1][band], strict=True)
-                        equal = sum((a[:, None] == b).view(np.uint8) for a, b in rows)
-                        agree += equal
-                        if band < number.as_py():
-                            apart &= equal < ROWS
-                    sizes, other_sizes = (side.field("shingles").to_numpy().astype(float) for side in (members, others))
-                    sizes = sizes[:, None]
-                    found = apart & (_corrected(agree / (BANDS * ROWS), sizes, other_sizes) >= least)
-                    found &= np.minimum(sizes, other_sizes) >= (similarity - 1e-9) * np.maximum(sizes, other_sizes)
-                    a, b = np.nonzero(found)
-                    columns = [members.field("class").take(pa.array(a)), others.field("class").take(pa.array(b))]
-                    yield pa.RecordBatch.from_arrays([*columns, pa.array([place.as_py()] * len(a), pa.int64())], ["a", "b", "place"])
-
-        place = F.xxhash64("band", "block", "other").alias("place")
-        same = F.expr("block = other").alias("same")
-        blocks = both.select(place, "number", same, "members", "others")
-        return blocks.mapInArrow(compare, "a binary, b binary, place long")
+                for number, one_block, members in zip(*batch.columns, strict=True):
+                    found = [{"a": a, "b": b} for a, b in joining(members.values, number.as_py(), one_block.as_py())]
+                    yield pa.RecordBatch.from_pylist(found, pa.schema([("a", pa.binary()), ("b", pa.binary())]))
+
+        blocks = blocks.where("g < h").select("number", F.expr("low = high"), "members")
+        return _stored(blocks.mapInArrow(compare, "a binary, b binary"), "links")
 
     def _sets(self, wanted: DataFrame) -> DataFrame:
         """The shingle sets of the classes in `wanted`: one text of each is found with a filter of fixed size."""
@@ -188,7 +210,7 @@ class _Checker:
         bits = np.zeros((_SLOTS // 32768, 4096), dtype=np.uint8)
         for part, bitmap in bitmaps.agg(F.bitmap_construct_agg(F.col("slot") % 32768)).collect():
             bits[part] = np.frombuffer(bitmap, dtype=np.uint8)
-        sent, size = self.docs.sparkSession.sparkContext.broadcast(bits.ravel()), self.size
+        sent, size = self.texts.sparkSession.sparkContext.broadcast(bits.ravel()), self.size
 
         def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -200,9 +222,7 @@ class _Checker:
                     {"row": rows.column(2), "set": pa.array([s.tobytes() for s in found], pa.binary())}
                 )
 
-        row = F.xxhash64(self.text)
-        texts = self.docs.select(F.col(self.text).alias("text"), row.alias("row"))
-        found = texts.select("text", slot, "row").mapInArrow(sets, "row long, set binary")
+        found = self.texts.select("text", slot, "row").mapInArrow(sets, "row long, set binary")
         return found.join(wanted, "row").select("class", "set")
 
     def links(self, likely: DataFrame) -> DataFrame:
@@ -227,10 +247,8 @@ class _Checker:
                     if b is None:
                         sets[a] = np.frombuffer(shingles, dtype=np.uint64)
                         continue
-                    small, large = sorted((sets[a], sets[b]), key=len)
-                    at = np.minimum(np.searchsorted(large, small), len(large) - 1)
-                    shared = np.count_nonzero(large[at] == small)
-                    if 100 * shared >= similarity * (len(small) + len(large) - shared):
+                    shared = _shared(sets[a], [sets[b]])[0]
+                    if 100 * shared >= similarity * (len(sets[a]) + len(sets[b]) - shared):
                         found.append({"a": a, "b": b})
                 yield pa.RecordBatch.from_pylist(found, pa.schema([("a", pa.binary()), ("b", pa.binary())]))
 
@@ -256,12 +274,14 @@ def near_duplicate_groups(
     white space, with A-Z in lower case. Texts that are null or have no words belong to no group but their own.
     """
     key_type = docs.schema[key].dataType.simpleString()
+    n_bands = bands_for(similarity)
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(key, text).alias("row"))
 
     def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = _shingle_sets(batch.column(1), shingle_words)
             empty = {"class": None, "registers": None, "bands": None}
-            rows = [{"shingles": len(s)} | (_sketch(s) if len(s) else empty) for s in sets]
+            rows = [{"shingles": len(s)} | (_sketch(s, n_bands) if len(s) else empty) for s in sets]
             columns = pa.RecordBatch.from_pylist(rows, sketch_schema).columns
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *columns], ["key", "row", *sketch_schema.names])
 
@@ -269,11 +289,11 @@ def near_duplicate_groups(
         [("shingles", pa.int64()), ("class", pa.binary()), ("registers", pa.binary()), ("bands", pa.list_(pa.int64()))]
     )
     schema = f"key {key_type}, row long, shingles long, class binary, registers binary, bands array<long>"
-    sketched = _stored(docs.select(key, text, F.xxhash64(text)).mapInArrow(sketches, schema), "sketches")
+    sketched = _stored(texts.mapInArrow(sketches, schema), "sketches")
     sketch = F.struct("row", "shingles", "registers", "bands")
     classes = sketched.where("class IS NOT NULL").groupBy("class").agg(F.min_by(sketch, "row").alias("s"))
     classes = _stored(classes.select("class", "s.*"), "sketch-classes")
-    groups = _groups(classes, _Checker(docs, text, shingle_words, similarity, classes))
+    groups = _groups(classes, _Checker(texts, shingle_words, similarity, classes))
     rows = sketched.select("key", "shingles", "class").join(groups, "class", "left")
     group = F.coalesce("group", "class")
     least = rows.where("class IS NOT NULL").groupBy(group.alias("of")).agg(F.min("key").alias("least"), F.count("key").alias("n"))
@@ -309,4 +329,4 @@ def _groups(classes: DataFrame, checker: _Checker) -> DataFrame:
     pairs = placed.join(bands, "band").where(F.col("class") < F.col("last"))
     groups = joined(checker.links(checker.likely(pairs.select(F.col("class").alias("a"), F.col("last").alias("b")))))
     placed, bands = apart()
-    return joined(checker.links(checker.likely_in_bands(placed.join(bands.select("band"), "band"))))
+    return joined(checker.links_in_bands(placed.join(bands.select("band"), "band")))
