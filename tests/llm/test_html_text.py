@@ -63,6 +63,35 @@ def test_long_discussion_is_not_the_article():
     assert main_text(page) == "The article is short, but it is one, with commas, and sense."
 
 
+@pytest.mark.parametrize("name", ["sidebar", "cookie-notice", "comments", "newsletter"])
+@pytest.mark.parametrize("times", [1, 100])
+def test_boilerplate_of_any_length(name, times):
+    other = f"<div class='{name}'>" + "<p>Other words, of any kind, that nobody wrote for the article.</p>" * times + "</div>"
+    article = "The article itself is a single sentence, with a comma."
+    assert main_text(f"{other}<div><p>{article}</p></div>") == article
+    assert main_text(f"<div><p>{article}</p></div>{other}") == article
+    assert main_text(f"<div class='layout-sidebar'><div><p>{article}</p></div>{other}</div><p>© A company, all rights reserved") == article
+    assert main_text(other) == ""
+
+
+def test_comments_in_articles_of_their_own():
+    comments = "<article class='comment'><p>I do not agree, not at all, with what was said.</p></article>" * 9
+    article = "<article><p>Short text.</p></article>"
+    assert main_text(f"{article}{comments}") == "Short text."
+    assert main_text(f"{article}<div id='comments'>{comments}</div>") == "Short text."
+
+
+def test_all_parts_of_an_article():
+    long = "A long enough sentence, with a comma, of the article. " * 5
+    one, end = f"<p>{long}</p>", "<p>The end.</p>"
+    want = f"{long.strip()}\n{long.strip()}\nThe end."
+    assert main_text(f"<section>{one}</section><section>{one}</section><section>{end}</section>") == want
+    assert main_text(f"<div><div>{one}</div><div>{one}</div><div>{end}</div></div>") == want
+    assert main_text(f"<article>{one}</article><article>{one}</article><article>{end}</article>") == want
+    assert main_text(f"<main><article>{one}{one}</article><section>{end}</section></main>") == want
+    assert main_text("<p>So <math><mi>a</mi><mo>=</mo><mn>1</mn></math> holds.") == "So a=1 holds."
+
+
 def test_columns_of_any_name(corpus_spark):
     pages = corpus_spark.createDataFrame([(1, "<p>a", "b"), (1, None, "b")], "page_id long, html string, text string")
     assert [r.t for r in pages.withColumn("t", extract_text(pages.html)).collect()] == ["a", ""]

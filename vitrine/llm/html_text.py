@@ -2,8 +2,9 @@
 
 Every block of text earns points for its length and its commas, less the share of it that stands in links. It passes
 them to its ancestors, the nearer the more. The element with the most points holds the article; siblings that look like
-parts of it are kept. Elements that say what they are (menus, forms, adverts, comments) take no part. Class names and ids
-can also tell what an element holds besides the article, so one that holds most of the page's text is kept despite its name.
+parts of it are kept. Elements that say what they are (menus, forms, adverts, comments) take no part, however long they are.
+Class names and ids can also tell what an element holds besides the article. So where nothing outside the elements named
+like this looks like an article, one that is built like the wrapper of a whole page is kept despite its name.
 """
 
 from __future__ import annotations
@@ -20,11 +21,12 @@ DEEPEST = 512  # elements nested deeper count as part of the one above, as in br
 
 _INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span "
-    "strike strong sub sup time tt u var wbr".split()
+    "strike strong sub sup time tt u var wbr "
+    "math mi mn mo ms mtext mrow mfrac msqrt mroot msub msup msubsup munder mover munderover semantics annotation".split()
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _DROPPED = set(
-    "head nav footer aside form button select option dialog menu noscript iframe object canvas svg math audio video".split()
+    "head nav footer aside form button select option dialog menu noscript iframe object canvas svg audio video".split()
 )
 _DROPPED_ROLES = set("navigation banner contentinfo complementary search dialog alert menu menubar form".split())
 _DROPPED_NAMES = re.compile(
@@ -34,8 +36,7 @@ _DROPPED_NAMES = re.compile(
     re.IGNORECASE,
 )
 _DISCUSSION = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|respond|replies)(?=$|[\s_-])", re.IGNORECASE)
-#: Shares of the page's unlinked text above which an element is kept despite its name. Discussions can outgrow their article.
-MOST, MOST_OF_DISCUSSION = 0.5, 0.9
+_IMPRINT = re.compile(r"©|\bcopyright\b|\ball rights reserved\b", re.IGNORECASE)
 #: Start tags that end an open element of the kinds given, up to the nearest element of the last column.
 _ENDS = {
     "li": ({"li"}, {"ul", "ol"}),
@@ -71,21 +72,24 @@ def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
-def _share_to_stay(tag: str, attributes: str) -> float:
-    """The share of the page's unlinked text that an element must exceed to be kept, by its class names and id."""
-    share = -1.0
-    if attributes and tag not in ("html", "body", "article", "main"):
-        for name, value in _ATTRIBUTE.findall(attributes):
-            if name.lower() in ("class", "id") and _DROPPED_NAMES.search(value := value.strip("\"'")):
-                share = max(share, MOST_OF_DISCUSSION if _DISCUSSION.search(value) else MOST)
-    return share
+def _named(tag: str, attributes: str) -> re.Pattern | None:
+    """The pattern of boilerplate names that a class name or the id of an element matches, the one of discussions first."""
+    if not attributes or tag in ("html", "body", "main"):
+        return None
+    names = " ".join(value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes) if name.lower() in ("class", "id"))
+    if _DROPPED_NAMES.search(names):
+        if _DISCUSSION.search(names):
+            return _DISCUSSION
+        if tag != "article":
+            return _DROPPED_NAMES
+    return None
 
 
 class _Page:
     """The elements of a page that hold blocks, and its blocks of text in page order."""
 
     def __init__(self, html: str):
-        self.tags, self.parents, self.dropped, self._to_stay = ["#page"], [0], [False], [-1.0]
+        self.tags, self.parents, self.dropped, self._names = ["#page"], [0], [False], [None]
         self.blocks: list[tuple[int, str, float]] = []  # element, text, share of it in links
         self._open, self._text, self._linked, self._links = [0], [], 0, 0
         done = 0
@@ -99,18 +103,34 @@ class _Page:
         self._drop_by_name()
 
     def _drop_by_name(self) -> None:
-        """Drop elements named like boilerplate, with all that they hold, unless most of the page's text is there."""
-        if max(self._to_stay) < 0:
-            return
-        held = [0.0] * len(self.tags)
-        for element, text, linked in self.blocks:
-            held[element] += len(text) * (1 - linked)
-        for element in range(len(held) - 1, 0, -1):
-            held[self.parents[element]] += held[element]
-        for element, share in enumerate(self._to_stay):
-            by_name = share >= 0 and held[element] <= share * held[0]
-            self.dropped[element] |= self.dropped[self.parents[element]] or by_name
-        self.blocks = [block for block in self.blocks if not self.dropped[block[0]]]
+        """Drop elements named like boilerplate, with all that they hold, but for wrappers of the article.
+
+        As long as no block outside them looks like part of an article, the one most like a wrapper loses its name: it
+        holds other such elements, a main heading or an article. Discussions come last, then those with less text.
+        """
+        while any(self._names):
+            outermost, in_article, wrappers = [0], [False], set()
+            for element in range(1, len(self.tags)):
+                parent, is_article = self.parents[element], self.tags[element] in ("article", "main")
+                outermost.append(outermost[parent] or (element if self._names[element] else 0))
+                in_article.append(in_article[parent] or is_article)
+                if outermost[element] != element and (self._names[element] or is_article or self.tags[element] == "h1"):
+                    wrappers.add(outermost[element])
+            held: defaultdict[int, float] = defaultdict(float)
+            found = False
+            for element, text, linked in self.blocks:
+                held[outermost[element]] += len(text) * (1 - linked)
+                sentence = len(text) >= 25 and linked < 0.25 and not _IMPRINT.search(text)
+                found |= not outermost[element] and (in_article[element] or sentence)
+            wrappers = {element for element in wrappers - {0} if held[element]}
+            kept = {0}
+            if wrappers and not found:
+                wrapper = max(wrappers, key=lambda e: (self._names[e] is not _DISCUSSION, held[e], -e))
+                self._names[wrapper] = None
+                kept.add(wrapper)
+            self.blocks = [block for block in self.blocks if outermost[block[0]] in kept]
+            if len(kept) == 1:
+                return
 
     def _add(self, text: str) -> None:
         if text and not self.dropped[self._open[-1]]:
@@ -152,7 +172,7 @@ class _Page:
             self.tags.append(tag)
             self.parents.append(parent)
             self.dropped.append(self.dropped[parent] or _is_boilerplate(tag, attributes, in_article))
-            self._to_stay.append(_share_to_stay(tag, attributes))
+            self._names.append(_named(tag, attributes))
             self._open.append(len(self.tags) - 1)
 
     def ancestors(self, element: int) -> list[int]:
@@ -184,10 +204,14 @@ def main_text(html: str | None) -> str:
     kept = {best}
     marked = [i for i in [best, *page.ancestors(best)] if page.tags[i] in ("article", "main")]
     if marked:
-        kept = {marked[0]}
+        kept = {marked[-1]}
+        kept |= {e for e in points if points[e] and page.tags[e] == "article" and page.parents[e] == page.parents[marked[-1]]}
     else:
         siblings = {e for e in points if e and page.parents[e] == page.parents[best]}
-        kept |= {e for e in siblings if points[e] >= max(2, 0.2 * points[best])}
+        parts = {e for e in siblings if points[e] >= max(2, 0.2 * points[best])}
+        if len(parts | kept) > 1 and page.tags[page.parents[best]] not in ("#page", "html", "body"):
+            parts = siblings
+        kept |= parts | {e for e in siblings if page.tags[e] == page.tags[best] == "section"}
         kept |= {
             element
             for element, text, linked in page.blocks
