@@ -288,6 +288,12 @@ def category_sales_trend(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return sales.category_sales_trend(_items(raw), _enriched(raw), _products(raw))
 
 
+def sales_cube(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Sales totals for every choice of month, customer state, category and payment type, for dashboards with filters."""
+    raw = load(spark, feeds_dir)
+    return sales.sales_cube(_items(raw), _enriched(raw), _products(raw))
+
+
 def cross_sell_pairs(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Delivered orders holding each unordered pair of distinct categories."""
     raw = load(spark, feeds_dir)

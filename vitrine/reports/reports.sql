@@ -103,6 +103,21 @@ SELECT CAST(date_trunc('month', order_purchase_timestamp) AS TIMESTAMP) AS month
 FROM delivered_items
 GROUP BY 1, 2
 
+-- name: sales_cube
+SELECT concat_ws(',', CASE WHEN grouping(month) = 0 THEN 'month' END,
+                 CASE WHEN grouping(customer_state) = 0 THEN 'customer_state' END,
+                 CASE WHEN grouping(category) = 0 THEN 'category' END,
+                 CASE WHEN grouping(payment_type) = 0 THEN 'payment_type' END) AS filters,
+       month, customer_state, category, payment_type, count(DISTINCT order_id) AS orders,
+       count(DISTINCT customer_unique_id) AS people, count(*) AS items, CAST(sum(price) AS DECIMAL(30, 2)) AS revenue
+FROM (
+    SELECT i.order_id, i.price, i.category, e.customer_unique_id, e.customer_state, e.payment_type,
+           CAST(date_trunc('month', e.order_purchase_timestamp) AS TIMESTAMP) AS month
+    FROM delivered_items i JOIN orders_enriched e ON e.order_id = i.order_id
+) lines
+GROUP BY CUBE (month, customer_state, category, payment_type)
+HAVING count(*) > 0
+
 -- name: cross_sell_pairs
 SELECT a.category AS category_a, b.category AS category_b, count(*) AS orders
 FROM (SELECT DISTINCT order_id, category FROM delivered_items) a

@@ -16,6 +16,7 @@ from vitrine.marts.satisfaction import on_time
 FUNNEL_STAGES = ("created", "approved", "shipped", "delivered")
 LEADER_MEASURES = ("orders", "revenue", "avg_item_price", "avg_review_score")
 CREDIT_CARD = "credit_card"
+CUBE_DIMENSIONS = ("month", "customer_state", "category", "payment_type")
 
 
 def executive_kpis(enriched: DataFrame) -> DataFrame:
@@ -90,6 +91,7 @@ def category_items(items: DataFrame, enriched: DataFrame, products: DataFrame) -
         "order_id",
         "customer_unique_id",
         "customer_state",
+        "payment_type",
         month_start(F.col("order_purchase_timestamp")).alias("month"),
     )
     cats = products.select("product_id", category_of().alias("category"))
@@ -110,6 +112,36 @@ def category_sales_trend(items: DataFrame, enriched: DataFrame, products: DataFr
     )
 
 
+def sales_cube(items: DataFrame, enriched: DataFrame, products: DataFrame) -> DataFrame:
+    """Delivered orders, people, items and item revenue for every set of dimensions and each combination of their values.
+
+    `filters` names the dimensions of a row's set; the others are NULL in it. People and orders are counted once per row
+    without distinct counts: all sets are first summed per person, which leaves one row for each to count. An order has
+    one line per category, so its lines are counted where the category is a dimension, and only its first one elsewhere.
+    """
+    lines = (
+        category_items(items, enriched, products)
+        .groupBy("order_id", "customer_unique_id", *CUBE_DIMENSIONS)
+        .agg(F.count(F.lit(1)).alias("_items"), F.sum("price").alias("_revenue"))
+    )
+    of_order = Window.partitionBy("order_id").orderBy("category")
+    lines = lines.withColumn("_first", (F.row_number().over(of_order) == 1).cast("long"))
+    sets = [[d for i, d in enumerate(CUBE_DIMENSIONS) if chosen >> i & 1] for chosen in range(1 << len(CUBE_DIMENSIONS))]
+    person = F.col("customer_unique_id")
+    per_person = lines.groupingSets([[*map(F.col, s), person] for s in sets], *CUBE_DIMENSIONS, person).agg(
+        F.concat_ws(",", *(F.when(F.grouping(d) == 0, d) for d in CUBE_DIMENSIONS)).alias("filters"),
+        F.when(F.grouping("category") == 0, F.count(F.lit(1))).otherwise(F.sum("_first")).alias("_orders"),
+        F.sum("_items").alias("_items"),
+        F.sum("_revenue").alias("_revenue"),
+    )
+    return per_person.groupBy("filters", *CUBE_DIMENSIONS).agg(
+        F.sum("_orders").alias("orders"),
+        F.count("customer_unique_id").alias("people"),
+        F.sum("_items").alias("items"),
+        F.sum("_revenue").cast(TOTAL_TYPE).alias("revenue"),
+    )
+
+
 def cross_sell_pairs(items: DataFrame, enriched: DataFrame, products: DataFrame, min_orders: int = 1) -> DataFrame:
     """Delivered orders holding each unordered pair of distinct categories (pairs in at least `min_orders` orders).
 
