@@ -6,11 +6,13 @@ import tempfile
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from fixture import ROWS, feeds, ts
 from vitrine.operators import integrity
+from vitrine.operators.dedupe import dedupe_by_key, dedupe_repeated_keys
 from vitrine.operators.deletes import DeleteRefused, delete_orders, delete_reviews, retire_categories
-from vitrine.plans.raw_layer import raw_layer
+from vitrine.plans.raw_layer import missing_parents, raw_layer, split_orphans
 from vitrine.plans.refresh import QUARANTINE, full_refresh, load_csv_feeds, load_inputs, load_raw_layer
 from vitrine.plans.store import TableStore
 from vitrine.schemas import FEED_BY_NAME, FEED_NAMES
@@ -212,3 +214,23 @@ def test_place_names_fold_case_accents_and_padding(spark):
     df = spark.createDataFrame([(n,) for n in names], "city string")
     folded = [r.n for r in df.select(normalised_place("city").alias("n")).collect()]
     assert folded == ["sao paulo", "sao paulo", "sao paulo", "sao paulo", "ribeirao preto"]
+
+
+def test_load_shuffles_only_keys_that_repeat_or_lack_a_parent(spark):
+    rows = [("a", 1, "x"), ("a", 1, "x"), ("a", 1, "b"), ("a", 2, None), ("b", 1, "x"), ("c", 1, "x"), ("c", 1, None)]
+    payments = spark.createDataFrame(rows, "order_id string, payment_sequential int, payment_type string")
+    payments = payments.select("*", F.lit(1).alias("payment_installments"), F.lit(2).cast("decimal(10,2)").alias("payment_value"))
+    spec = FEED_BY_NAME["order_payments"]
+    unique = dedupe_repeated_keys(payments, spec)
+    assert sorted(unique.collect(), key=str) == sorted(dedupe_by_key(payments, spec).collect(), key=str)
+    orders = spark.createDataFrame([("a",), ("b",)], "order_id string")
+    kept, orphans = split_orphans(payments, missing_parents(payments, [("order_id", orders)]))
+    assert sorted(r.order_id for r in kept.collect()) == ["a", "a", "a", "a", "b"]
+    assert [(r.order_id, r.reason) for r in orphans.collect()] == [("c", "missing_order_id")] * 2
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables of any size
+    try:
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "hashpartitioning" not in plan and "SortMergeJoin" not in plan

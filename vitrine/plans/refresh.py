@@ -4,8 +4,8 @@ All three write through a `TableStore`, so the previous tables stay current unti
 written, and a run that stopped can be resumed: tables it finished are kept and only the rest are written.
 
 The load writes parents before children and checks each child's references against the *written* parent tables,
-so no table is recomputed from the feeds for its children. The deduplicated rows of a child are checkpointed once
-and split into loaded and rejected rows from that copy.
+so no table is recomputed from the feeds for its children. Whole rows are only shuffled into the files' order: repeated
+keys and missing parents are found from the key columns alone, and they are few.
 """
 
 from __future__ import annotations
@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine import marts
-from vitrine.operators.dedupe import dedupe_by_key
+from vitrine.operators.dedupe import dedupe_repeated_keys
 from vitrine.operators.validation import split_valid
-from vitrine.plans.raw_layer import REFERENCES_BY_CHILD, backfill_categories, check_references, row_counts
+from vitrine.plans.raw_layer import REFERENCES_BY_CHILD, backfill_categories, missing_parents, row_counts, split_orphans
 from vitrine.plans.store import StoredTable, StoreRun, TableStore
 from vitrine.schemas import FEED_BY_NAME, FEED_NAMES, PRODUCT_CATEGORIES, FeedSpec
-from vitrine.session import cut_lineage, fresh_folder, work_root
+from vitrine.session import fresh_folder, work_root
 from vitrine.sources.csv import read_csv_text, typed_rows
 from vitrine.sources.feeds import LazyFeeds
 
@@ -117,26 +117,23 @@ def write_raw_layer(
     written: dict[str, DataFrame] = {}
     rejects: dict[str, list[DataFrame]] = {}
 
-    def prepare(name: str) -> DataFrame:
+    def write(name: str) -> StoredTable:
+        if name in done and QUARANTINE in done:
+            return done[name]
         spec = FEED_BY_NAME[name]
         passed, first_rejects = split_valid(feeds[name], spec)
         rejects[name] = [reason_rows(first_rejects, name)]
         if unreadable is not None:
             rejects[name].append(unreadable[name])
-        unique = dedupe_by_key(passed, spec)
+        if name in done and name not in REFERENCES_BY_CHILD:
+            return done[name]
+        kept = dedupe_repeated_keys(passed, spec)
         if name == PRODUCT_CATEGORIES.name:
-            unique = backfill_categories(unique, split_valid(feeds["products"], FEED_BY_NAME["products"])[0])
-        if name not in REFERENCES_BY_CHILD:
-            return unique
-        if QUARANTINE not in done:
-            unique = cut_lineage(unique)
-        refs = [(column, written[parent].select(pcol)) for column, parent, pcol in REFERENCES_BY_CHILD[name]]
-        kept, orphans = check_references(unique, refs)
-        rejects[name].append(reason_rows(orphans, name))
-        return kept
-
-    def write(name: str) -> StoredTable:
-        kept = prepare(name)
+            kept = backfill_categories(kept, split_valid(feeds["products"], FEED_BY_NAME["products"])[0])
+        if name in REFERENCES_BY_CHILD:
+            refs = [(column, written[parent].select(pcol)) for column, parent, pcol in REFERENCES_BY_CHILD[name]]
+            kept, orphans = split_orphans(kept, missing_parents(passed, refs))
+            rejects[name].append(reason_rows(orphans, name))
         return done[name] if name in done else run.write(name, kept, RAW_SORT.get(name))
 
     for level in RAW_LEVELS:

@@ -135,7 +135,7 @@ class StoreRun:
         path = f"{self.store.root}/data/{self.run_id}/{name}-{uuid.uuid4().hex[:8]}"
         if sort_by:
             df = df.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
         table = StoredTable(name, path, self.spark.read.parquet(path).count())
         self._done[name] = table
         return table
