@@ -26,3 +26,12 @@ def test_people_and_orders_count_once(spark):
     assert found["payment_type", None, None, None] == (1, 1, 1, 1)
     assert found["customer_state,category", "SP", "books", None] == (2, 2, 2, 5)
     assert sales_cube(items.limit(0), enriched, products).collect() == []
+
+
+def test_rows_are_not_shuffled_once_for_each_set(spark):
+    orders = "order_id string, customer_unique_id string, customer_state string, payment_type string, order_status string"
+    enriched = spark.createDataFrame([], orders + ", order_purchase_timestamp timestamp_ntz")
+    items = spark.createDataFrame([], "order_id string, product_id string, price decimal(10, 2)")
+    cube = sales_cube(items, enriched, spark.createDataFrame([], "product_id string, category_english string"))
+    plan = cube._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan and plan.index("Generate") < plan.index("RepartitionByExpression")

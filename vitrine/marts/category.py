@@ -41,7 +41,8 @@ def delivered_items(items: DataFrame, enriched: DataFrame, products: DataFrame)
         "review_score",
     )
     cats = products.select("product_id", category_of().alias("category"))
-    return items.join(orders, "order_id").join(cats, "product_id")
+    # By order last: what is then summed per order needs no further shuffle.
+    return items.join(cats, "product_id").join(orders, "order_id")
 
 
 def category_performance(items: DataFrame, enriched: DataFrame, products: DataFrame) -> DataFrame:

@@ -95,7 +95,8 @@ def category_items(items: DataFrame, enriched: DataFrame, products: DataFrame) -
         month_start(F.col("order_purchase_timestamp")).alias("month"),
     )
     cats = products.select("product_id", category_of().alias("category"))
-    return items.join(orders, "order_id").join(cats, "product_id")
+    # By order last: what is then summed per order needs no further shuffle.
+    return items.join(cats, "product_id").join(orders, "order_id")
 
 
 def category_sales_trend(items: DataFrame, enriched: DataFrame, products: DataFrame) -> DataFrame:
@@ -126,13 +127,17 @@ def sales_cube(items: DataFrame, enriched: DataFrame, products: DataFrame) -> Da
     )
     of_order = Window.partitionBy("order_id").orderBy("category")
     lines = lines.withColumn("_first", (F.row_number().over(of_order) == 1).cast("long"))
-    sets = [[d for i, d in enumerate(CUBE_DIMENSIONS) if chosen >> i & 1] for chosen in range(1 << len(CUBE_DIMENSIONS))]
-    person = F.col("customer_unique_id")
-    per_person = lines.groupingSets([[*map(F.col, s), person] for s in sets], *CUBE_DIMENSIONS, person).agg(
-        F.concat_ws(",", *(F.when(F.grouping(d) == 0, d) for d in CUBE_DIMENSIONS)).alias("filters"),
-        F.when(F.grouping("category") == 0, F.count(F.lit(1))).otherwise(F.sum("_first")).alias("_orders"),
-        F.sum("_items").alias("_items"),
-        F.sum("_revenue").alias("_revenue"),
+    of_person = lines.groupBy("customer_unique_id", *CUBE_DIMENSIONS).agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("_first").alias("_first"), F.sum("_items").alias("_items"), F.sum("_revenue").alias("_revenue")
+    )
+    # A person's rows are brought together before they are repeated for each set, so the repeated rows stay where they are.
+    sets = F.explode(F.sequence(F.lit(0), F.lit((1 << len(CUBE_DIMENSIONS)) - 1))).alias("_set")
+    each = of_person.repartition("customer_unique_id").select("*", sets)
+    chosen = {d: F.col("_set").bitwiseAND(F.lit(1 << i)) != 0 for i, d in enumerate(CUBE_DIMENSIONS)}
+    each = each.withColumns({"_orders": F.when(chosen["category"], F.col("_lines")).otherwise(F.col("_first"))} | {d: F.when(c, F.col(d)) for d, c in chosen.items()})
+    per_person = each.groupBy("customer_unique_id", "_set", *CUBE_DIMENSIONS).agg(
+        F.concat_ws(",", *(F.when(c, F.lit(d)) for d, c in chosen.items())).alias("filters"),
+        *(F.sum(c).alias(c) for c in ("_orders", "_items", "_revenue")),
     )
     return per_person.groupBy("filters", *CUBE_DIMENSIONS).agg(
         F.sum("_orders").alias("orders"),
