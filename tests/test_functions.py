@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.functions import global_rank, month_start, months_between, ntile_from_rank, round_ratio, week_start
+from vitrine.functions.ranking import rank_within
 
 
 def test_round_ratio_halves_away_from_zero(spark):
@@ -74,3 +75,11 @@ def test_hour_start_ignores_session_zone(spark):
         assert hours == [dt.datetime(2017, 10, 15, 0, 0), dt.datetime(2018, 2, 17, 23, 0)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_ranked_rows_stay_in_place(spark):
+    rows = spark.createDataFrame([("a", 3), ("a", 1), ("b", 2)], "month string, v int")
+    ranked = rank_within(rows, "month", [F.col("v")], "rank", "total")
+    assert sorted((r.month, r.v, r.rank, r.total) for r in ranked.collect()) == [("a", 1, 1, 2), ("a", 3, 2, 2), ("b", 2, 1, 1)]
+    plan = ranked._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert "rightHint=(strategy=broadcast)" in next(line for line in plan if "Join" in line)

@@ -44,10 +44,13 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str, total_col
 
 
 def rank_within(df: DataFrame, group: str, order: Sequence[Column], rank_col: str, total_col: str) -> DataFrame:
-    """As `global_rank`, with ranks and row counts per value of `group`; a group of any size is spread over many tasks."""
+    """As `global_rank`, with ranks and row counts per value of `group`; a group of any size is spread over many tasks.
+
+    `group` must have few values, such as months: one row for each is sent to all tasks, and the ranked rows stay in place.
+    """
     ranked = global_rank(df, [F.col(group), *order], rank_col)
     groups = ranked.groupBy(group).agg(F.min(rank_col).alias("_first"), F.count(rank_col).alias(total_col))
-    return ranked.join(groups, group).withColumn(rank_col, F.col(rank_col) - F.col("_first") + 1).drop("_first")
+    return ranked.join(F.broadcast(groups), group).withColumn(rank_col, F.col(rank_col) - F.col("_first") + 1).drop("_first")
 
 
 def ntile_from_rank(rank: Column, total: Column, buckets: int) -> Column:
