@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitrine.operators.dedupe import merge_new_keys
 from vitrine.operators.deletes import ORDER_TABLES, delete_orders, delete_reviews, retire_categories
 from vitrine.plans.store import TableStore
+from vitrine.session import stored_keys
 
 CHANGE_SCHEMA = "table_name string, rows_before bigint, rows_deleted bigint, rows_after bigint"
 
@@ -23,6 +24,8 @@ def apply_order_deletions(spark: SparkSession, store_root: str, review_ids: Data
     store = TableStore(spark, store_root)
     before = {name: store.current()[name] for name in ORDER_TABLES}
     tables = {name: store.read(name) for name in ORDER_TABLES}
+    review_ids, _ = stored_keys(review_ids.select("review_id").distinct())
+    order_ids, _ = stored_keys(order_ids.select("order_id").distinct())
     tables["order_reviews"] = delete_reviews(tables["order_reviews"], review_ids)
     tables = delete_orders(tables, order_ids)
     run = store.begin()
