@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from vitrine.plans.store import TableStore
 from vitrine.schemas import FEED_BY_NAME, FEED_NAMES, FOREIGN_KEYS
-from vitrine.session import cut_lineage
+from vitrine.session import stored_keys
 
 RESULT = "request int, table_name string, requested bigint, refused boolean, deleted bigint, cascaded bigint"
 
@@ -63,7 +63,7 @@ def apply_delete_requests(spark: SparkSession, dest: str, requests: Sequence[Del
     for number, request in enumerate(requests, 1):
         key = FEED_BY_NAME[request.table].key[0]
         named = request.keys(tables).select(key).distinct()
-        keys = cut_lineage(tables[request.table].select(key).join(named, key, "left_semi"))
+        keys, _ = stored_keys(tables[request.table].select(key).join(named, key, "left_semi"))
         requested = keys.count()
         outcome = delete_rows(tables, request.table, keys)
         if outcome is not None and requested:
