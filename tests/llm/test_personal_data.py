@@ -81,6 +81,15 @@ def test_words_that_reveal_a_value_are_removed(corpus_spark):
     assert found.count() == len(rows)
 
 
+def test_revealing_words_are_found_far_from_the_value(corpus_spark):
+    between = "and so on " * 50
+    rows = [(i, f"Ambrosia {between}+44 20 7946 0000 {between}AMBROSIA") for i in range(4)]  # made up for the test
+    rows += [(10 + i, "You may call today, and so on") for i in range(30)]
+    texts = {r.doc_id: r.personal.text for r in find_personal_data(corpus_spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert texts[0] == f"[TERM] {between}[PHONE] {between}[TERM]"
+    assert texts[10] == rows[4][1]
+
+
 def test_empty_table(corpus_spark):
     assert find_personal_data(corpus_spark.createDataFrame([], "doc_id long, text string")).collect() == []
 

@@ -1,10 +1,10 @@
 """Finds personal data in texts, and words that give it away, with DataFrame functions only.
 
-E-mail addresses, IP addresses, card and phone numbers are found by patterns. A word beside such a value can reveal it as
+E-mail addresses, IP addresses, card and phone numbers are found by patterns. A word in the same text can reveal it as
 surely as the value itself, for instance the name that always stands before one phone number. How strongly a word reveals
 a value is estimated from the corpus: the information that the word gives about the value (their pointwise mutual
 information over documents), as a share of all the information in the value. Words above a threshold are removed
-wherever they stand near the value, and the values themselves are generalised to their kind.
+everywhere in the documents that hold the value, and the values themselves are generalised to their kind.
 """
 
 from __future__ import annotations
@@ -29,7 +29,6 @@ _PATTERNS = {
 }
 KINDS = [*_PATTERNS, "term"]
 _IP_PART = r"0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
-_WORD = r"(?<=[^\p{L}])\p{L}{4,}+(?=[^\p{L}])"
 _SPAN = "struct<start: int, kind: int, end: int, value: string>"
 
 
@@ -55,7 +54,7 @@ def _is_valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _matches(text: Column, pattern: str, kind: str) -> Column:
+def _matches(text: Column, pattern: Column, kind: str) -> Column:
     """All matches of `pattern` in `text` with their places, counted in code points.
 
     Spark's functions return the matches or the parts between them, not their places, so the lengths are summed up.
@@ -63,7 +62,7 @@ def _matches(text: Column, pattern: str, kind: str) -> Column:
     none = F.array().cast(f"array<{_SPAN}>")
     parts = F.zip_with(
         F.split(text, pattern, -1),
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+        F.regexp_extract_all(text, pattern, F.lit(0)),
         lambda between, value: F.struct(F.length(between).alias("before"), value.alias("value")),
     )
 
@@ -88,62 +87,40 @@ def personal_values(text: Column) -> Column:
     """
     none = F.array().cast(f"array<{_SPAN}>")
     has = {"email": text.contains("@"), "phone": text.contains("+"), "card": text.rlike("[0-9]"), "ip": text.rlike(r"[0-9]\.[0-9]")}
-    found = [F.when(has[kind], _matches(text, pattern, kind)).otherwise(none) for kind, pattern in _PATTERNS.items()]
+    found = [F.when(has[kind], _matches(text, F.lit(pattern), kind)).otherwise(none) for kind, pattern in _PATTERNS.items()]
     return F.array_sort(F.concat(*found))
 
 
-def _neighbours(text: Column, values: Column, reach: int) -> Column:
-    """For each value, the words of four or more letters within `reach` characters of it, as pairs of value and word."""
-    padded = F.concat(F.lit(" "), text, F.lit(" "))  # moves all places by one
-
-    def words(part: Column, offset: Column) -> Column:
-        return F.transform(
-            _matches(part, _WORD, "term"),
-            lambda w: F.struct(
-                (w.start + offset).alias("start"), w.kind.alias("kind"), (w.end + offset).alias("end"), F.lower(w.value).alias("value")
-            ),
-        )
-
-    def of_value(value: Column) -> Column:
-        first = F.greatest(value.start + 1 - reach, F.lit(0))
-        before = words(F.substr(padded, first + 1, value.start + 2 - first), first - 1)
-        after = words(F.substr(padded, value.end + 1, F.lit(reach + 1)), value.end - 1)
-        alone = F.filter(
-            F.concat(before, after), lambda w: ~F.exists(values, lambda v: (v.start < w.end) & (w.start < v.end))
-        )
-        entity = F.concat_ws(":", value.kind, F.lower(value.value))
-        return F.transform(alone, lambda w: F.struct(entity.alias("entity"), w.alias("word")))
-
-    return F.flatten(F.transform(values, of_value))
-
-
-def revealing_words(
-    docs: DataFrame, row: Column, text: str, min_documents: int, min_disclosure: float, reach: int
-) -> DataFrame:
-    """Words near personal values that reveal them: `row` and `words`, an array of spans, for rows that have any."""
+def revealing_words(docs: DataFrame, row: Column, text: str, min_documents: int, min_disclosure: float) -> DataFrame:
+    """Words that reveal a personal value of the same text: `row` and `words`, in lower case, for rows that have any."""
     spark = docs.sparkSession
-    values = docs.select(row.alias("row"), F.col(text).alias("text"), personal_values(F.col(text)).alias("values"))
-    values = values.where(F.size("values") > 0).select("row", "values", _neighbours(F.col("text"), F.col("values"), reach).alias("near"))
-    folder = fresh_folder(spark, "personal-values")  # small beside the texts, and read four times
+    words = F.array_distinct(F.filter(F.split(F.lower(F.col(text)), r"[^\p{L}]+"), lambda word: F.length(word) >= 4))
+    entities = F.transform(personal_values(F.col(text)), lambda v: F.concat_ws(":", v.kind, F.lower(v.value)))
+    values = docs.select(row.alias("row"), F.explode(F.array_distinct(entities)).alias("entity"))
+    folder = fresh_folder(spark, "personal-values")  # small beside the texts, and read several times
     values.write.parquet(folder)
     values = spark.read.schema(values.schema).parquet(folder)
 
-    near = values.select("row", F.explode("near").alias("near")).select("row", "near.*")
-    together = near.select("row", "entity", F.col("word.value").alias("term")).distinct().groupBy("entity", "term")
-    together = together.agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= min_documents)
-    entity = F.transform("values", lambda v: F.concat_ws(":", v.kind, F.lower(v.value)))
-    entities = values.select(F.explode(F.array_distinct(entity)).alias("entity")).groupBy("entity")
-    words = F.array_distinct(F.split(F.lower(F.col(text)), r"[^\p{L}]+"))
-    terms = docs.select(F.explode(words).alias("term")).where(F.length("term") >= 4).groupBy("term")
+    # A value in fewer documents cannot stand with any word in enough of them.
+    known = values.groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity")).where(F.col("with_entity") >= min_documents)
+    held = values.distinct().join(known.select("entity"), "entity").groupBy("row").agg(F.collect_list("entity").alias("entities"))
+    texts = docs.select(row.alias("row"), words.alias("terms")).join(held, "row").dropDuplicates(["row"])
+    near = texts.select("row", "terms", F.explode("entities").alias("entity")).select("row", "entity", F.explode("terms").alias("term"))
+    together = near.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= min_documents)
+    terms = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
     rows = F.lit(float(max(docs.count(), 1)))
 
-    counted = together.join(entities.agg(F.count(F.lit(1)).alias("with_entity")), "entity")
-    counted = counted.join(terms.agg(F.count(F.lit(1)).alias("with_term")), "term")
+    counted = together.join(known, "entity").join(terms, "term")
     shared = F.log2(F.col("both") * rows / (F.col("with_entity") * F.col("with_term")))
     revealing = counted.where(shared >= min_disclosure * F.log2(rows / F.col("with_entity")))
     revealing = revealing.where(F.col("with_entity") < rows).select("entity", "term")
-    found = near.withColumn("term", F.col("word.value")).join(revealing, ["entity", "term"])
-    return found.groupBy("row").agg(F.collect_set("word").alias("words"))
+    return near.join(revealing, ["entity", "term"]).groupBy("row").agg(F.collect_set("term").alias("words"))
+
+
+def _places(text: Column, words: Column, values: Column) -> Column:
+    """Where any of `words` stands in `text` as a whole word, outside `values`."""
+    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(words, "|"), F.lit(r")(?!\p{L})"))
+    return F.filter(_matches(text, pattern, "term"), lambda w: ~F.exists(values, lambda v: (v.start < w.end) & (w.start < v.end)))
 
 
 def _generalised(text: Column, spans: Column) -> Column:
@@ -168,22 +145,22 @@ def find_personal_data(
     key: str = "doc_id",
     min_documents: int = 3,
     min_disclosure: float = 0.9,
-    reach: int = 60,
 ) -> DataFrame:
     """`docs` with the column `personal`: a struct of `spans`, in text order, and `text`, generalised.
 
-    Spans are those of `personal_values` and, with kind "term", words within `reach` characters of a value that give away
-    `min_disclosure` of the information in it and stand near it in at least `min_documents` rows. A null text counts as
-    empty. Rows that are equal in `key` and `text` get equal results. A column of `docs` named `personal` is replaced.
+    Spans are those of `personal_values` and, with kind "term", all words of four or more letters that give away
+    `min_disclosure` of the information in a value of their text and share at least `min_documents` rows with it, wherever they
+    stand. A null text counts as empty. Rows that are equal in `key` and `text` get equal results. A column of `docs` named `personal` is replaced.
     """
     row = F.xxhash64(F.col(key), F.col(text))
-    words = revealing_words(docs, row, text, min_documents, min_disclosure, reach)
+    words = revealing_words(docs, row, text, min_documents, min_disclosure)
     words = words.select(F.col("row").alias("personal_row"), F.col("words").alias("personal_words"))
     value = F.coalesce(F.col(text), F.lit(""))
     found = docs.withColumn("personal", F.struct(row.alias("row"), personal_values(value).alias("values")))
     joined = found.join(words, F.col("personal.row") == F.col("personal_row"), "left")
     none = F.array().cast(f"array<{_SPAN}>")
-    spans = F.array_sort(F.concat("personal.values", F.coalesce("personal_words", none)))
+    places = F.when(F.col("personal_words").isNotNull(), _places(value, F.col("personal_words"), F.col("personal.values"))).otherwise(none)
+    spans = F.array_sort(F.concat("personal.values", places))
     joined = joined.withColumn("personal", spans).drop("personal_row", "personal_words")
     result = F.struct(F.col("personal").alias("spans"), _generalised(value, F.col("personal")).alias("text"))
     return joined.withColumn("personal", result)
