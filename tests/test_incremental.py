@@ -6,10 +6,10 @@ from decimal import Decimal as D
 import pytest
 
 from fixture import ROWS, feeds, ts
-from vitrine.plans.incremental import incremental_refresh
+from vitrine.plans.incremental import _merge, incremental_refresh
 from vitrine.plans.refresh import MART_NAMES, QUARANTINE, full_refresh_of
 from vitrine.plans.store import TableStore
-from vitrine.schemas import FEED_NAMES
+from vitrine.schemas import CUSTOMERS, FEED_NAMES
 
 EARLIER = {name: list(rows) for name, rows in ROWS.items()} | {
     "order_headers": [
@@ -73,3 +73,17 @@ def test_failed_delivery_changes_nothing(spark):
         broken = feeds(spark, DELIVERY)["customers"].selectExpr("raise_error('broken file') AS customer_id", "* EXCEPT (customer_id)")
         incremental_refresh(spark, dest, {"customers": broken})
     assert TableStore(spark, dest).current() == before
+
+
+def test_stored_rows_are_not_shuffled_to_take_in_a_delivery(spark):
+    stored = feeds(spark, ROWS)["customers"]
+    delivered = feeds(spark, DELIVERY)["customers"].where("customer_id IS NOT NULL")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if the tables were large
+    try:
+        merged = _merge(stored, stored.limit(0).selectExpr("*", "'' AS reason"), delivered, CUSTOMERS, {})
+        plan = merged.table._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "Exchange hashpartitioning" not in plan
+    assert {"c4", "c5"} <= {r.customer_id for r in merged.table.collect()}

@@ -30,7 +30,7 @@ from vitrine.plans.raw_layer import REFERENCES_BY_CHILD, check_references
 from vitrine.plans.refresh import MART_NAMES, MART_SORT, QUARANTINE, RAW_SORT, reason_rows, waiting_rows, write_together
 from vitrine.plans.store import StoreRun, TableStore
 from vitrine.schemas import FEED_BY_NAME, FEED_NAMES, PRODUCT_CATEGORIES, FeedSpec
-from vitrine.session import cut_lineage
+from vitrine.session import cut_lineage, stored_keys
 
 SUMMARY = "table_name string, layer string, rows_before bigint, rows_after bigint"
 
@@ -54,29 +54,37 @@ class _Merged:
         return new.join(gone, key, "left_anti").union(gone.join(new, key, "left_anti"))
 
 
+def _near(df: DataFrame, columns: list[str], keys: DataFrame) -> DataFrame:
+    """Rows of `df` whose `columns` are among the rows of `keys`, and very few others.
+
+    Only hashes of the keys are sent to the tasks, so the rows of `df` need no shuffle unless the keys are very many.
+    """
+    hashes, _ = stored_keys(keys.select(F.xxhash64(*keys.columns).alias("_hash")).distinct())
+    return df.join(hashes, F.xxhash64(*columns) == F.col("_hash"), "left_semi")
+
+
 def _merge(
     stored: DataFrame, waiting: DataFrame, delivered: DataFrame, spec: FeedSpec, parents: dict[str, tuple[DataFrame, DataFrame | None]]
 ) -> _Merged:
     """`stored` with the valid rows `delivered`. `parents` has, for each reference, the parent's keys and those that moved."""
-    key = list(spec.key)
+    key, columns = list(spec.key), list(spec.columns)
     fresh = cut_lineage(dedupe_by_key(delivered, spec))
     if not key:
-        new = cut_lineage(fresh.subtract(stored))
+        new = cut_lineage(fresh.subtract(_near(stored, columns, fresh)))
         return _Merged(stored.union(new), new, stored.limit(0), waiting)
-    known = stored.union(waiting.select(*spec.columns))
-    rows = dedupe_by_key(fresh.union(known.join(fresh.select(*key), key, "left_semi").select(*spec.columns)), spec)
-    others = known.join(fresh.select(*key), key, "left_anti").select(*spec.columns)
-    for column, (_, moved) in parents.items():
-        if moved is not None:
-            rows = rows.union(others.join(moved.toDF(column), column, "left_semi").select(*spec.columns))
-    rows = cut_lineage(rows.distinct())
+    known = stored.select(*columns, F.lit(True).alias("_loaded")).union(waiting.select(*columns, F.lit(False)))
+    # Known rows that a delivered row or a parent may change. A row that is among them in vain stays as it is.
+    reached = [_near(known, key, fresh.select(*key))]
+    reached += [_near(known, [column], moved) for column, (_, moved) in parents.items() if moved is not None]
+    reached = cut_lineage(reduce(DataFrame.union, reached))
+    rows = cut_lineage(dedupe_by_key(fresh.union(reached.select(*columns)), spec))
     # The delivery is the small side everywhere: parents are first cut down to the keys that it names.
-    refs = [(c, keys.join(rows.select(F.col(c).alias(keys.columns[0])), keys.columns[0], "left_semi")) for c, (keys, _) in parents.items()]
+    refs = [(c, _near(keys, keys.columns, rows.select(c))) for c, (keys, _) in parents.items()]
     kept, orphans = check_references(rows, refs) if refs else (rows, waiting.limit(0))
-    before = stored.join(rows.select(*key), key, "left_semi").select(*spec.columns)
+    before = reached.where("_loaded").select(*columns)
     new, gone = cut_lineage(kept.subtract(before)), cut_lineage(before.subtract(kept))
-    table = stored.join(gone.select(*key), key, "left_anti").select(*spec.columns).union(new)
-    left = waiting.join(rows.select(*key), key, "left_anti").select(*waiting.columns)
+    table = stored.join(stored_keys(gone.select(*key))[0], key, "left_anti").select(*columns).union(new)
+    left = waiting.join(reached.where("NOT _loaded").select(*key), key, "left_anti").select(*waiting.columns)
     return _Merged(table, new, gone, cut_lineage(left.union(orphans)))
 
 
@@ -112,7 +120,12 @@ def _merge_feeds(store: TableStore, delivery: dict[str, DataFrame]) -> tuple[dic
 
 def _within(df: DataFrame, scope: Column, values: DataFrame, how: str = "left_semi") -> DataFrame:
     """Rows of `df` whose `scope` is one of `values` (one column; NULL is a value), or the others with `left_anti`."""
-    return df.join(values.toDF("_scope").distinct(), scope.eqNullSafe(F.col("_scope")), how)
+    return df.join(values.toDF("_scope"), scope.eqNullSafe(F.col("_scope")), how)
+
+
+def _values(df: DataFrame) -> DataFrame:
+    """The distinct rows of `df`, stored for several joins; unless they are very many, tables joined to them need no shuffle."""
+    return stored_keys(df.distinct())[0]
 
 
 class _MartChanges:
@@ -138,21 +151,21 @@ class _MartChanges:
         if "products" in merged:
             changed.append(merged["products"].changed("product_id"))
         if "product_categories" in merged:
-            categories = merged["product_categories"].changed("product_category_name")
+            categories = _values(merged["product_categories"].changed("product_category_name"))
             changed.append(self.table("products").join(categories, "product_category_name", "left_semi").select("product_id"))
-        return reduce(DataFrame.union, changed) if changed else None
+        return _values(reduce(DataFrame.union, changed)) if changed else None
 
     def orders(self) -> DataFrame | None:
         """The orders that changed, or whose items, payments, reviews or customer did."""
         changed = [self.merged[name].changed("order_id") for name in ORDER_TABLES if name in self.merged]
         if "customers" in self.merged:
-            records = self.merged["customers"].changed("customer_id")
+            records = _values(self.merged["customers"].changed("customer_id"))
             changed.append(self.table("order_headers").join(records, "customer_id", "left_semi").select("order_id"))
-        return cut_lineage(reduce(DataFrame.union, changed).distinct()) if changed else None
+        return _values(reduce(DataFrame.union, changed)) if changed else None
 
     def enriched_orders(self, ids: DataFrame) -> DataFrame:
         part = {name: self.table(name).join(ids, "order_id", "left_semi") for name in ORDER_TABLES}
-        customers = self.table("customers").join(part["order_headers"].select("customer_id"), "customer_id", "left_semi")
+        customers = _near(self.table("customers"), ["customer_id"], part["order_headers"].select("customer_id"))
         return cut_lineage(marts.orders_enriched(part["order_headers"], customers, *[part[name] for name in ORDER_TABLES[1:]]))
 
     def refresh(self) -> None:
@@ -162,7 +175,7 @@ class _MartChanges:
             first["products_enriched"] = self.replaced("products_enriched", "product_id", products, rows)
         if "order_headers" in self.merged:
             purchased = month_start(F.col("order_purchase_timestamp"))
-            months = self.merged["order_headers"].changed("order_purchase_timestamp").select(purchased)
+            months = _values(self.merged["order_headers"].changed("order_purchase_timestamp").select(purchased))
             rows = marts.order_funnel(_within(self.table("order_headers"), purchased, months))
             first["order_funnel"] = self.replaced("order_funnel", "month", months, rows)
         if orders is not None:
@@ -184,7 +197,7 @@ class _MartChanges:
                 "customer_cohorts": ("customer_unique_id", F.col("customer_unique_id")),
             }
             for name, (column, scope) in scopes.items():
-                values = touched.select(scope)
+                values = _values(touched.select(scope))
                 rows = getattr(marts, name)(_within(enriched, scope, values))
                 second[name] = self.replaced(name, column, values, rows)
             second["rfm_segments"] = marts.rfm_segments(enriched)
@@ -193,9 +206,9 @@ class _MartChanges:
         self.write(second)
 
         if orders is not None:
-            cohorts, people = self.table("customer_cohorts"), touched.select("customer_unique_id")
+            cohorts, people = self.table("customer_cohorts"), _values(touched.select("customer_unique_id"))
             both = self.store.read("customer_cohorts").union(cohorts)
-            months = _within(both, F.col("customer_unique_id"), people).select("cohort_month")
+            months = _values(_within(both, F.col("customer_unique_id"), people).select("cohort_month"))
             rows = marts.cohort_activity(enriched, _within(cohorts, F.col("cohort_month"), months))
             self.write({"cohort_activity": self.replaced("cohort_activity", "cohort_month", months, rows)})
 
