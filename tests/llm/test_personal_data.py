@@ -90,6 +90,18 @@ def test_revealing_words_are_found_far_from_the_value(corpus_spark):
     assert texts[10] == rows[4][1]
 
 
+def test_texts_without_revealing_words_are_not_shuffled(corpus_spark):
+    rows = [(i, f"Ambrosia on +44 20 7946 000{i}") for i in range(4)]  # made up for the test
+    threshold = corpus_spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    corpus_spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if the tables were large
+    try:
+        found = find_personal_data(corpus_spark.createDataFrame(rows, "doc_id long, text string"))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        corpus_spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert any("BroadcastHashJoin" in line and "LeftAnti" in line for line in plan.splitlines())
+
+
 def test_empty_table(corpus_spark):
     assert find_personal_data(corpus_spark.createDataFrame([], "doc_id long, text string")).collect() == []
 

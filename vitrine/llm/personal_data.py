@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.session import fresh_folder
+from vitrine.session import fresh_folder, stored_keys
 
 # Each pattern finds the same matches as its plain form in the comment. A match can only begin where the last one ended
 # or where no part of it stands before, and repetitions give nothing back: long runs of letters or digits take linear
@@ -104,7 +104,9 @@ def revealing_words(docs: DataFrame, row: Column, text: str, min_documents: int,
     # A value in fewer documents cannot stand with any word in enough of them.
     known = values.groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity")).where(F.col("with_entity") >= min_documents)
     held = values.distinct().join(known.select("entity"), "entity").groupBy("row").agg(F.collect_list("entity").alias("entities"))
-    texts = docs.select(row.alias("row"), words.alias("terms")).join(held, "row").dropDuplicates(["row"])
+    holders, _ = stored_keys(held.select("row"))  # only their texts are shuffled
+    texts = docs.select(row.alias("row"), F.col(text)).join(holders, "row", "left_semi").select("row", words.alias("terms"))
+    texts = texts.join(held, "row").dropDuplicates(["row"])
     near = texts.select("row", "terms", F.explode("entities").alias("entity")).select("row", "entity", F.explode("terms").alias("term"))
     together = near.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= min_documents)
     terms = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
@@ -155,12 +157,19 @@ def find_personal_data(
     row = F.xxhash64(F.col(key), F.col(text))
     words = revealing_words(docs, row, text, min_documents, min_disclosure)
     words = words.select(F.col("row").alias("personal_row"), F.col("words").alias("personal_words"))
+    folder = fresh_folder(docs.sparkSession, "revealing-words")
+    words.write.parquet(folder)
+    words = docs.sparkSession.read.schema(words.schema).parquet(folder)
+    # Texts without such words, which are most, stay where they are.
+    telling, _ = stored_keys(words.select("personal_row"))
+    same_row = row == F.col("personal_row")
+    plain = docs.join(telling, same_row, "left_anti").withColumn("personal_words", F.lit(None).cast("array<string>"))
+    joined = docs.join(telling, same_row, "left_semi").join(words, same_row).drop("personal_row").union(plain)
     value = F.coalesce(F.col(text), F.lit(""))
-    found = docs.withColumn("personal", F.struct(row.alias("row"), personal_values(value).alias("values")))
-    joined = found.join(words, F.col("personal.row") == F.col("personal_row"), "left")
+    joined = joined.withColumn("personal", personal_values(value))
     none = F.array().cast(f"array<{_SPAN}>")
-    places = F.when(F.col("personal_words").isNotNull(), _places(value, F.col("personal_words"), F.col("personal.values"))).otherwise(none)
-    spans = F.array_sort(F.concat("personal.values", places))
-    joined = joined.withColumn("personal", spans).drop("personal_row", "personal_words")
+    places = F.when(F.col("personal_words").isNotNull(), _places(value, F.col("personal_words"), F.col("personal"))).otherwise(none)
+    spans = F.array_sort(F.concat("personal", places))
+    joined = joined.withColumn("personal", spans).drop("personal_words")
     result = F.struct(F.col("personal").alias("spans"), _generalised(value, F.col("personal")).alias("text"))
     return joined.withColumn("personal", result)
