@@ -1,4 +1,5 @@
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -43,6 +44,20 @@ def test_small_sample_and_odd_texts(corpus_spark):
     assert found[0] == found[7] and all(0 <= f.score <= 1 for f in found)
 
 
+def test_many_different_words_take_little_memory():
+    keys = language_id._piece_keys([" a", "a", "b"])
+    model = language_id.LanguageModel(["de", "en"], keys, np.full((len(keys) + 2, 2), 0.1))
+    letters = "abcdefghijklmnopqrst"
+    words = [letters[i % 20] + letters[i // 20 % 20] + letters[i // 400 % 20] + letters[i // 8000 % 20] + "a" * 12 for i in range(160_000)]
+    tracemalloc.start()
+    together = language_id._log_chances([" ".join(words)], model)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 << 20
+    alone = language_id._log_chances([" ".join(words[i : i + 1000]) for i in range(0, len(words), 1000)], model)
+    assert np.allclose(together[0], alone.sum(axis=0))
+
+
 def test_no_labelled_rows(corpus_spark):
     rows = corpus_spark.createDataFrame([], "text string, lang string")
     model = language_id.fit_languages(rows, [" a"])

@@ -25,6 +25,7 @@ LONGEST_PIECE = 8
 LEAST = 1e-7  # probability of a letter that is no piece, and floor of all others
 UNKNOWN = "und"
 _CHARS_AT_ONCE = 8 << 20
+_WORDS_AT_ONCE = 1 << 14  # a lattice takes some hundred bytes for each letter of its words
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Runs of letters. Longer runs than 32 are scored as several words, which keeps the products above the smallest float.
 _WORD = re.compile(r"[^\W\d_]{1,32}")
@@ -161,11 +162,11 @@ def _log_chances(texts: list[str], model: LanguageModel) -> np.ndarray:
         words = _WORD.findall(text.lower())
         has_letters[i] = any(letter.isalpha() for word in words for letter in word)
         places.append(np.fromiter(map(index.__getitem__, words), dtype=np.int64, count=len(words)))
-    lattice = _Lattice(list(index), model.keys)
-    last = lattice.starts + lattice.lengths - 1
-    scores = np.zeros((len(index), len(model.languages)))
-    order = np.fromiter((index[word[1:]] for word in lattice.words), dtype=np.int64, count=len(index))
-    scores[order] = np.log(lattice.forward(model.chances)[last])
+    words, scores = list(index), np.zeros((len(index), len(model.languages)))
+    for start in range(0, len(words), _WORDS_AT_ONCE):
+        lattice = _Lattice(words[start : start + _WORDS_AT_ONCE], model.keys)
+        order = np.fromiter(map(index.__getitem__, (word[1:] for word in lattice.words)), dtype=np.int64, count=len(lattice.words))
+        scores[order] = np.log(lattice.forward(model.chances)[lattice.starts + lattice.lengths - 1])
     totals = np.array([scores[words].sum(axis=0) for words in places]).reshape(len(texts), -1)
     totals[~has_letters] = np.nan
     return totals
