@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.functions import global_rank, month_start, months_between, ntile_from_rank, round_ratio, week_start
+from vitrine.functions.ids import long_ids, short_ids
 from vitrine.functions.ranking import rank_within
 
 
@@ -83,3 +84,15 @@ def test_ranked_rows_stay_in_place(spark):
     assert sorted((r.month, r.v, r.rank, r.total) for r in ranked.collect()) == [("a", 1, 1, 2), ("a", 3, 2, 2), ("b", 2, 1, 1)]
     plan = ranked._jdf.queryExecution().optimizedPlan().toString().splitlines()
     assert "rightHint=(strategy=broadcast)" in next(line for line in plan if "Join" in line)
+
+
+def test_short_ids_are_equal_when_the_ids_are(spark):
+    digits = "0123456789abcdef" * 2
+    ids = [digits, digits.upper(), digits[:31], digits[:30], "c1", "c1 ", "", " " * 16, "ä" * 32, "0123456789abcdef", None]
+    df = spark.createDataFrame([(i, 1, "x") for i in ids], "order_id string, order_item_id int, city string")
+    short = short_ids(df)
+    assert dict(short.dtypes) == {"order_id": "binary", "order_item_id": "int", "city": "string"}
+    assert len(short.where(F.octet_length("order_id") == 16).collect()) == 1
+    assert short.distinct().count() == len(ids)
+    assert [r.order_id for r in long_ids(short).collect()] == ids
+    assert long_ids(short).schema == df.schema

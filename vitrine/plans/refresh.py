@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine import marts
+from vitrine.functions.ids import long_ids, short_ids
 from vitrine.operators.dedupe import dedupe_repeated_keys
 from vitrine.operators.validation import split_valid
 from vitrine.plans.raw_layer import REFERENCES_BY_CHILD, backfill_categories, missing_parents, row_counts, split_orphans
@@ -205,21 +206,24 @@ def raw_tables_of(read: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
 def mart_frames(raw: dict[str, DataFrame]) -> dict[str, Callable[[dict[str, DataFrame]], DataFrame]]:
     """Builders of the twelve marts from raw tables, keyed by mart name, in dependency order.
 
-    Each builder takes the marts already stored (so later marts read the stored enriched tables)."""
+    Each builder takes the marts already stored (so later marts read the stored enriched tables). Ids are joined and counted in
+    their short form; RFM scores break ties by the text of the id and keep it."""
+    short = lambda tables, *names: [short_ids(tables[name]) for name in names]
+    of_orders = lambda mart: lambda m: long_ids(mart(*short(m, "orders_enriched")))
     return {
-        "orders_enriched": lambda m: marts.orders_enriched(
-            raw["order_headers"], raw["customers"], raw["order_items"], raw["order_payments"], raw["order_reviews"]
+        "orders_enriched": lambda m: long_ids(
+            marts.orders_enriched(*short(raw, "order_headers", "customers", "order_items", "order_payments", "order_reviews"))
         ),
         "products_enriched": lambda m: marts.products_enriched(raw["products"], raw["product_categories"]),
-        "daily_metrics": lambda m: marts.daily_metrics(m["orders_enriched"]),
-        "weekly_metrics": lambda m: marts.weekly_metrics(m["orders_enriched"]),
-        "monthly_metrics": lambda m: marts.monthly_metrics(m["orders_enriched"]),
-        "customer_cohorts": lambda m: marts.customer_cohorts(m["orders_enriched"]),
-        "cohort_activity": lambda m: marts.cohort_activity(m["orders_enriched"], m["customer_cohorts"]),
+        "daily_metrics": of_orders(marts.daily_metrics),
+        "weekly_metrics": of_orders(marts.weekly_metrics),
+        "monthly_metrics": of_orders(marts.monthly_metrics),
+        "customer_cohorts": of_orders(marts.customer_cohorts),
+        "cohort_activity": lambda m: marts.cohort_activity(*short(m, "orders_enriched", "customer_cohorts")),
         "order_funnel": lambda m: marts.order_funnel(raw["order_headers"]),
         "rfm_segments": lambda m: marts.rfm_segments(m["orders_enriched"]),
         "category_performance": lambda m: marts.category_performance(
-            raw["order_items"], m["orders_enriched"], m["products_enriched"]
+            *short(raw, "order_items"), *short(m, "orders_enriched", "products_enriched")
         ),
         "unit_economics": lambda m: marts.unit_economics(m["orders_enriched"]),
         "satisfaction_metrics": lambda m: marts.satisfaction_metrics(m["orders_enriched"]),

@@ -27,6 +27,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from vitrine.functions.ids import long_ids, short_ids
 from vitrine.session import glob_paths
 
 _ENTRY = T.StructType(
@@ -134,7 +135,7 @@ class StoreRun:
         """
         path = f"{self.store.root}/data/{self.run_id}/{name}-{uuid.uuid4().hex[:8]}"
         if sort_by:
-            df = df.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
+            df = long_ids(short_ids(df).repartitionByRange(*sort_by)).sortWithinPartitions(*sort_by)
         df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
         table = StoredTable(name, path, self.spark.read.parquet(path).count())
         self._done[name] = table
