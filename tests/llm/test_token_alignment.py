@@ -2,6 +2,7 @@ import os
 import random
 from collections import Counter, defaultdict
 from hashlib import sha256
+from types import SimpleNamespace
 
 import pytest
 import sentencepiece
@@ -80,6 +81,15 @@ def test_long_texts_are_cut_without_effect(tokenizers, corpus_spark, monkeypatch
     assert tuple(aligner.align(texts[0]).values())[:3] == whole[:3]
 
 
+def test_words_are_tokenised_once(corpus_spark):
+    aligner = token_alignment._Aligner(*read_vocabularies(corpus_spark))
+    encode, sent = aligner.b_model.encode, []
+    aligner.b_model = SimpleNamespace(encode=lambda text: encode(sent.append(text) or text))
+    first = aligner.align("the cat and the dog " * 100 + "sleep")
+    assert first["n_a"] == 501 and sent == ["the cat and dog sleep"]
+    assert aligner.align("dog and cat sleep")["n_b"] == 4 and len(sent) == 1
+
+
 def test_empty_table(corpus_spark):
     vocabularies = read_vocabularies(corpus_spark)
     docs = corpus_spark.createDataFrame([], "doc_id string, text string")

@@ -4,8 +4,8 @@ Both cut a text into runs of bytes. Where a token of each ends at the same byte,
 the two last ones are linked. How often each pair of ids is linked in the whole corpus tells which tokens stand for each
 other, for instance to carry embeddings or predictions over from one model to another.
 
-After a text is tokenised, the ends that both share right before tokens that begin with a space split it into windows, mostly
-single words. The corpus repeats its words, so a window is aligned once and remembered by its token ids.
+No token of either goes on behind a single space between two words, so texts are split there. The corpus repeats its words, so
+a word is tokenised and aligned once and remembered, together with the marks that stand next to it.
 
 Linked tokens end in the same bytes, so one of them ends with the other. The number of different pairs is therefore bounded
 by the vocabularies, whatever the size of the corpus, and the counts of all pairs can go to every task.
@@ -17,7 +17,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +31,11 @@ from vitrine.llm.hashing import in_slices
 
 BYTE_BPE_FILE, PIECES_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 SPACE_MARK = "▁"
-MOST_REMEMBERED = 200_000  # aligned windows that a task keeps at once
-LONG_WINDOW = 64  # tokens; longer windows hardly come again
-PART_CHARS = 1 << 16  # of a long text that is tokenised at a time
+MOST_REMEMBERED = 200_000  # aligned words that a task keeps at once
+LONG_WORD = 64  # characters; longer ones hardly come again
+PART_CHARS = 1 << 16  # of the new words of a text that are tokenised at a time
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
-_WORD_GAP = re.compile(r"(?<=\w) (?=\w)")
+_WORD_GAP = re.compile(r" (?<=[\w!-~] )(?=[\w!-~])")  # begins with the space, which is found fast
 
 
 def read_vocabularies(spark: SparkSession, folder: str | None = None) -> tuple[str, bytes]:
@@ -46,12 +46,11 @@ def read_vocabularies(spark: SparkSession, folder: str | None = None) -> tuple[s
 
 
 class _Vocabulary:
-    """The bytes of each token id, their number, and whether they begin with a space."""
+    """The bytes of each token id and their number."""
 
     def __init__(self, tokens: dict[int, bytes]):
         self.bytes = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
         self.sizes = np.array([len(token) for token in self.bytes])
-        self.spaced = np.array([token.startswith(b" ") for token in self.bytes])
 
 
 def _byte_bpe(source: str) -> tuple[tiktoken.Encoding, _Vocabulary]:
@@ -80,31 +79,22 @@ class _Aligner:
         self.b_model, self.b = _pieces(pieces)
         if len(self.a.bytes) * len(self.b.bytes) >= 1 << 31:
             raise ValueError("the vocabularies are too large for pairs of ids in 32 bits")
-        self.known: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
+        self.known: dict[str, tuple[str, bytes, int, int]] = {}
         marks = ((self.a, ",|"), (self.b, ",;"))  # behind an id that goes on with its group, and behind the last one
         self.names = [f"{i}{mark}" for v, both in marks for i in range(len(v.bytes)) for mark in both]
 
-    def _tokens(self, text: str) -> tuple[list[int], list[int]] | None:
-        """The ids that both tokenizers give a text, or None if the second one does not keep its bytes; the first always does.
+    def _align(self, words: list[str]) -> list[tuple[str, bytes, int, int]] | None:
+        """The groups of each word as text, each with a mark behind it, the last two ids of each as one number, and how many
+        tokens of each kind the word has. None if the second tokenizer does not keep the bytes; the first always does.
 
-        Long texts are cut at single spaces between words, where no token of either goes on.
+        The words are tokenised together, with a space before each.
         """
-        a_ids, b_ids, start = [], [], 0
-        while start < len(text):
-            gap = _WORD_GAP.search(text, start + PART_CHARS)
-            part = text[start : gap.start() if gap else len(text)]
-            start = gap.end() if gap else len(text)
-            pieces = self.b_model.encode(part)
-            part = " " + part
-            if b"".join(map(self.b.bytes.__getitem__, pieces)) != part.encode():
-                return None
-            a_ids += self.a_model.encode_ordinary(part)
-            b_ids += pieces
-        return a_ids, b_ids
-
-    def _align(self, windows: list[tuple[bytes, bytes]]) -> list[tuple[str, bytes]]:
-        """The groups of each window as text, each with a mark behind it, and the last two ids of each as one number."""
-        ids = [np.frombuffer(b"".join(side), dtype=np.int32) for side in zip(*windows, strict=True)]
+        text = " ".join(words)
+        pieces = self.b_model.encode(text)
+        text = " " + text
+        if b"".join(map(self.b.bytes.__getitem__, pieces)) != text.encode():
+            return None
+        ids = [np.array(own, dtype=np.int32) for own in (self.a_model.encode_ordinary(text), pieces)]
         ends = [np.cumsum(v.sizes[own]) for v, own in zip((self.a, self.b), ids, strict=True)]
         _, *last = np.intersect1d(*ends, assume_unique=True, return_indices=True)
         group = [np.searchsorted(at, np.arange(len(own))) for at, own in zip(last, ids, strict=True)]
@@ -114,32 +104,30 @@ class _Aligner:
         order = np.argsort(np.concatenate([2 * group[0], 2 * group[1] + 1]), kind="stable")
         names = list(map(self.names.__getitem__, np.concatenate(codes)[order].tolist()))
         links = (ids[0][last[0]] * np.int32(len(self.b.bytes)) + ids[1][last[1]]).tobytes()
-        a_stops = np.cumsum([len(a) // 4 for a, _ in windows])
-        stops = np.cumsum([(len(a) + len(b)) // 4 for a, b in windows])
-        link_stops = 4 * np.searchsorted(last[0], a_stops)
-        bounds = zip(pairwise([0, *stops.tolist()]), pairwise([0, *link_stops.tolist()]), strict=True)
-        return [("".join(names[slice(*own)]), links[slice(*linked)]) for own, linked in bounds]
+        behind = np.cumsum([len(word.encode()) + 1 for word in words])
+        stops = [np.searchsorted(e, behind) + 1 for e in ends]
+        link_stops = 4 * np.searchsorted(last[0], stops[0])
+        bounds = zip(pairwise([0, *(stops[0] + stops[1]).tolist()]), pairwise([0, *link_stops.tolist()]), strict=True)
+        numbers = (np.diff(own, prepend=0).tolist() for own in stops)
+        return [("".join(names[slice(*own)]), links[slice(*linked)], *n) for (own, linked), *n in zip(bounds, *numbers, strict=True)]
 
     def align(self, text: str | None) -> dict:
         """The number of tokens of each kind, all groups as text, and the links."""
-        ids = self._tokens(text) if text else None
-        if ids is None:
+        words = _WORD_GAP.split(text) if text else []
+        new = [word for word in dict.fromkeys(words) if word not in self.known]
+        part_of = dict(zip(new, accumulate(map(len, new)), strict=True))
+        aligned: dict[str, tuple[str, bytes, int, int]] = {}
+        for _, part in groupby(new, key=lambda word: part_of[word] // PART_CHARS):
+            some = list(part)
+            aligned.update(zip(some, self._align(some) or [], strict=False))
+        if not words or len(aligned) < len(new):
             return {"n_a": 0, "n_b": 0, "groups": "", "links": b""}
-        ids = [np.array(own, dtype=np.int32) for own in ids]
-        ends = [np.cumsum(v.sizes[own]) for v, own in zip((self.a, self.b), ids, strict=True)]
-        before = [e[:-1][v.spaced[own[1:]]] for v, own, e in zip((self.a, self.b), ids, ends, strict=True)]
-        anchors = np.intersect1d(*before, assume_unique=True)
-        cuts = [[0, *(4 * np.searchsorted(e, anchors) + 4).tolist(), 4 * len(e)] for e in ends]
-        sides = [[own[i:j] for i, j in pairwise(at)] for own, at in zip((x.tobytes() for x in ids), cuts, strict=True)]
-        windows = list(zip(*sides, strict=True))
-        new = list({window for window in windows if window not in self.known})
-        aligned = dict(zip(new, self._align(new), strict=True)) if new else {}
-        found = [self.known.get(window) or aligned[window] for window in windows]
+        found = [self.known.get(word) or aligned[word] for word in words]
         if len(self.known) > MOST_REMEMBERED:
             self.known.clear()
-        self.known.update((window, aligned[window]) for window in new if len(window[0]) <= 4 * LONG_WINDOW)
-        groups, links = zip(*found, strict=True)
-        return {"n_a": len(ids[0]), "n_b": len(ids[1]), "groups": "".join(groups)[:-1], "links": b"".join(links)}
+        self.known.update((word, own) for word, own in aligned.items() if len(word) <= LONG_WORD)
+        groups, links, n_a, n_b = zip(*found, strict=True)
+        return {"n_a": sum(n_a), "n_b": sum(n_b), "groups": "".join(groups)[:-1], "links": b"".join(links)}
 
 
 def align_tokenizers(
