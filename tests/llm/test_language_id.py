@@ -58,6 +58,20 @@ def test_many_different_words_take_little_memory():
     assert np.allclose(together[0], alone.sum(axis=0))
 
 
+def test_fitting_many_different_words_takes_little_memory(monkeypatch):
+    keys = language_id._piece_keys([" a", "a", "b", "aa", "c"])
+    letters = "abcdefghijklmnopqrst"
+    words = [letters[i % 20] + letters[i // 20 % 20] + letters[i // 400 % 20] + letters[i // 8000 % 20] + "a" * 12 for i in range(160_000)]
+    tracemalloc.start()
+    language_id._fit([" ".join(words)], keys, 1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200 << 20
+    together = language_id._fit([" ".join(words[:2000])], keys, 2)
+    monkeypatch.setattr(language_id, "_WORDS_AT_ONCE", 100)
+    assert np.allclose(language_id._fit([" ".join(words[:2000])], keys, 2), together)
+
+
 def test_no_labelled_rows(corpus_spark):
     rows = corpus_spark.createDataFrame([], "text string, lang string")
     model = language_id.fit_languages(rows, [" a"])

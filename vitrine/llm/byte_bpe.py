@@ -13,6 +13,7 @@ buckets by block number, so that the positions, the larger part of the data, nee
 from __future__ import annotations
 
 import base64
+import io
 import os
 import zlib
 from collections import defaultdict
@@ -214,11 +215,14 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "ids") ->
         table[rank] = token
     sent = encoded.sparkSession.sparkContext.broadcast(table)
 
-    @F.pandas_udf("binary")
-    def decoded(column: pd.Series) -> pd.Series:
-        token = sent.value.__getitem__
-        return column.map(
-            lambda packed: b"".join(map(token, np.frombuffer(packed, dtype="<u4").tolist())), na_action="ignore"
-        )
+    @F.arrow_udf("binary")
+    def decoded(column: pa.Array) -> pa.Array:
+        token, joined, ends = sent.value.__getitem__, io.BytesIO(), [0]
+        for packed in column:  # one at a time: a batch can hold long texts
+            joined.write(b"".join(map(token, np.frombuffer(packed.as_py() or b"", dtype="<u4").tolist())))
+            ends.append(joined.tell())
+        valid = pa.array(column.is_valid().to_pylist(), pa.bool_()).buffers()[1]
+        offsets = pa.py_buffer(np.array(ends, dtype=np.int32))
+        return pa.Array.from_buffers(pa.binary(), len(column), [valid, offsets, pa.py_buffer(joined.getbuffer())])
 
     return encoded.withColumn("decoded", decoded(F.col(ids)))

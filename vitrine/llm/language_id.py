@@ -16,15 +16,16 @@ from itertools import count
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.hashing import mix
+from vitrine.llm.hashing import in_slices, mix
 
 LONGEST_PIECE = 8
 LEAST = 1e-7  # probability of a letter that is no piece, and floor of all others
 UNKNOWN = "und"
-_CHARS_AT_ONCE = 8 << 20
+_BYTES_AT_ONCE = 8 << 20
 _WORDS_AT_ONCE = 1 << 14  # a lattice takes some hundred bytes for each letter of its words
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Runs of letters. Longer runs than 32 are scored as several words, which keeps the products above the smallest float.
@@ -93,6 +94,12 @@ class _Lattice:
         return used
 
 
+def _lattices(words: list[str], keys: np.ndarray) -> Iterator[_Lattice]:
+    """All words, so many at once that the probabilities along their letters take little memory."""
+    for start in range(0, len(words), _WORDS_AT_ONCE):
+        yield _Lattice(words[start : start + _WORDS_AT_ONCE], keys)
+
+
 def _piece_keys(pieces: list[str]) -> np.ndarray:
     keys = []
     for piece in pieces:
@@ -110,10 +117,12 @@ def _fit(texts: Iterable[str], keys: np.ndarray, rounds: int) -> np.ndarray:
     chances[-2:, 0] = 0, LEAST
     if not words:
         return chances[:, 0]
-    lattice = _Lattice(list(words), keys)
-    times = np.array([words[word[1:]] for word in lattice.words], dtype=float)
+    lattices = list(_lattices(list(words), keys))
+    times = [np.array([words[word[1:]] for word in lattice.words], dtype=float) for lattice in lattices]
     for _ in range(rounds):
-        used = lattice.expected_counts(chances, times)[:-2]
+        used = np.zeros(len(keys))
+        for lattice, own in zip(lattices, times, strict=True):
+            used += lattice.expected_counts(chances, own)[:-2]
         chances[:-2, 0] = np.maximum(used / used.sum(), LEAST) if used.sum() else LEAST
     return chances[:, 0]
 
@@ -163,8 +172,7 @@ def _log_chances(texts: list[str], model: LanguageModel) -> np.ndarray:
         has_letters[i] = any(letter.isalpha() for word in words for letter in word)
         places.append(np.fromiter(map(index.__getitem__, words), dtype=np.int64, count=len(words)))
     words, scores = list(index), np.zeros((len(index), len(model.languages)))
-    for start in range(0, len(words), _WORDS_AT_ONCE):
-        lattice = _Lattice(words[start : start + _WORDS_AT_ONCE], model.keys)
+    for lattice in _lattices(words, model.keys):
         order = np.fromiter(map(index.__getitem__, (word[1:] for word in lattice.words)), dtype=np.int64, count=len(lattice.words))
         scores[order] = np.log(lattice.forward(model.chances)[lattice.starts + lattice.lengths - 1])
     totals = np.array([scores[words].sum(axis=0) for words in places]).reshape(len(texts), -1)
@@ -179,24 +187,20 @@ def identify_language(text: Column, model: LanguageModel) -> Column:
     model knows no language. Equal probabilities go to the first language in alphabetical order.
     """
 
-    @F.pandas_udf("language string, score double")
-    def identified(column: pd.Series) -> pd.DataFrame:
-        texts, out, start = column.fillna("").tolist(), [], 0
-        while start < len(texts) and model.languages:
-            stop, size = start + 1, len(texts[start])
-            while stop < len(texts) and size + len(texts[stop]) <= _CHARS_AT_ONCE:
-                size += len(texts[stop])
-                stop += 1
-            out.append(_log_chances(texts[start:stop], model))
-            start = stop
-        if not out:
-            return pd.DataFrame({"language": [UNKNOWN] * len(texts), "score": [0.0] * len(texts)})
-        totals = np.concatenate(out)
+    def result(languages: Iterable[str], scores: Iterable[float]) -> pa.Array:
+        return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["language", "score"])
+
+    @F.arrow_udf("language string, score double")
+    def identified(column: pa.Array) -> pa.Array:
+        if not len(column) or not model.languages:
+            return result([UNKNOWN] * len(column), [0.0] * len(column))
+        slices = in_slices(column, most_bytes=_BYTES_AT_ONCE)
+        totals = np.concatenate([_log_chances([text or "" for text in texts.to_pylist()], model) for _, texts in slices])
         known = ~np.isnan(totals[:, 0])
         totals = np.where(known[:, None], totals, 0.0)
         best = totals.argmax(axis=1)
         score = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
         names = np.where(known, np.array(model.languages, dtype=object)[best], UNKNOWN)
-        return pd.DataFrame({"language": names, "score": np.where(known, score, 0.0)})
+        return result(names, np.where(known, score, 0.0))
 
     return identified(text)
